@@ -21,9 +21,21 @@ class DateWindow:
     after: dt.date
     before: dt.date
 
+    @property
+    def span(self) -> int:
+        """Days from ``after`` to ``before``; the window holds ``span - 1`` days."""
+        return (self.before - self.after).days
+
     def contains(self, day: Column) -> Column:
-        """True when ``day`` lies inside the window; NULL days are never inside."""
-        return (day > F.lit(self.after)) & (day < F.lit(self.before))
+        """True when ``day`` lies inside the window; NULL days are never inside.
+
+        With d = days since ``after``, inside means 0 < d < span, written as
+        |2d - span| < span so that ``day`` appears once. ``day`` is usually the parsed
+        pickup text, and Spark copies it into every place a filter mentions it; one
+        mention keeps the parse to a single evaluation per row in the filter.
+        """
+        offset = F.datediff(day, F.lit(self.after))
+        return F.abs(offset * 2 - F.lit(self.span)) < F.lit(self.span)
 
     @property
     def first_day(self) -> dt.date:

@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 from daymart.config import TAXI_COVID, StarConfig
 from daymart.operators import quality
 from daymart.operators.model import FACT, STAR_TABLES, star_tables
-from daymart.operators.series import study_series, union_all, union_series
+from daymart.operators.series import study_series, union_series
 from daymart.plans.study import load_inputs
+from daymart.sinks.staging import materialize
 
 
 @dataclass(frozen=True)
@@ -32,8 +33,23 @@ class StudyFrames:
     star: Mapping[str, DataFrame]
 
 
-def study_frames(spark: SparkSession, tables: Mapping[str, DataFrame], config: StarConfig) -> StudyFrames:
+def study_frames(
+    spark: SparkSession,
+    tables: Mapping[str, DataFrame],
+    config: StarConfig,
+    *,
+    materialized: bool = True,
+) -> StudyFrames:
+    """Series, sizes and star tables of a configuration.
+
+    The checks use the series many times over, in branches that the optimizer shapes
+    differently, so Spark cannot share one scan between them. Materializing the series
+    (a reliable checkpoint of a table sized by days x services) makes every branch read
+    that small result, and the logs are scanned once per call.
+    """
     activity, events = study_series(tables, config)
+    if materialized:
+        activity, events = materialize(activity), materialize(events)
     series = union_series(activity, events)
     sizes = quality.series_sizes(spark, series, config.activity_labels + config.event_labels)
     star = star_tables(spark, activity, events, config.activity_labels, config.event_labels)
@@ -154,5 +170,4 @@ __all__ = [
     "star_quality_report",
     "study_frames",
     "unmatched_join_days",
-    "union_all",
 ]

@@ -31,7 +31,7 @@ from daymart.operators.series import (
     filter_date_window,
 )
 
-DAY_COUNTS = StructType.fromDDL("economic_item string, day date, trips bigint, batch_id bigint")
+DAY_COUNTS = "economic_item string, day date, trips bigint, batch_id bigint"
 
 
 def trip_file_stream(

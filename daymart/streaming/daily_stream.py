@@ -51,7 +51,10 @@ def daily_count_stream(streams: Mapping[str, DataFrame], config: StarConfig) ->
     return rows.groupBy("economic_item", "day").agg(F.count(F.lit(1)).alias("trips"))
 
 
-def _write_batch(table_path: str):
+def batch_writer(table_path: str):
+    """The foreachBatch function: write one micro-batch's updated counts under its batch
+    id, replacing any earlier attempt of the same batch."""
+
     def write(batch: DataFrame, batch_id: int) -> None:
         (
             batch.select("economic_item", "day", F.col("trips").cast("bigint"), F.lit(batch_id).cast("bigint").alias("batch_id"))
@@ -76,7 +79,7 @@ def start_day_counts(
     query consumes what has landed and stops; otherwise it runs on ``processing_time``."""
     writer = (
         counts.writeStream.outputMode("update")
-        .foreachBatch(_write_batch(table_path))
+        .foreachBatch(batch_writer(table_path))
         .option("checkpointLocation", checkpoint)
     )
     if available_now:

@@ -14,8 +14,10 @@ from pyspark.sql import DataFrame
 
 from daymart.operators.model import STAR_TABLES, TableSpec
 
-# Spark SQL types the database columns are created with, where the default mapping differs.
+
 def column_types(spec: TableSpec) -> str:
+    """The ``createTableColumnTypes`` option: declared VARCHAR lengths, where Spark's
+    default mapping (unbounded text) differs from the table's declaration."""
     declared = dict(spec.declared)
     return ", ".join(
         f"{column} {declared[column].upper()}"

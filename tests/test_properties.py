@@ -91,7 +91,7 @@ def test_configured_fifth_service_keeps_the_four(spark, odd):
 
 
 def test_duplicate_rows_against_python(spark, odd):
-    # Brute force on the driver is fine for the small odd copy; the query itself never collects.
+    # Brute force on the Spark driver is fine for the small odd copy; the query itself never collects.
     got = {r["table_name"]: (r["rows"], r["distinct_rows"]) for r in exploration.duplicate_trip_rows(spark, odd).collect()}
     for name in ("yellow_trips", "green_trips", "hail_trips"):
         rows = [tuple(r) for r in spark.read.parquet(f"{odd}/{name}.parquet").collect()]

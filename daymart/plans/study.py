@@ -1,8 +1,8 @@
 """The study's queries: daily trips per service beside daily case counts.
 
 Each public function takes a session and the folder holding the input tables and returns
-a lazy DataFrame; nothing is collected. The general forms (``fact_for``, ``series_for``)
-take any table mapping and configuration, so the same plan serves other activities and
+a lazy DataFrame; nothing is collected. The general form (``fact_for``)
+takes any table mapping and configuration, so the same plan serves other activities and
 events.
 """
 
@@ -170,22 +170,32 @@ def service_day_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
 def correlation_by_item(fact: DataFrame) -> DataFrame:
     """Pearson correlation of daily trips with the daily event count per item: economic_item,
     days (rows with both counts), correlation (NULL for fewer than 2 days or a constant
-    column). Built from population moments so a constant column gives NULL, not an error."""
+    column).
+
+    The counts are integers, so the moments (n, sums, sums of squares and products) are
+    summed exactly as decimals and only the final ratio is floating point. The result is
+    therefore the same bits however the rows are partitioned or ordered, and a constant
+    column is detected exactly rather than by a rounding-prone variance.
+    """
     both = F.col("count_economic_item").isNotNull() & F.col("count_event").isNotNull()
-    x = F.when(both, F.col("count_economic_item").cast("double"))
-    y = F.when(both, F.col("count_event").cast("double"))
+    exact = "decimal(38,0)"
+    x = F.when(both, F.col("count_economic_item")).cast(exact)
+    y = F.when(both, F.col("count_event")).cast(exact)
     moments = fact.groupBy(F.col("name_economic_item").alias("economic_item")).agg(
         F.count_if(both).cast("bigint").alias("days"),
-        F.covar_pop(x, y).alias("cov"),
-        F.var_pop(x).alias("var_x"),
-        F.var_pop(y).alias("var_y"),
-    )
-    defined = (F.col("days") >= 2) & (F.col("var_x") > 0) & (F.col("var_y") > 0)
-    return moments.select(
-        "economic_item",
-        "days",
-        F.when(defined, F.col("cov") / F.sqrt(F.col("var_x") * F.col("var_y"))).alias("correlation"),
+        F.sum(x).alias("sx"),
+        F.sum(y).alias("sy"),
+        F.sum(x * x).alias("sxx"),
+        F.sum(y * y).alias("syy"),
+        F.sum(x * y).alias("sxy"),
     )
+    n = F.col("days").cast(exact)
+    covariance = n * F.col("sxy") - F.col("sx") * F.col("sy")
+    spread_x = n * F.col("sxx") - F.col("sx") * F.col("sx")
+    spread_y = n * F.col("syy") - F.col("sy") * F.col("sy")
+    defined = (F.col("days") >= 2) & (spread_x > 0) & (spread_y > 0)
+    correlation = covariance.cast("double") / F.sqrt(spread_x.cast("double") * spread_y.cast("double"))
+    return moments.select("economic_item", "days", F.when(defined, correlation).alias("correlation"))
 
 
 def trip_case_correlation(spark: SparkSession, data_dir: str) -> DataFrame:

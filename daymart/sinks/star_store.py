@@ -72,12 +72,13 @@ class StarStore:
         """Append the rows whose key the stored table does not hold yet; stored rows are
         never rewritten or removed. Key comparison is exact.
 
-        The new rows are materialized before the append, so the write never reads the
-        folder it is writing to.
+        Reading the stored keys and appending to the same folder is one job: the stored
+        files are listed when the read is planned, and appended files appear only when
+        the write commits.
         """
         spec = self.spec(name)
         stored_keys = self.read(name).select(*spec.key).distinct()
-        fresh = materialize(spec.conform(rows).join(stored_keys, on=list(spec.key), how="left_anti"))
+        fresh = spec.conform(rows).join(stored_keys, on=list(spec.key), how="left_anti")
         self._append(name, fresh)
 
     def replace_days(self, rows: DataFrame, days: DataFrame, name: str = FACT.name) -> None:

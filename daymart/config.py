@@ -45,6 +45,15 @@ class DateWindow:
     def last_day(self) -> dt.date:
         return self.before - dt.timedelta(days=1)
 
+    def contains_day_text(self, day_text: Column) -> Column:
+        """True when ``yyyy-MM-dd`` day text lies inside the window, compared as text.
+
+        For the day text of a usable pickup (four-digit year, zero-padded) text order is
+        day order, so this needs no parse; other text may pass or fail, and is discounted
+        later by the usable-pickup count.
+        """
+        return (day_text > F.lit(self.after.isoformat())) & (day_text < F.lit(self.before.isoformat()))
+
     def calendar(self) -> Column:
         """An array column of every day inside the window, in order."""
         return F.sequence(F.lit(self.first_day), F.lit(self.last_day))

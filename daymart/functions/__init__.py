@@ -6,10 +6,12 @@ from daymart.functions.parsing import (
     file_month,
     format_day,
     format_epoch_seconds,
+    is_usable_pickup,
     parse_integer,
     parse_month_day_year,
     parse_timestamp,
     pickup_day,
+    pickup_day_text,
     pickup_problem,
     timestamp_to_day,
 )
@@ -20,10 +22,12 @@ __all__ = [
     "file_month",
     "format_day",
     "format_epoch_seconds",
+    "is_usable_pickup",
     "parse_integer",
     "parse_month_day_year",
     "parse_timestamp",
     "pickup_day",
+    "pickup_day_text",
     "pickup_problem",
     "timestamp_to_day",
 ]

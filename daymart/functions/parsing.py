@@ -52,6 +52,17 @@ def pickup_day(text: Column | str) -> Column:
     return timestamp_to_day(parse_timestamp(text))
 
 
+def pickup_day_text(text: Column | str) -> Column:
+    """The first ten characters of the trimmed text: for a usable pickup, exactly its day
+    as ``yyyy-MM-dd``. A cheap grouping key that needs no parse."""
+    return F.substring(F.trim(_col(text)), 1, 10)
+
+
+def is_usable_pickup(text: Column | str) -> Column:
+    """True when the text is a usable pickup time (see ``parse_timestamp``)."""
+    return parse_timestamp(text).isNotNull()
+
+
 def parse_month_day_year(text: Column | str, pattern: str = "M/d/yyyy") -> Column:
     """Parse month/day/four-digit-year text into a date; malformed or impossible dates,
     two-digit years and trailing text give NULL."""

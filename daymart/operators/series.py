@@ -7,6 +7,11 @@ shuffle; partial aggregation on the map side means every task sends at most one
 activity and day, so the shuffle stays tiny and no hot key (one busy base, one licence
 holding a third of all trips) can skew it. Everything after that aggregation is sized by
 days x activities, not by trips.
+
+The daily counts group rows by the day text of each pickup (its first ten characters)
+and count only the usable pickups in each group. The window is a text comparison on
+that key, so rows outside it are dropped before any parse, and the parse runs once per
+remaining row, inside the aggregation, where the optimizer cannot copy it into a filter.
 """
 
 from __future__ import annotations
@@ -18,7 +23,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daymart.config import ActivitySource, DateWindow, EventSource, StarConfig
-from daymart.functions.parsing import parse_integer, parse_month_day_year, pickup_day
+from daymart.functions.parsing import (
+    is_usable_pickup,
+    parse_integer,
+    parse_month_day_year,
+    pickup_day,
+    pickup_day_text,
+)
 
 
 def union_all(frames: Sequence[DataFrame]) -> DataFrame:
@@ -66,6 +77,46 @@ def all_activity_rows(
     return union_all([activity_rows(tables, s, keep_file=keep_file) for s in activities])
 
 
+def activity_day_keys(
+    tables: Mapping[str, DataFrame],
+    source: ActivitySource,
+    window: DateWindow | None,
+    *,
+    keep_file: bool = False,
+) -> DataFrame:
+    """One row per log row of a configured activity, ready for counting: economic_item,
+    day_text (the pickup's day text), usable (whether the pickup is usable), and
+    source_file when ``keep_file``. With a window, rows whose day text falls outside it
+    are dropped before the pickup is parsed."""
+    df = tables[source.table]
+    if source.code_labels:
+        df = df.where(F.col(source.code_column).isin([code for code, _ in source.code_labels]))
+    key = pickup_day_text(F.col(source.time_column))
+    if window is not None:
+        df = df.where(window.contains_day_text(key))
+    cols = [
+        label_column(source).alias("economic_item"),
+        key.alias("day_text"),
+        is_usable_pickup(F.col(source.time_column)).alias("usable"),
+    ]
+    if keep_file:
+        file_col = (
+            F.col(source.file_column) if source.file_column else F.col("_metadata.file_name")
+        )
+        cols.append(file_col.alias("source_file"))
+    return df.select(*cols)
+
+
+def count_usable_by_day(keyed: DataFrame, *groups: str) -> DataFrame:
+    """Usable pickups per ``groups`` and day: *groups, day, trips. Groups holding no
+    usable pickup (junk that shares a day text) are dropped; days without trips give no
+    row. ``try_cast`` keeps the day conversion safe wherever the optimizer evaluates it."""
+    counted = keyed.groupBy(*groups, "day_text").agg(F.count_if("usable").alias("trips"))
+    return counted.where(F.col("trips") > 0).select(
+        *groups, F.col("day_text").try_cast("date").alias("day"), "trips"
+    )
+
+
 def filter_date_window(df: DataFrame, column: str, window: DateWindow) -> DataFrame:
     """Rows whose day lies strictly between the window's bounds; NULL days are dropped."""
     return df.where(window.contains(F.col(column)))
@@ -97,9 +148,8 @@ def daily_activity(
     Days without trips give no row. All logs are unioned before the one aggregation, so
     the plan has a single shuffle however many logs there are.
     """
-    rows = all_activity_rows(tables, activities)
-    rows = filter_date_window(rows, "day", window) if window else rows.where(F.col("day").isNotNull())
-    return rows.groupBy("economic_item", "day").agg(F.count(F.lit(1)).alias("trips"))
+    keyed = union_all([activity_day_keys(tables, s, window) for s in activities])
+    return count_usable_by_day(keyed, "economic_item")
 
 
 def activity_file_day_counts(
@@ -111,12 +161,8 @@ def activity_file_day_counts(
     This is the small partial aggregate that incremental loads keep: summing it over files
     gives the daily series, and a new month only adds its own files' rows.
     """
-    return (
-        all_activity_rows(tables, activities, keep_file=True)
-        .where(F.col("day").isNotNull())
-        .groupBy("source_file", "economic_item", "day")
-        .agg(F.count(F.lit(1)).alias("trips"))
-    )
+    keyed = union_all([activity_day_keys(tables, s, None, keep_file=True) for s in activities])
+    return count_usable_by_day(keyed, "source_file", "economic_item")
 
 
 def series_from_file_counts(file_counts: DataFrame, window: DateWindow) -> DataFrame:

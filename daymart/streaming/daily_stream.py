@@ -25,10 +25,11 @@ from pyspark.sql.types import StructType
 
 from daymart.config import StarConfig
 from daymart.operators.series import (
+    activity_day_keys,
     activity_event_fact,
-    all_activity_rows,
+    count_usable_by_day,
     daily_events,
-    filter_date_window,
+    union_all,
 )
 
 DAY_COUNTS = "economic_item string, day date, trips bigint, batch_id bigint"
@@ -47,8 +48,8 @@ def trip_file_stream(
 def daily_count_stream(streams: Mapping[str, DataFrame], config: StarConfig) -> DataFrame:
     """Running trips per service and window day over the trip streams:
     economic_item, day, trips."""
-    rows = filter_date_window(all_activity_rows(streams, config.activities), "day", config.window)
-    return rows.groupBy("economic_item", "day").agg(F.count(F.lit(1)).alias("trips"))
+    keyed = union_all([activity_day_keys(streams, s, config.window) for s in config.activities])
+    return count_usable_by_day(keyed, "economic_item")
 
 
 def batch_writer(table_path: str):

@@ -15,10 +15,12 @@ from daymart.functions.parsing import (
     day_to_epoch_seconds,
     file_month,
     format_epoch_seconds,
+    is_usable_pickup,
     parse_integer,
     parse_month_day_year,
     parse_timestamp,
     pickup_day,
+    pickup_day_text,
     pickup_problem,
 )
 from daymart.operators.quality import describe_schema, profile_days
@@ -200,25 +202,29 @@ def duplicate_trip_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_filed_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Usable trips filed in a monthly file other than their pickup month:
-    table_name, source_file, pickup_month, rows."""
+    table_name, source_file, pickup_month, rows.
+
+    Rows are grouped by file and by the month text of the pickup (its first seven
+    characters, which for a usable pickup is exactly its yyyy-MM), counting only usable
+    pickups, so each pickup is parsed once."""
     tables = read_tables(spark, data_dir, TRIP_TABLES)
     parts = []
     for name, df in tables.items():
         source = TRIP_SOURCES[name]
-        ts = parse_timestamp(source.time_column)
         parts.append(
             df.select(
                 F.lit(name).alias("table_name"),
                 F.col(source.file_column).alias("source_file"),
-                F.date_format(ts, "yyyy-MM").alias("pickup_month"),
+                F.substring(pickup_day_text(source.time_column), 1, 7).alias("pickup_month"),
+                is_usable_pickup(source.time_column).alias("usable"),
             )
         )
-    rows = union_all(parts).where(F.col("pickup_month").isNotNull())
-    return (
-        rows.where(F.col("pickup_month") != file_month("source_file"))
+    counted = (
+        union_all(parts)
         .groupBy("table_name", "source_file", "pickup_month")
-        .agg(F.count(F.lit(1)).alias("rows"))
+        .agg(F.count_if("usable").alias("rows"))
     )
+    return counted.where((F.col("rows") > 0) & (F.col("pickup_month") != file_month("source_file")))
 
 
 def case_rows(spark: SparkSession, data_dir: str) -> DataFrame:

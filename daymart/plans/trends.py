@@ -21,7 +21,7 @@ from daymart.plans.study import load_inputs
 from daymart.sources.tables import read_table
 
 # The month before the study window, used as the normal level of each service.
-BASELINE = DateWindow(dt.date(2020, 1, 31), dt.date(2020, 3, 1))
+NORMAL_MONTH = DateWindow(dt.date(2020, 1, 31), dt.date(2020, 3, 1))
 
 
 def weekly_service_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,10 +52,10 @@ def trip_recovery_index(spark: SparkSession, data_dir: str) -> DataFrame:
     days, so a partition holds one row per day, never trips.
     """
     tables = load_inputs(spark, data_dir)
-    both = DateWindow(BASELINE.after, STUDY_WINDOW.before)
+    both = DateWindow(NORMAL_MONTH.after, STUDY_WINDOW.before)
     daily = daily_activity(tables, TAXI_COVID.activities, both)
     per_service = Window.partitionBy("economic_item")
-    baseline = F.avg(F.when(BASELINE.contains(F.col("day")), F.col("trips"))).over(per_service)
+    baseline = F.avg(F.when(NORMAL_MONTH.contains(F.col("day")), F.col("trips"))).over(per_service)
     return (
         daily.withColumn("baseline", baseline)
         .where(STUDY_WINDOW.contains(F.col("day")))

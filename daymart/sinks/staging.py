@@ -14,8 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def scratch_root(spark: SparkSession) -> str:
-    """The shared folder for intermediate tables of this session."""
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get("spark.sql.warehouse.dir")
+    """The shared folder for intermediate tables of this session: its checkpoint
+    directory (from ``spark.checkpoint.dir`` or set on the context), else its warehouse
+    directory."""
+    root = (
+        spark.sparkContext.getCheckpointDir()
+        or spark.conf.get("spark.checkpoint.dir", None)
+        or spark.conf.get("spark.sql.warehouse.dir")
+    )
     return root.rstrip("/")
 
 

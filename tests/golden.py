@@ -1,7 +1,8 @@
 """A small set of raw CSV logs with a known star schema, in the layout the trip and case
 files are published in: header names as published, no source_file column, one file per
-month. The rows cover both window bounds, a repeated trip, blank and bad times, a time in
-the daylight-saving gap, a trip filed under a later month, a stray year, unlisted and
+month. The rows are made up for these tests, including the deliberately bad ones: they
+cover both window bounds, a repeated trip, blank and bad times, a time in the
+daylight-saving gap, a trip filed under a later month, a stray year, unlisted and
 misspelled licence codes and a zero count."""
 
 from __future__ import annotations

@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 
 from daymart.functions import parsing
 
+# Pickup texts made up for the test, most of them deliberately malformed.
 TIMESTAMP_CASES = [
     ("2020-03-08 02:30:00", dt.datetime(2020, 3, 8, 2, 30)),  # inside the spring-forward gap
     ("  2020-03-01 12:00:00  ", dt.datetime(2020, 3, 1, 12)),

@@ -217,8 +217,9 @@ def union_series(activity: DataFrame, events: DataFrame) -> DataFrame:
 
 def join_on_day(activity: DataFrame, events: DataFrame) -> DataFrame:
     """Inner equi-join on the day. Unmatched days on either side are lost, NULL days never
-    match. Both sides are sized by days, and adaptive execution broadcasts whichever side
-    its runtime size check finds small, falling back to a sort-merge join otherwise."""
+    match. Both sides are sized by days, not trips. No side is forced into a broadcast:
+    Spark broadcasts a side whose estimated size, or under adaptive execution its measured
+    size, is below ``spark.sql.autoBroadcastJoinThreshold``, and sort-merges otherwise."""
     return activity.join(events, on="day", how="inner")
 
 

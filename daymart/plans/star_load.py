@@ -105,7 +105,8 @@ def restate_star(
     event file, possibly revised. The fact is recomputed from the stored counts (a small
     table) and only day partitions whose rows change are rewritten: days touched by late
     rows, days with revised event counts, and days new to the window. New days are added
-    to the day dimension first.
+    to the day dimension first. Days are never removed: a day that drops out of a revised
+    event file keeps its stored rows, because a partition is only replaced by new rows.
     """
     if new_files:
         store.load_new_keys(

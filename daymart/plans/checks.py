@@ -1,9 +1,9 @@
 """Checks of the star schema before it is stored, and reports of what the inner join
 loses: series sizes, keys, NULLs, references, declared types, missing days.
 
-All checks of one call share one set of series. Where a plan uses the daily series more
-than once, Spark reuses the aggregation's shuffle output (``ReusedExchange``), so the trip
-logs are still read once.
+Every check reads each trip log once. A check that uses the daily series in several
+branches materializes it first: the optimizer shapes the branches differently, so Spark
+would not share one scan between them.
 """
 
 from __future__ import annotations
@@ -56,8 +56,10 @@ def study_frames(
     return StudyFrames(activity, events, series, sizes, star)
 
 
-def _frames(spark: SparkSession, data_dir: str) -> StudyFrames:
-    return study_frames(spark, load_inputs(spark, data_dir), TAXI_COVID)
+def _frames(spark: SparkSession, data_dir: str, *, shared: bool = False) -> StudyFrames:
+    """The study's frames. ``shared`` materializes the series first, for plans that use
+    it in several branches; a plan that uses it once scans each log once anyway."""
+    return study_frames(spark, load_inputs(spark, data_dir), TAXI_COVID, materialized=shared)
 
 
 def check_equal_series_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,7 +90,7 @@ def check_fact_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_fact_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fact rows whose service, day or event is missing from its dimension:
     fact_column, parent, orphan_rows."""
-    star = _frames(spark, data_dir).star
+    star = _frames(spark, data_dir, shared=True).star
     return quality.check_foreign_keys(star[FACT.name], FACT, star)
 
 
@@ -100,7 +102,7 @@ def check_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def star_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """All checks the load runs before storing, one row each: check, findings, passed."""
-    frames = _frames(spark, data_dir)
+    frames = _frames(spark, data_dir, shared=True)
     return quality.star_quality(frames.sizes, frames.star, STAR_TABLES)
 
 
@@ -141,7 +143,7 @@ def unmatched_join_days(spark: SparkSession, data_dir: str) -> DataFrame:
 def fact_trip_totals_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per service, trips inside the window against trips carried in the fact table:
     economic_item, window_trips, fact_trips, lost_trips (trips on days without a case row)."""
-    frames = _frames(spark, data_dir)
+    frames = _frames(spark, data_dir, shared=True)
     window_trips = frames.activity.groupBy("economic_item").agg(F.sum("trips").alias("window_trips"))
     fact_trips = (
         frames.star[FACT.name]

@@ -54,20 +54,30 @@ def test_no_python_in_plans(spark, sf001, query):
     assert not re.search(r"PythonUDF|BatchEvalPython|ArrowEvalPython|FlatMapGroupsInPandas|MapInPandas", plan)
 
 
+@pytest.mark.parametrize(
+    "query",
+    [checks.star_quality_report, checks.fact_trip_totals_reconcile, checks.check_fact_foreign_keys],
+)
+def test_multi_branch_checks_read_the_materialized_series_not_the_logs(spark, sf001, query):
+    plan = executed_plan(query(spark, sf001))
+    for table in ("yellow_trips", "green_trips", "hail_trips"):
+        assert scans_of(plan, table) == 0
+
+
 @pytest.mark.parametrize(
     "query",
     [
-        checks.star_quality_report,
-        checks.fact_trip_totals_reconcile,
         checks.unmatched_join_days,
         checks.missing_series_days,
-        checks.check_fact_foreign_keys,
+        checks.check_equal_series_sizes,
+        checks.check_fact_primary_key,
+        checks.check_column_types,
     ],
 )
-def test_checks_read_the_materialized_series_not_the_logs(spark, sf001, query):
+def test_single_branch_checks_scan_each_log_once(spark, sf001, query):
     plan = executed_plan(query(spark, sf001))
     for table in ("yellow_trips", "green_trips", "hail_trips"):
-        assert scans_of(plan, table) == 0
+        assert scans_of(plan, table) == 1
 
 
 def test_preview_is_a_top_k_not_a_sort(spark, sf001):

@@ -83,11 +83,12 @@ def activity_day_keys(
     window: DateWindow | None,
     *,
     keep_file: bool = False,
+    extra: Sequence[str] = (),
 ) -> DataFrame:
     """One row per log row of a configured activity, ready for counting: economic_item,
-    day_text (the pickup's day text), usable (whether the pickup is usable), and
-    source_file when ``keep_file``. With a window, rows whose day text falls outside it
-    are dropped before the pickup is parsed."""
+    day_text (the pickup's day text), usable (whether the pickup is usable), source_file
+    when ``keep_file``, and any ``extra`` log columns as they are. With a window, rows
+    whose day text falls outside it are dropped before the pickup is parsed."""
     df = tables[source.table]
     if source.code_labels:
         df = df.where(F.col(source.code_column).isin([code for code, _ in source.code_labels]))
@@ -104,6 +105,7 @@ def activity_day_keys(
             F.col(source.file_column) if source.file_column else F.col("_metadata.file_name")
         )
         cols.append(file_col.alias("source_file"))
+    cols.extend(F.col(c) for c in extra)
     return df.select(*cols)
 
 

@@ -1,5 +1,6 @@
 """Trend views for the dashboard: weekly series, recovery against a pre-study baseline,
-the share of shared ride-hail trips, and a trailing 7-day case average.
+the share of shared ride-hail trips, a trailing 7-day case average, each service's share
+of the day's trips, and trips per pickup zone.
 
 All of them start from the same per-day reductions as the fact table, so they read each
 log once and shuffle only day-sized data. None needs a window function over the whole
@@ -16,7 +17,15 @@ from pyspark.sql import functions as F
 
 from daymart.config import HAIL, STUDY_WINDOW, TAXI_COVID, DateWindow
 from daymart.functions.parsing import pickup_day
-from daymart.operators.series import daily_activity, daily_events, event_rows, label_column
+from daymart.operators.series import (
+    activity_day_keys,
+    count_usable_by_day,
+    daily_activity,
+    daily_events,
+    event_rows,
+    label_column,
+    union_all,
+)
 from daymart.plans.study import load_inputs
 from daymart.sources.tables import read_table
 
@@ -110,3 +119,27 @@ def case_rolling_average(spark: SparkSession, data_dir: str, days: int = 7) -> D
     return window_days.join(trailing, window_days["day"] == trailing["target"], "left").select(
         "day", "case_count", "case_average"
     )
+
+
+def service_market_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each service's share of the day's trips across the configured services, per window
+    day: economic_item, day, trips, share. The share is a window over each day, whose
+    partition holds one row per service."""
+    tables = load_inputs(spark, data_dir)
+    daily = daily_activity(tables, TAXI_COVID.activities, TAXI_COVID.window)
+    day_total = F.sum("trips").over(Window.partitionBy("day"))
+    return daily.select("economic_item", "day", "trips", (F.col("trips") / day_total).alias("share"))
+
+
+def pickup_zone_daily_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips per service, pickup zone (as written; 264 and 265 are the unknown zones, NULL
+    stays NULL) and window day: economic_item, pu_location_id, day, trips. Counted like
+    the daily series, so each pickup is parsed once."""
+    tables = load_inputs(spark, data_dir)
+    keyed = union_all(
+        [
+            activity_day_keys(tables, source, TAXI_COVID.window, extra=("pu_location_id",))
+            for source in TAXI_COVID.activities
+        ]
+    )
+    return count_usable_by_day(keyed, "economic_item", "pu_location_id")

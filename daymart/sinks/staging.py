@@ -13,15 +13,20 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
+def checkpoint_dir(spark: SparkSession) -> str | None:
+    """The session's checkpoint directory, set by ``spark.checkpoint.dir`` or on the
+    context. Spark Connect sessions have no context; their setting is read instead."""
+    try:
+        context = spark.sparkContext
+    except Exception:
+        return spark.conf.get("spark.checkpoint.dir", None)
+    return context.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+
+
 def scratch_root(spark: SparkSession) -> str:
     """The shared folder for intermediate tables of this session: its checkpoint
-    directory (from ``spark.checkpoint.dir`` or set on the context), else its warehouse
-    directory."""
-    root = (
-        spark.sparkContext.getCheckpointDir()
-        or spark.conf.get("spark.checkpoint.dir", None)
-        or spark.conf.get("spark.sql.warehouse.dir")
-    )
+    directory, else its warehouse directory."""
+    root = checkpoint_dir(spark) or spark.conf.get("spark.sql.warehouse.dir")
     return root.rstrip("/")
 
 
@@ -38,7 +43,7 @@ def materialize(df: DataFrame) -> DataFrame:
     otherwise writes a Parquet table to a fresh scratch folder and reads it back.
     """
     spark = df.sparkSession
-    if spark.sparkContext.getCheckpointDir():
+    if checkpoint_dir(spark):
         return df.checkpoint(eager=True)
     path = new_run_folder(spark, "stage")
     df.write.parquet(path)

@@ -170,24 +170,40 @@ def star_quality(sizes: DataFrame, star: Mapping[str, DataFrame], specs: Sequenc
     equal_sizes: largest minus smallest series size; not_empty: series without rows;
     primary_key: repeated keys over all tables; not_null, foreign_key and column_types:
     NULLs, orphans and misfits in the tables that declare them.
+
+    Each finding is one count over a union of the offending rows (or one pass of
+    conditional counts), so the report needs few stages however many tables it covers.
     """
     fact_specs = [s for s in specs if s.references]
 
-    def total(df: DataFrame, column: str) -> DataFrame:
-        return df.agg(F.coalesce(F.sum(column), F.lit(0)).alias("findings"))
+    def count_of(frames: list[DataFrame]) -> DataFrame:
+        marks = union_all([df.select(F.lit(1).alias("one")) for df in frames])
+        return marks.agg(F.count(F.lit(1)).alias("findings"))
 
-    repeated = union_all(
-        [check_primary_key(star[s.name], s.key).agg(F.count(F.lit(1)).alias("n")) for s in specs]
-    )
-    not_null = union_all([check_not_null(star[s.name], s.not_null) for s in fact_specs])
-    orphans = union_all([check_foreign_keys(star[s.name], s, star) for s in fact_specs])
+    def nulls(spec: TableSpec) -> DataFrame:
+        either = [F.count_if(F.col(c).isNull()) for c in spec.not_null]
+        return star[spec.name].agg(sum(either[1:], either[0]).alias("n"))
+
+    def misfits(spec: TableSpec) -> DataFrame:
+        each = [type_violation(c, declared) for c, declared in spec.declared]
+        return star[spec.name].agg(sum(each[1:], each[0]).alias("n"))
+
+    def total(frames: list[DataFrame]) -> DataFrame:
+        return union_all(frames).agg(F.coalesce(F.sum("n"), F.lit(0)).alias("findings"))
+
+    repeated = [check_primary_key(star[s.name], s.key) for s in specs]
+    orphans = [
+        orphan_rows(star[s.name], column, star[table], parent_column)
+        for s in fact_specs
+        for column, table, parent_column in s.references
+    ]
     return summarize_checks(
         [
             ("equal_sizes", sizes.agg(F.coalesce(F.max("days") - F.min("days"), F.lit(0)).alias("findings"))),
             ("not_empty", sizes.agg(F.count_if(F.col("days") == 0).alias("findings"))),
-            ("primary_key", total(repeated, "n")),
-            ("not_null", total(not_null, "null_rows")),
-            ("foreign_key", total(orphans, "orphan_rows")),
-            ("column_types", total(check_column_types(star, specs), "violations")),
+            ("primary_key", count_of(repeated)),
+            ("not_null", total([nulls(s) for s in fact_specs])),
+            ("foreign_key", count_of(orphans)),
+            ("column_types", total([misfits(s) for s in specs if s.declared])),
         ]
     )

@@ -94,3 +94,9 @@ def test_dashboard_view_keeps_fact_rows_without_dimension(spark, sf001, scratch)
     store = star_load.default_store(spark, scratch, "star")
     view = star_load.dashboard_view(store)
     assert view.columns[-3:] == ["item_description", "day_comment", "event_description"]
+
+
+def test_split_of_the_shared_feed_reads_it_once(spark, sf001):
+    plan = executed_plan(study.count_hail_by_service_day(spark, sf001))
+    assert scans_of(plan, "hail_trips") == 1
+    assert "In(hvfhs_license_num, [HV0003,HV0005])" in plan

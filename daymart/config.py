@@ -54,6 +54,18 @@ class DateWindow:
         """
         return (day_text > F.lit(self.after.isoformat())) & (day_text < F.lit(self.before.isoformat()))
 
+    def may_contain_raw_text(self, raw: Column) -> Column:
+        """A test on the untrimmed pickup text that every usable pickup inside the window
+        passes, simple enough to reach the Parquet scan as a pushed filter, so row groups
+        and files whose statistics lie outside the window are skipped unread.
+
+        Such a pickup's text either starts with its day, which lies between the window's
+        first day and ``before`` as text, or with the spaces that trimming removes, which
+        sort below '!'. Rows passing it still go through the exact test.
+        """
+        inside = (raw >= F.lit(self.first_day.isoformat())) & (raw < F.lit(self.before.isoformat()))
+        return inside | (raw < F.lit("!"))
+
     def calendar(self) -> Column:
         """An array column of every day inside the window, in order."""
         return F.sequence(F.lit(self.first_day), F.lit(self.last_day))

@@ -94,7 +94,8 @@ def activity_day_keys(
         df = df.where(F.col(source.code_column).isin([code for code, _ in source.code_labels]))
     key = pickup_day_text(F.col(source.time_column))
     if window is not None:
-        df = df.where(window.contains_day_text(key))
+        raw = F.col(source.time_column)
+        df = df.where(window.may_contain_raw_text(raw)).where(window.contains_day_text(key))
     cols = [
         label_column(source).alias("economic_item"),
         key.alias("day_text"),

@@ -28,7 +28,7 @@ def test_flagship_reads_each_log_once_with_one_aggregation_shuffle(spark, sf001)
         assert formatted.count(f"{table}.parquet]") == 1
     assert "ReadSchema: struct<hvfhs_license_num:string,pickup_datetime:string>" in formatted
     assert "ReadSchema: struct<tpep_pickup_datetime:string>" in formatted
-    assert "PushedFilters: [In(hvfhs_license_num, [HV0003,HV0005])]" in formatted
+    assert "PushedFilters: [In(hvfhs_license_num, [HV0003,HV0005])" in formatted
     assert formatted.count("hashpartitioning(economic_item") == 1
 
 
@@ -100,3 +100,12 @@ def test_split_of_the_shared_feed_reads_it_once(spark, sf001):
     plan = executed_plan(study.count_hail_by_service_day(spark, sf001))
     assert scans_of(plan, "hail_trips") == 1
     assert "In(hvfhs_license_num, [HV0003,HV0005])" in plan
+
+
+def test_window_reaches_the_parquet_scan(spark, sf001):
+    formatted = study.taxi_covid_fact(spark, sf001)._jdf.queryExecution().explainString(
+        spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+    )
+    for column in ("tpep_pickup_datetime", "lpep_pickup_datetime", "pickup_datetime"):
+        assert f"GreaterThanOrEqual({column},2020-03-01)" in formatted
+        assert f"LessThan({column},2020-06-30)" in formatted

@@ -91,7 +91,10 @@ def filter_day_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yellow trips whose usable pickup day lies strictly inside the study window, all
     columns unchanged."""
     yellow = read_table(spark, data_dir, YELLOW.table)
-    return yellow.where(STUDY_WINDOW.contains(pickup_day(YELLOW.time_column)))
+    pickup = F.col(YELLOW.time_column)
+    return yellow.where(STUDY_WINDOW.may_contain_raw_text(pickup)).where(
+        STUDY_WINDOW.contains(pickup_day(pickup))
+    )
 
 
 def missing_pickup_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,18 +16,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from daymart.config import HAIL, STUDY_WINDOW, TAXI_COVID, DateWindow
-from daymart.functions.parsing import pickup_day
 from daymart.operators.series import (
     activity_day_keys,
     count_usable_by_day,
     daily_activity,
     daily_events,
     event_rows,
-    label_column,
     union_all,
 )
 from daymart.plans.study import load_inputs
-from daymart.sources.tables import read_table
 
 # The month before the study window, used as the normal level of each service.
 NORMAL_MONTH = DateWindow(dt.date(2020, 1, 31), dt.date(2020, 3, 1))
@@ -80,24 +77,17 @@ def trip_recovery_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shared_ride_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per ride-hail service and window day: trips, shared_trips (shared-ride flag '1') and
-    shared_share, the shared fraction of the day's trips."""
-    hail = read_table(spark, data_dir, HAIL.table).where(
-        F.col(HAIL.code_column).isin([code for code, _ in HAIL.code_labels])
-    )
-    shared = F.coalesce(F.trim(F.col("sr_flag")) == "1", F.lit(False))
-    per_day = (
-        hail.select(
-            label_column(HAIL).alias("economic_item"),
-            pickup_day(HAIL.time_column).alias("day"),
-            shared.alias("shared"),
-        )
-        .where(STUDY_WINDOW.contains(F.col("day")))
-        .groupBy("economic_item", "day")
-        .agg(F.count(F.lit(1)).alias("trips"), F.count_if("shared").alias("shared_trips"))
+    shared_share, the shared fraction of the day's trips. Counted like the daily series,
+    so each pickup is parsed once."""
+    tables = load_inputs(spark, data_dir)
+    keyed = activity_day_keys(tables, HAIL, STUDY_WINDOW, extra=("sr_flag",))
+    shared = F.col("usable") & F.coalesce(F.trim(F.col("sr_flag")) == "1", F.lit(False))
+    counted = keyed.groupBy("economic_item", "day_text").agg(
+        F.count_if("usable").alias("trips"), F.count_if(shared).alias("shared_trips")
     )
-    return per_day.select(
+    return counted.where(F.col("trips") > 0).select(
         "economic_item",
-        "day",
+        F.col("day_text").try_cast("date").alias("day"),
         "trips",
         "shared_trips",
         (F.col("shared_trips") / F.col("trips")).alias("shared_share"),

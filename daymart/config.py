@@ -123,6 +123,16 @@ class StarConfig:
     events: tuple[EventSource, ...]
     window: DateWindow
 
+    def __post_init__(self) -> None:
+        if not self.activities or not self.events:
+            raise ValueError("a configuration needs at least one activity and one event")
+        labels = self.activity_labels + self.event_labels
+        repeated = sorted({label for label in labels if labels.count(label) > 1})
+        if repeated:
+            raise ValueError(f"labels must be distinct, repeated: {', '.join(repeated)}")
+        if self.window.span < 2:
+            raise ValueError("the window holds no day")
+
     @property
     def activity_labels(self) -> tuple[str, ...]:
         return tuple(label for source in self.activities for label in source.labels)

@@ -101,9 +101,9 @@ def restate_star(
     """Bring a stored star up to date and return its fact table.
 
     ``new_files`` holds trip rows of newly arrived files only; their per-file counts are
-    added to the stored counts, so old files are not read again. A file whose name is
-    already stored is skipped, so delivering the same file twice counts it once; a
-    corrected file must arrive under a new name. ``tables`` must hold the
+    added to the stored counts, so old files are not read again. Counts are keyed by file,
+    service and day and stored keys are kept, so delivering the same file twice counts it
+    once; a corrected file must arrive under a new name. ``tables`` must hold the
     event file, possibly revised. The fact is recomputed from the stored counts (a small
     table) and only day partitions whose rows change are rewritten: days touched by late
     rows, days with revised event counts, and days new to the window. New days are added

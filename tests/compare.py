@@ -23,20 +23,41 @@ def rows_of(records) -> Counter:
     return Counter(tuple(normalize(v) for v in row) for row in records)
 
 
-def duckdb_result(sql: str, data_dir: str) -> tuple[list[str], Counter]:
+# DuckDB type names as Spark's short names, for comparing result schemas.
+SPARK_TYPE_OF = {
+    "VARCHAR": "string",
+    "BIGINT": "bigint",
+    "INTEGER": "int",
+    "DATE": "date",
+    "DOUBLE": "double",
+    "BOOLEAN": "boolean",
+    "TIMESTAMP": "timestamp_ntz",
+}
+
+
+def connect(data_dir: str):
     con = duckdb.connect()
     for name in TABLES:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{data_dir}/{name}.parquet')")
-    cursor = con.execute(sql)
+    return con
+
+
+def duckdb_result(sql: str, data_dir: str) -> tuple[list[str], Counter]:
+    cursor = connect(data_dir).execute(sql)
     names = [d[0] for d in cursor.description]
     return names, rows_of(cursor.fetchall())
 
 
+def duckdb_types(sql: str, data_dir: str) -> list[str]:
+    return [SPARK_TYPE_OF.get(str(t), str(t)) for t in connect(data_dir).sql(sql).types]
+
+
 def spark_result(df) -> tuple[list[str], Counter]:
     return df.columns, rows_of(df.collect())
 
 
 def assert_same(df, sql: str, data_dir: str) -> None:
+    assert [f.dataType.simpleString() for f in df.schema.fields] == duckdb_types(sql, data_dir)
     spark_cols, spark_rows = spark_result(df)
     duck_cols, duck_rows = duckdb_result(sql, data_dir)
     assert spark_cols == duck_cols

@@ -24,7 +24,7 @@ from daymart.sinks.staging import materialize
 # Per-file daily activity counts kept beside the star, so that a refresh adds the counts of
 # new files without reading old ones again.
 ACTIVITY_COUNTS = TableSpec(
-    name="_activity_file_day",
+    name="activity_file_day",
     ddl="source_file string, economic_item string, day date, trips bigint",
     key=("source_file", "economic_item", "day"),
     not_null=("source_file", "economic_item", "day", "trips"),

@@ -36,13 +36,20 @@ DAY_COUNTS = "economic_item string, day date, trips bigint, batch_id bigint"
 
 
 def trip_file_stream(
-    spark: SparkSession, landing: str, schema: StructType, max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    landing: str,
+    schema: StructType,
+    max_files_per_trigger: int | None = None,
+    file_format: str = "parquet",
 ) -> DataFrame:
-    """A stream of the Parquet trip files that land in ``landing``."""
+    """A stream of the trip files that land in ``landing``: Parquet, or CSV with a header
+    (every column text, named as in ``schema``)."""
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(landing)
+    if file_format == "csv":
+        reader = reader.option("header", True).option("enforceSchema", False)
+    return reader.format(file_format).load(landing)
 
 
 def daily_count_stream(streams: Mapping[str, DataFrame], config: StarConfig) -> DataFrame:

@@ -76,3 +76,14 @@ def test_replayed_batch_replaces_its_own_output(spark, scratch):
     assert [tuple(r) for r in current_day_counts(spark, f"{scratch}/counts").collect()] == [
         ("Uber taxi", dt.date(2020, 3, 1), 5)
     ]
+
+
+def test_csv_landing_folder(spark, scratch):
+    rows = PART_ONE + PART_TWO
+    frame = spark.createDataFrame(rows, HAIL_SCHEMA)
+    frame.write.option("header", True).csv(f"{scratch}/landing")
+    stream = trip_file_stream(spark, f"{scratch}/landing", frame.schema, file_format="csv")
+    query = start_day_counts(daily_count_stream({"hail_trips": stream}, CONFIG), f"{scratch}/counts", f"{scratch}/checkpoint")
+    query.awaitTermination()
+    got = {tuple(r) for r in current_day_counts(spark, f"{scratch}/counts").collect()}
+    assert got == expected(spark, rows)

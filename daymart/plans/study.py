@@ -167,27 +167,26 @@ def service_day_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     return pivot_services(taxi_covid_fact(spark, data_dir), TAXI_COVID.activity_labels)
 
 
-def correlation_by_item(fact: DataFrame) -> DataFrame:
-    """Pearson correlation of daily trips with the daily event count per item: economic_item,
-    days (rows with both counts), correlation (NULL for fewer than 2 days or a constant
-    column).
+def exact_correlation(df: DataFrame, groups: list[str], x: str, y: str) -> DataFrame:
+    """Pearson correlation of two integer columns per group: *groups, days (rows with both
+    values), correlation (NULL for fewer than 2 days or a constant column).
 
-    The counts are integers, so the moments (n, sums, sums of squares and products) are
+    The values are integers, so the moments (n, sums, sums of squares and products) are
     summed exactly as decimals and only the final ratio is floating point. The result is
     therefore the same bits however the rows are partitioned or ordered, and a constant
     column is detected exactly rather than by a rounding-prone variance.
     """
-    both = F.col("count_economic_item").isNotNull() & F.col("count_event").isNotNull()
+    both = F.col(x).isNotNull() & F.col(y).isNotNull()
     exact = "decimal(38,0)"
-    x = F.when(both, F.col("count_economic_item")).cast(exact)
-    y = F.when(both, F.col("count_event")).cast(exact)
-    moments = fact.groupBy(F.col("name_economic_item").alias("economic_item")).agg(
+    xs = F.when(both, F.col(x)).cast(exact)
+    ys = F.when(both, F.col(y)).cast(exact)
+    moments = df.groupBy(*groups).agg(
         F.count_if(both).cast("bigint").alias("days"),
-        F.sum(x).alias("sx"),
-        F.sum(y).alias("sy"),
-        F.sum(x * x).alias("sxx"),
-        F.sum(y * y).alias("syy"),
-        F.sum(x * y).alias("sxy"),
+        F.sum(xs).alias("sx"),
+        F.sum(ys).alias("sy"),
+        F.sum(xs * xs).alias("sxx"),
+        F.sum(ys * ys).alias("syy"),
+        F.sum(xs * ys).alias("sxy"),
     )
     n = F.col("days").cast(exact)
     covariance = n * F.col("sxy") - F.col("sx") * F.col("sy")
@@ -195,7 +194,15 @@ def correlation_by_item(fact: DataFrame) -> DataFrame:
     spread_y = n * F.col("syy") - F.col("sy") * F.col("sy")
     defined = (F.col("days") >= 2) & (spread_x > 0) & (spread_y > 0)
     correlation = covariance.cast("double") / F.sqrt(spread_x.cast("double") * spread_y.cast("double"))
-    return moments.select("economic_item", "days", F.when(defined, correlation).alias("correlation"))
+    return moments.select(*groups, "days", F.when(defined, correlation).alias("correlation"))
+
+
+def correlation_by_item(fact: DataFrame) -> DataFrame:
+    """Pearson correlation of daily trips with the daily event count per item: economic_item,
+    days (rows with both counts), correlation (NULL for fewer than 2 days or a constant
+    column)."""
+    renamed = fact.withColumnRenamed("name_economic_item", "economic_item")
+    return exact_correlation(renamed, ["economic_item"], "count_economic_item", "count_event")
 
 
 def trip_case_correlation(spark: SparkSession, data_dir: str) -> DataFrame:

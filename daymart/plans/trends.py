@@ -24,7 +24,7 @@ from daymart.operators.series import (
     event_rows,
     union_all,
 )
-from daymart.plans.study import load_inputs
+from daymart.plans.study import exact_correlation, load_inputs
 
 # The month before the study window, used as the normal level of each service.
 NORMAL_MONTH = DateWindow(dt.date(2020, 1, 31), dt.date(2020, 3, 1))
@@ -133,3 +133,22 @@ def pickup_zone_daily_trips(spark: SparkSession, data_dir: str) -> DataFrame:
         ]
     )
     return count_usable_by_day(keyed, "economic_item", "pu_location_id")
+
+
+def case_lag_correlation(spark: SparkSession, data_dir: str, max_lag: int = 14) -> DataFrame:
+    """How closely each service's daily trips inside the window track the case count
+    ``lag_days`` earlier, for lags 0 to ``max_lag``: economic_item, lag_days, days (pairs
+    with both counts), correlation (NULL for fewer than 2 days or a constant column).
+
+    Case days come from the whole case file, so early window days pair with cases before
+    the window. Each case row is sent to the days it lags by a generator, not a join, and
+    the work is sized by days x lags.
+    """
+    tables = load_inputs(spark, data_dir)
+    trips = daily_activity(tables, TAXI_COVID.activities, TAXI_COVID.window)
+    cases = event_rows(tables, TAXI_COVID.events[0]).where(F.col("day").isNotNull())
+    lagged = cases.select(
+        F.explode(F.sequence(F.lit(0), F.lit(max_lag))).alias("lag_days"), "day", "count"
+    ).select(F.date_add("day", F.col("lag_days")).alias("day"), "lag_days", F.col("count").alias("cases"))
+    pairs = trips.join(lagged, on="day", how="inner")
+    return exact_correlation(pairs, ["economic_item", "lag_days"], "trips", "cases")

@@ -4,10 +4,11 @@ and checks that read the materialized series instead of the logs."""
 from __future__ import annotations
 
 import re
+from pathlib import Path
 
 import pytest
 
-from daymart.plans import checks, exploration, star_load, study
+from daymart.plans import checks, exploration, star_load, study, trends
 
 
 def executed_plan(df) -> str:
@@ -109,3 +110,17 @@ def test_window_reaches_the_parquet_scan(spark, sf001):
     for column in ("tpep_pickup_datetime", "lpep_pickup_datetime", "pickup_datetime"):
         assert f"GreaterThanOrEqual({column},2020-03-01)" in formatted
         assert f"LessThan({column},2020-06-30)" in formatted
+
+
+PLANNED = sorted(
+    p.stem
+    for p in (Path(study.__file__).parent / "sql").glob("*.sql")
+    if p.stem not in {"taxi_covid_star_load", "taxi_covid_star_reload", "fact_dashboard_view", "pickup_quarantine"}
+)
+
+
+@pytest.mark.parametrize("name", PLANNED)
+def test_no_cross_join_or_python_in_any_query(spark, sf001, name):
+    module = next(m for m in (study, exploration, checks, trends) if hasattr(m, name))
+    plan = getattr(module, name)(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert not re.search(r"CartesianProduct|BroadcastNestedLoopJoin|PythonUDF|ArrowEvalPython|BatchEvalPython", plan)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import combinations
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,8 +15,8 @@ from daymart.llm.words import Words, find_words, mix, slices
 from daymart.sinks.staging import materialize
 
 CELLS = 1 << 22
-#: A SimHash has 64 bits in four blocks; lines are compared when a block agrees and no more
-#: than so many bits differ. Up to three differing bits always leave a block.
+#: A SimHash has 64 bits in four blocks; lines are compared when two blocks agree and no more
+#: than so many bits differ. Up to two differing bits always leave two blocks.
 BLOCKS, MOST_BITS = 4, 10
 
 
@@ -76,8 +78,9 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8, least_words: int =
     seen = materialize(docs.mapInArrow(describe, "id long, line long, node long, near long, n long"))
     kinds = seen.groupBy("node").agg(F.first("near").alias("near"), F.first("n").alias("n"))
     width = 64 // BLOCKS
-    block = lambda i: F.shiftrightunsigned("near", width * i).bitwiseAND((1 << width) - 1) + (i << width)
-    members = kinds.select(F.explode(F.array(*map(block, range(BLOCKS)))).alias("key"), "node", "near", "n")
+    block = lambda i: F.shiftrightunsigned("near", width * i).bitwiseAND((1 << width) - 1)
+    both = [block(i) + F.shiftleft(block(j), width) + ((i * BLOCKS + j) << 2 * width) for i, j in combinations(range(BLOCKS), 2)]
+    members = kinds.select(F.explode(F.array(*both)).alias("key"), "node", "near", "n")
 
     def may_link(a: str, b: str) -> Column:
         apart = F.bit_count(F.col(f"{a}.near").bitwiseXOR(F.col(f"{b}.near")))

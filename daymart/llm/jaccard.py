@@ -124,7 +124,7 @@ def ngram_jaccard_groups(
                     yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows, strict=True)], ["node", "parts", "items"])
 
         sets = docs.select("text").mapInArrow(contents, "node long, parts binary, items binary")
-        sets = materialize(sets.join(asked.select(F.col("key").alias("node")).distinct(), "node").dropDuplicates(["node"]))
+        sets = sets.dropDuplicates(["node"])
         a = sets.select(F.col("node").alias("a"), F.col("parts").alias("parts_a"), F.col("items").alias("items_a"))
         b = sets.select(F.col("node").alias("b"), F.col("parts").alias("parts_b"), F.col("items").alias("items_b"))
         return pairs.join(a, "a").join(b, "b").mapInArrow(similar, "a long, b long")

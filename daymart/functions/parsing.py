@@ -13,11 +13,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Date and time text as the trip logs write it: yyyy-MM-dd HH:mm:ss with an optional
-# fraction of a second, nothing before or after (surrounding spaces are trimmed first).
-TIMESTAMP_TEXT = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d+)?$"
+# fraction of a second, nothing before or after (surrounding spaces are trimmed first, other white space isn't).
+TIMESTAMP_TEXT = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d+)?\z"
 
 # Day text as the case file writes it: month/day/four-digit year, leading zeros optional.
-MONTH_DAY_YEAR_TEXT = r"^\d{1,2}/\d{1,2}/\d{4}$"
+MONTH_DAY_YEAR_TEXT = r"^\d{1,2}/\d{1,2}/\d{4}\z"
 
 # Count text: optional sign, digits, optionally a '.' and more digits, with surrounding
 # white space. The first group is the whole-number part that the parser keeps.

@@ -65,7 +65,7 @@ def activity_rows(
     ]
     if keep_file:
         file_col = (
-            F.col(source.file_column) if source.file_column else F.col("_metadata.file_name")
+            F.col(source.file_column) if source.file_column else F.col("_metadata.file_path")
         )
         cols.append(file_col.alias("source_file"))
     return df.select(*cols)
@@ -103,7 +103,7 @@ def activity_day_keys(
     ]
     if keep_file:
         file_col = (
-            F.col(source.file_column) if source.file_column else F.col("_metadata.file_name")
+            F.col(source.file_column) if source.file_column else F.col("_metadata.file_path")
         )
         cols.append(file_col.alias("source_file"))
     cols.extend(F.col(c) for c in extra)

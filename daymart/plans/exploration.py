@@ -153,12 +153,20 @@ def licence_code_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 # Profiles ---------------------------------------------------------------------------------
 
 
+def every_service(rows: DataFrame) -> DataFrame:
+    """``rows`` with one row for each configured service: one without trips has zero counts."""
+    labels = [(label,) for source in TAXI_COVID.activities for label in source.labels]
+    services = rows.sparkSession.createDataFrame(labels, "economic_item string")
+    counts = [name for name, kind in rows.dtypes if kind == "bigint"]
+    return services.join(rows, "economic_item", "left").fillna(0, counts)
+
+
 def trip_source_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per service: rows, missing_times (unusable pickups), days_covered, first_day and
     last_day of usable pickups, any year."""
     tables = read_tables(spark, data_dir, TRIP_TABLES)
     rows = all_activity_rows(tables, TAXI_COVID.activities)
-    return profile_days(rows, "economic_item").withColumnRenamed("economic_item", "source")
+    return every_service(profile_days(rows, "economic_item")).withColumnRenamed("economic_item", "source")
 
 
 def out_of_window_trips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -176,12 +184,13 @@ def out_of_window_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     def total(condition):
         return F.coalesce(F.sum(F.when(condition, F.col("n"))), F.lit(0)).cast("bigint")
 
-    return per_day.groupBy("economic_item").agg(
+    counts = per_day.groupBy("economic_item").agg(
         total(day <= F.lit(w.after)).alias("before_window"),
         total(w.contains(day)).alias("in_window"),
         total(day >= F.lit(w.before)).alias("after_window"),
         total(day.isNull()).alias("unusable"),
     )
+    return every_service(counts)
 
 
 def duplicate_trip_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -101,22 +101,24 @@ def restate_star(
     """Bring a stored star up to date and return its fact table.
 
     ``new_files`` holds trip rows of newly arrived files only; their per-file counts are
-    added to the stored counts, so old files are not read again. Counts are keyed by file,
-    service and day and stored keys are kept, so delivering the same file twice counts it
-    once; a corrected file must arrive under a new name. ``tables`` must hold the
+    added to the stored counts, so old files are not read again. A file delivered again
+    replaces its own earlier counts. Nothing is stored, the counts included, unless every
+    check passes on stored and new counts together. ``tables`` must hold the
     event file, possibly revised. The fact is recomputed from the stored counts (a small
     table) and only day partitions whose rows change are rewritten: days touched by late
     rows, days with revised event counts, and days new to the window. New days are added
-    to the day dimension first. Days are never removed: a day that drops out of a revised
-    event file keeps its stored rows, because a partition is only replaced by new rows.
+    to the day dimension first. A day that drops out of a revised event file loses its fact
+    rows.
     """
-    if new_files:
-        store.load_new_keys(
-            ACTIVITY_COUNTS.name, activity_file_day_counts(new_files, config.activities)
-        )
     counts = store.read(ACTIVITY_COUNTS.name)
+    if new_files:
+        fresh = materialize(activity_file_day_counts(new_files, config.activities))
+        earlier = counts.join(fresh.select("source_file").distinct(), "source_file", "left_anti")
+        counts = materialize(earlier.unionByName(fresh))
     frames = frames_from_counts(spark, counts, tables, config)
     run_checks(frames)
+    if new_files:
+        store.replace_all(ACTIVITY_COUNTS.name, counts)
     for spec in DIMENSIONS:
         store.load_new_keys(spec.name, frames.star[spec.name])
     fact = materialize(frames.star[FACT.name])

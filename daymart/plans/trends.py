@@ -51,7 +51,7 @@ def weekly_service_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trip_recovery_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each service's daily trips inside the window against its normal level, the mean
-    trips per day with trips in the month before the window: economic_item, day, trips,
+    trips per calendar day of the month before the window: economic_item, day, trips,
     baseline, recovery (trips / baseline; NULL without a baseline).
 
     One aggregation covers both periods; the baseline is a window over each service's
@@ -61,7 +61,8 @@ def trip_recovery_index(spark: SparkSession, data_dir: str) -> DataFrame:
     both = DateWindow(NORMAL_MONTH.after, STUDY_WINDOW.before)
     daily = daily_activity(tables, TAXI_COVID.activities, both)
     per_service = Window.partitionBy("economic_item")
-    baseline = F.avg(F.when(NORMAL_MONTH.contains(F.col("day")), F.col("trips"))).over(per_service)
+    days = (NORMAL_MONTH.before - NORMAL_MONTH.after).days - 1
+    baseline = F.sum(F.when(NORMAL_MONTH.contains(F.col("day")), F.col("trips"))).over(per_service) / days
     return (
         daily.withColumn("baseline", baseline)
         .where(STUDY_WINDOW.contains(F.col("day")))

@@ -81,20 +81,30 @@ class StarStore:
         fresh = spec.conform(rows).join(stored_keys, on=list(spec.key), how="left_anti")
         self._append(name, fresh)
 
+    def replace_all(self, name: str, rows: DataFrame) -> None:
+        """Store exactly ``rows``, which must not be read from the stored table itself."""
+        spec = self.spec(name)
+        spec.conform(rows).write.mode("overwrite").partitionBy(*spec.partition_by).parquet(self.path(name))
+
     def replace_days(self, rows: DataFrame, days: DataFrame, name: str = FACT.name) -> None:
         """Rewrite the day partitions listed in ``days`` (one column ``day``) so that they hold
         exactly the ``rows`` of those days; other days stay untouched. Uses dynamic partition
-        overwrite, which swaps in each day's files only when the write job commits."""
+        overwrite, which swaps in each day's files only when the write job commits. A day
+        without rows is overwritten by an empty file."""
         spec = self.spec(name)
         (day_column,) = spec.partition_by
         chosen = days.select(F.col("day").alias(day_column)).distinct()
         replacement = materialize(spec.conform(rows).join(chosen, on=day_column, how="left_semi"))
+        emptied = chosen.where(F.col(day_column).isNotNull()).join(replacement, day_column, "left_anti").collect()
         (
             replacement.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(day_column)
             .parquet(self.path(name))
         )
+        none = replacement.drop(day_column).limit(0)
+        for (day,) in emptied:
+            none.write.mode("overwrite").parquet(f"{self.path(name)}/{day_column}={day.isoformat()}")
 
     def merge_days(self, rows: DataFrame, days: DataFrame, name: str = FACT.name) -> None:
         """Upsert for the given days: keys in ``rows`` take the new values, new keys are
@@ -103,7 +113,7 @@ class StarStore:
         spec = self.spec(name)
         (day_column,) = spec.partition_by
         chosen = days.select(F.col("day").alias(day_column)).distinct()
-        new = spec.conform(rows).join(chosen, on=day_column, how="left_semi")
+        new = materialize(spec.conform(rows).join(chosen, on=day_column, how="left_semi"))
         kept = (
             self.read(name)
             .join(chosen, on=day_column, how="left_semi")

@@ -7,9 +7,11 @@ import datetime as dt
 import os
 from dataclasses import replace
 
+import pytest
+
 from daymart.config import TAXI_COVID, YELLOW, DateWindow
 from daymart.operators.model import FACT
-from daymart.plans.star_load import load_star, restate_star
+from daymart.plans.star_load import StarCheckError, load_star, restate_star
 from daymart.sinks.star_store import open_store
 
 TRIPS = "tpep_pickup_datetime string, source_file string"
@@ -63,3 +65,22 @@ def test_refresh_restates_only_touched_days(spark, scratch):
         dt.date(2020, 3, 2),
         dt.date(2020, 4, 1),
     }
+
+
+def test_corrected_file_replaces_its_counts_and_a_dropped_day_goes(spark, scratch):
+    cases = spark.createDataFrame(CASE_ROWS[:2], CASES)
+    march = {"yellow_trips": spark.createDataFrame(MARCH_FILE, TRIPS), "case_days": cases}
+    config = replace(CONFIG, window=DateWindow(dt.date(2020, 2, 29), dt.date(2020, 4, 1)))
+    store = open_store(spark, scratch)
+    load_star(spark, march, config, store)
+    counts = sorted(store.read("activity_file_day").collect())
+
+    # Made-up correction without trips on the first day, whose check must fail.
+    corrected = {**march, "yellow_trips": spark.createDataFrame(MARCH_FILE[1:] + MARCH_FILE[1:], TRIPS)}
+    with pytest.raises(StarCheckError):
+        restate_star(spark, corrected, config, store, new_files=corrected)
+    assert sorted(store.read("activity_file_day").collect()) == counts
+
+    one_day = {**corrected, "case_days": spark.createDataFrame(CASE_ROWS[1:2], CASES)}
+    fact = restate_star(spark, one_day, config, store, new_files=corrected)
+    assert [(r["day_of_interest"], r["count_economic_item"]) for r in fact.collect()] == [(dt.date(2020, 3, 2), 4)]

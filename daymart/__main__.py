@@ -1,6 +1,7 @@
 """Run the batch job from the command line.
 
     python -m daymart --data /data/tables --store /lake/taxi_covid
+    python -m daymart --csv /data/published --store /lake/taxi_covid
     python -m daymart --data /data/tables --report
 
 On a cluster, submit this file with the package on the Python path, for example
@@ -14,24 +15,39 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from daymart.plans import checks, star_load
+from daymart.config import PUBLISHED_FILES, TAXI_COVID, TAXI_COVID_PUBLISHED
+from daymart.operators.model import STAR_TABLES
+from daymart.operators.quality import star_quality
+from daymart.plans import star_load
+from daymart.plans.checks import study_frames
+from daymart.plans.study import load_inputs
+from daymart.sinks.star_store import open_store
+from daymart.sources.csv import scan_csv_folder
 
 
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="daymart", description=__doc__.splitlines()[0])
-    parser.add_argument("--data", required=True, help="folder of the input Parquet tables")
+    inputs = parser.add_mutually_exclusive_group(required=True)
+    inputs.add_argument("--data", help="folder of the input Parquet tables")
+    inputs.add_argument("--csv", help="folder of the trip and case CSV files, named as published")
     parser.add_argument("--store", help="location of the star schema (any Hadoop URI)")
     parser.add_argument("--report", action="store_true", help="print the checks and store nothing")
     args = parser.parse_args(argv)
 
+    if not args.store and not args.report:
+        parser.error("--store is required unless --report is given")
+
     spark = SparkSession.builder.appName("daymart").getOrCreate()
+    if args.csv:
+        tables, config = scan_csv_folder(spark, args.csv, PUBLISHED_FILES), TAXI_COVID_PUBLISHED
+    else:
+        tables, config = load_inputs(spark, args.data), TAXI_COVID
     if args.report:
-        checks.star_quality_report(spark, args.data).show(truncate=False)
+        frames = study_frames(spark, tables, config)
+        star_quality(frames.sizes, frames.star, STAR_TABLES).show(truncate=False)
         return 0
-    if not args.store:
-        parser.error("--store is required unless --report is given")
     try:
-        fact = star_load.taxi_covid_star_load(spark, args.data, args.store)
+        fact = star_load.load_star(spark, tables, config, open_store(spark, args.store))
     except star_load.StarCheckError as failure:
         print(failure, file=sys.stderr)
         return 1

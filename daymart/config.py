@@ -165,6 +165,18 @@ STUDY_WINDOW = DateWindow(dt.date(2020, 2, 29), dt.date(2020, 6, 30))
 
 TAXI_COVID = StarConfig(activities=(YELLOW, GREEN, HAIL), events=(CASES,), window=STUDY_WINDOW)
 
+# The same study on the CSV files as they are published: their names by table, and no column
+# that says which file a row came from.
+PUBLISHED_FILES = {
+    "yellow_trips": "yellow_tripdata_*",
+    "green_trips": "green_tripdata_*",
+    "hail_trips": "fhvhv_tripdata_*",
+    "case_days": "case-hosp-death.csv",
+}
+TAXI_COVID_PUBLISHED = replace(
+    TAXI_COVID, activities=tuple(replace(s, file_column=None) for s in TAXI_COVID.activities)
+)
+
 # Via, a licence code the feed carries but the study leaves out, as a fifth service.
 HAIL_WITH_VIA = replace(HAIL, code_labels=HAIL.code_labels + (("HV0004", "Via taxi"),))
 TAXI_COVID_WITH_VIA = replace(TAXI_COVID, activities=(YELLOW, GREEN, HAIL_WITH_VIA))

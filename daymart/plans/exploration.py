@@ -291,22 +291,12 @@ CLEAN = "clean"
 
 
 def split_by_pickup(df: DataFrame, time_column: str, path: str) -> None:
-    """Write a trip table once, split into ``pickup_status=clean`` (usable pickups, the
-    clean table) and ``pickup_status=quarantine`` (the rest, with ``pickup_problem`` saying
-    why). One scan and one write job produce both tables."""
-    problem = pickup_problem(time_column)
-    (
-        df.withColumn("pickup_problem", problem)
-        .withColumn("pickup_status", F.when(problem.isNull(), F.lit(CLEAN)).otherwise(F.lit(QUARANTINE)))
-        .write.partitionBy("pickup_status")
-        .parquet(path)
-    )
-
-
-def read_split(spark: SparkSession, df: DataFrame, path: str, status: str) -> DataFrame:
-    """One side of a split trip table (partition pruning reads only that folder)."""
-    schema = df.schema.add("pickup_problem", "string").add("pickup_status", "string")
-    return spark.read.schema(schema).parquet(path).where(F.col("pickup_status") == status)
+    """Write a trip table as two: ``clean`` has the rows with usable pickups, ``quarantine``
+    the others with ``pickup_problem`` saying why. Each is a scan with a filter, so that no
+    row is sorted or sent to another task."""
+    marked = df.withColumn("pickup_problem", pickup_problem(time_column))
+    marked.where(F.col("pickup_problem").isNull()).drop("pickup_problem").write.parquet(f"{path}/{CLEAN}")
+    marked.where(F.col("pickup_problem").isNotNull()).write.parquet(f"{path}/{QUARANTINE}")
 
 
 def pickup_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -320,7 +310,7 @@ def pickup_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None =
         source = TRIP_SOURCES[name]
         split_by_pickup(df, source.time_column, f"{root}/{name}")
         parts.append(
-            read_split(spark, df, f"{root}/{name}", QUARANTINE).select(
+            spark.read.parquet(f"{root}/{name}/{QUARANTINE}").select(
                 F.lit(name).alias("table_name"),
                 F.col(source.file_column).alias("source_file"),
                 F.col(source.time_column).alias("pickup_text"),

@@ -32,8 +32,9 @@ NORMAL_MONTH = DateWindow(dt.date(2020, 1, 31), dt.date(2020, 3, 1))
 
 def weekly_service_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips per service and week (weeks start on Monday) inside the window, beside the
-    week's case total: economic_item, week_start, trips, case_count (NULL when the week has
-    no readable case count)."""
+    week's case total: economic_item, week_start, window_days, trips, case_count (NULL when
+    the week has no readable case count). ``window_days`` is the number of the week's days
+    that lie inside the window; the first and last weeks have fewer than seven."""
     tables = load_inputs(spark, data_dir)
     week = F.date_trunc("week", F.col("day")).cast("date").alias("week_start")
     trips = (
@@ -46,7 +47,12 @@ def weekly_service_series(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy(week)
         .agg(F.sum("count").cast("bigint").alias("case_count"))
     )
-    return trips.join(cases, "week_start", "left").select("economic_item", "week_start", "trips", "case_count")
+    first = F.greatest("week_start", F.lit(TAXI_COVID.window.first_day))
+    last = F.least(F.date_add("week_start", 6), F.lit(TAXI_COVID.window.last_day))
+    window_days = (F.datediff(last, first) + 1).alias("window_days")
+    return trips.join(cases, "week_start", "left").select(
+        "economic_item", "week_start", window_days, "trips", "case_count"
+    )
 
 
 def trip_recovery_index(spark: SparkSession, data_dir: str) -> DataFrame:

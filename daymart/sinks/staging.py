@@ -8,6 +8,7 @@ that was written.
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,11 +24,23 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     return context.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
 
 
+def shared_root(master: str, checkpoints: str | None, warehouse: str) -> str:
+    """The checkpoint directory, else the warehouse directory. A warehouse in a local folder
+    is refused unless driver and tasks run on one machine: elsewhere each executor would
+    write to its own disk."""
+    on_one_machine = re.match(r"local(\[|-cluster|$)", master)
+    if not checkpoints and not on_one_machine and re.match(r"file:|/", warehouse):
+        raise ValueError(
+            f"intermediate tables need a folder that all executors share, but {warehouse} is local to each: "
+            "set spark.checkpoint.dir or a shared spark.sql.warehouse.dir"
+        )
+    return (checkpoints or warehouse).rstrip("/")
+
+
 def scratch_root(spark: SparkSession) -> str:
-    """The shared folder for intermediate tables of this session: its checkpoint
-    directory, else its warehouse directory."""
-    root = checkpoint_dir(spark) or spark.conf.get("spark.sql.warehouse.dir")
-    return root.rstrip("/")
+    """The shared folder for intermediate tables of this session."""
+    master = spark.conf.get("spark.master", "local")
+    return shared_root(master, checkpoint_dir(spark), spark.conf.get("spark.sql.warehouse.dir"))
 
 
 def new_run_folder(spark: SparkSession, purpose: str) -> str:

@@ -7,11 +7,11 @@ changed, as running totals. No watermark is set, on purpose: a trip filed months
 still updates its own day, and the state stays small because it holds one row per service
 and day, not per trip.
 
-Each micro-batch is written to the day-count table under its batch id with a dynamic
-partition overwrite, so a batch replayed after a failure replaces its own output instead
-of adding to it. Together with the checkpoint (source offsets plus aggregation state) this
-gives exactly-once counts across stops, restarts and lost executors. Readers take, per
-service and day, the count from the latest batch that touched it.
+The day-count table has a partition per service and day. A micro-batch overwrites the
+partitions whose counts it changed and leaves the others alone, so the table always holds
+one current row per service and day, and a batch replayed after a failure writes the same
+totals again. Together with the checkpoint (source offsets plus aggregation state) this
+gives exactly-once counts across stops, restarts and lost executors.
 """
 
 from __future__ import annotations
@@ -32,7 +32,7 @@ from daymart.operators.series import (
     union_all,
 )
 
-DAY_COUNTS = "economic_item string, day date, trips bigint, batch_id bigint"
+DAY_COUNTS = "economic_item string, day date, trips bigint"
 
 
 def trip_file_stream(
@@ -60,15 +60,15 @@ def daily_count_stream(streams: Mapping[str, DataFrame], config: StarConfig) ->
 
 
 def batch_writer(table_path: str):
-    """The foreachBatch function: write one micro-batch's updated counts under its batch
-    id, replacing any earlier attempt of the same batch."""
+    """The foreachBatch function: put one micro-batch's updated totals in the place of the
+    earlier ones of the same services and days."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
         (
-            batch.select("economic_item", "day", F.col("trips").cast("bigint"), F.lit(batch_id).cast("bigint").alias("batch_id"))
+            batch.select("economic_item", "day", F.col("trips").cast("bigint"))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
+            .partitionBy("economic_item", "day")
             .parquet(table_path)
         )
 
@@ -99,10 +99,7 @@ def start_day_counts(
 
 def current_day_counts(spark: SparkSession, table_path: str) -> DataFrame:
     """The current count of every service and day: economic_item, day, trips."""
-    batches = spark.read.schema(DAY_COUNTS).parquet(table_path)
-    return batches.groupBy("economic_item", "day").agg(
-        F.max_by("trips", "batch_id").cast("bigint").alias("trips")
-    )
+    return spark.read.schema(DAY_COUNTS).parquet(table_path).select("economic_item", "day", "trips")
 
 
 def current_fact(

@@ -115,6 +115,16 @@ def read_tables(spark, folder: Path) -> dict:
     }
 
 
+def write_tables(spark, folder: Path) -> str:
+    """The fixture as Parquet tables, with lower-case names and the file each trip came from."""
+    write_files(folder / "files")
+    names = {"yellow": "yellow_trips", "green": "green_trips", "fhvhv": "hail_trips", "cases": "case_days"}
+    for key, df in read_tables(spark, folder / "files").items():
+        columns = [df[c].alias(c.lower()) for c in df.columns]
+        df.select(*columns, df["_metadata.file_name"].alias("source_file")).write.parquet(f"{folder}/{names[key]}.parquet")
+    return str(folder)
+
+
 def replace_line(name: str, old: str, new: str | None) -> dict[str, str]:
     """A change to one fixture file: one line replaced, or removed when ``new`` is None."""
     lines = FILES[name].splitlines(keepends=True)

@@ -76,6 +76,7 @@ def test_replayed_batch_replaces_its_own_output(spark, scratch):
     assert [tuple(r) for r in current_day_counts(spark, f"{scratch}/counts").collect()] == [
         ("Uber taxi", dt.date(2020, 3, 1), 5)
     ]
+    assert spark.read.parquet(f"{scratch}/counts").count() == 1
 
 
 def test_csv_landing_folder(spark, scratch):

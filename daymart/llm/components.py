@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from daymart.sinks.staging import materialize
 
+#: Ordered pairs of nodes in different groups, per row of a key, that are few enough to compare.
+FEW_PAIRS = 8
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """The smallest id reachable from each linked id.
@@ -34,6 +37,19 @@ def connected_components(links: DataFrame) -> DataFrame:
         edges = materialize(small.union(lowest).distinct())
 
 
+def _with_components(rows: DataFrame, links: DataFrame) -> DataFrame:
+    """Rows of keys whose nodes are still in different groups, with the ``component`` of each."""
+    labelled = rows.join(connected_components(links), "node", "left")
+    labelled = labelled.withColumn("component", F.coalesce("component", "node"))
+    mixed = labelled.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    rest = labelled.join(mixed.where("low < high").select("key"), "key", "left_semi")
+    return materialize(rest.dropDuplicates(["key", "node"]))
+
+
+def _ordered(a: str, b: str) -> list[Column]:
+    return [F.least(a, b).alias("a"), F.greatest(a, b).alias("b")]
+
+
 def linked_groups(
     members: DataFrame,
     may_link: Callable[[str, str], Column],
@@ -42,37 +58,53 @@ def linked_groups(
 ) -> DataFrame:
     """Connected groups among rows that share a ``key``, without listing all pairs of a group.
 
-    ``members`` has ``key``, ``node`` (rows may repeat) and whatever ``may_link(a, b)`` needs to rule out pairs
-    of rows under two aliases. ``verify`` gets distinct pairs ``a < b`` of nodes and returns
-    the linked ones. First each node is held against one pivot, the row first by ``rank`` in
-    most of its keys. Then only pairs that are still in different groups are held against
-    each other, so that a large group of copies costs one comparison a member. No link
-    between groups is lost. Returns ``node`` and ``component`` as `connected_components`.
+    ``members`` has ``key``, ``node`` (rows may repeat) and whatever ``may_link(a, b)`` needs to
+    rule out pairs of rows under two aliases. ``verify`` gets distinct pairs ``a < b`` of nodes
+    and returns the linked ones. First each node is held against one pivot, the row first by
+    ``rank`` in most of its keys. While keys then hold many pairs from different groups, one
+    member of each group is held against one of the key's largest group, which joins groups
+    that had different pivots. At last only pairs that are still in different groups are held
+    against each other, so that a large group of copies costs a few comparisons a member. No
+    link between groups is lost. Returns ``node`` and ``component`` as `connected_components`.
     """
-    lead = F.struct(rank, "node", *[c for c in members.columns if c not in ("key", "node", rank)])
-    pivots = members.groupBy("key").agg(F.min(lead).alias("pivot"), F.max("node").alias("last"), F.min("node").alias("first"))
-    shared = materialize(members.join(pivots.where("first < last").select("key", "pivot"), "key"))
+    row = F.struct(rank, "node", *[c for c in members.columns if c not in ("key", "node", rank)])
+    ends = members.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high"))
+    shared = materialize(members.join(ends.where("low < high").select("key"), "key"))
+    pivots = shared.groupBy("key").agg(F.min(row).alias("pivot"))
     nearest = (
-        shared.alias("x")
+        shared.join(pivots, "key")
+        .alias("x")
         .where((F.col("x.node") != F.col("x.pivot.node")) & may_link("x", "x.pivot"))
         .groupBy("node", F.col("x.pivot.node").alias("other"))
         .count()
         .groupBy("node")
         .agg(F.max_by("other", F.struct("count", "other")).alias("other"))
     )
-    first = materialize(nearest.select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct())
-    links = materialize(verify(first))
-    labelled = shared.drop("pivot").join(connected_components(links), "node", "left")
-    labelled = labelled.withColumn("component", F.coalesce("component", "node"))
-    mixed = labelled.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    rest = labelled.join(mixed.where("low < high").select("key"), "key", "left_semi")
-    rest = materialize(rest.dropDuplicates(["key", "node"]))
+    tried = materialize(nearest.select(*_ordered("node", "other")).distinct())
+    links = materialize(verify(tried))
+    while True:
+        rest = _with_components(shared, links)
+        groups = materialize(rest.groupBy("key", "component").agg(F.count("*").alias("size"), F.min(row).alias("member")))
+        keys = groups.groupBy("key").agg(
+            F.max(F.struct("size", "member")).alias("largest"),
+            (F.pow(F.sum("size"), F.lit(2)) - F.sum(F.col("size") * F.col("size"))).alias("apart"),
+        )
+        if (keys.agg(F.sum("apart")).first()[0] or 0) <= FEW_PAIRS * rest.count():
+            break
+        both = groups.join(keys.select("key", F.col("largest.member").alias("pivot")), "key").alias("x")
+        other = (F.col("x.member.node") != F.col("x.pivot.node")) & may_link("x.member", "x.pivot")
+        pairs = both.where(other).select(*_ordered("x.member.node", "x.pivot.node")).distinct()
+        pairs = materialize(pairs.join(tried, ["a", "b"], "left_anti"))
+        found = materialize(verify(pairs))
+        tried, links = tried.union(pairs), links.union(found)
+        if found.isEmpty():
+            break
     x, y = rest.alias("x"), rest.alias("y")
     apart = (F.col("x.node") < F.col("y.node")) & (F.col("x.component") != F.col("y.component"))
     pairs = (
         x.join(y, (F.col("x.key") == F.col("y.key")) & apart & may_link("x", "y"))
         .select(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
         .distinct()
-        .join(first, ["a", "b"], "left_anti")
+        .join(tried, ["a", "b"], "left_anti")
     )
     return connected_components(links.union(verify(materialize(pairs))))

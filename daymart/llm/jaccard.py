@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from daymart.llm.cells import count_cells, flag_cells
 from daymart.llm.components import linked_groups
-from daymart.llm.words import find_words, mix, shingles, slices
+from daymart.llm.words import SLICE_BYTES, find_words, mix, shingles, slices
 from daymart.sinks.staging import materialize
 
 #: Cells of the table that estimates how common a shingle is: 4 MB, whatever the corpus size.
@@ -28,6 +29,10 @@ def _shingle_sets(batch: pa.RecordBatch, size: int) -> Iterator[np.ndarray]:
         yield np.unique(made[at[i] : at[i + 1]])
 
 
+def _unpacked(column: pa.Array) -> pa.RecordBatch:
+    return pa.RecordBatch.from_pydict({"text": pa.array([zlib.decompress(x.as_buffer()).decode() for x in column], pa.large_string())})
+
+
 def _set_id(found: np.ndarray) -> int:
     """Equal for equal shingle sets."""
     return int((mix(found ^ np.uint64(len(found))).sum(dtype=np.uint64)).astype(np.int64))
@@ -92,21 +97,23 @@ def ngram_jaccard_groups(
         shared = F.least(n - F.col(f"{a}.place"), m - F.col(f"{b}.place"))
         return shared * (100 + percent) >= (n + m) * percent
 
+    def agree(a: np.ndarray, b: np.ndarray) -> bool:
+        parts = [np.bincount((x >> np.uint64(59)).astype(np.int64), minlength=_SUFFIX) for x in (a, b)]
+        most = (len(a) + len(b) - int(np.abs(parts[0] - parts[1]).sum())) // 2
+        if most * (100 + percent) < percent * (len(a) + len(b)):
+            return False
+        both = len(np.intersect1d(a, b, assume_unique=True))
+        return 100 * both >= percent * (len(a) + len(b) - both)
+
     def similar(batches):
         for batch in batches:
-            keep = []
-            for pa_, pb, xa, xb in zip(*(batch.column(c) for c in ("parts_a", "parts_b", "items_a", "items_b")), strict=True):
-                a, b = np.frombuffer(xa.as_buffer(), np.uint64), np.frombuffer(xb.as_buffer(), np.uint64)
-                apart = np.abs(np.frombuffer(pa_.as_buffer(), np.uint8).astype(int) - np.frombuffer(pb.as_buffer(), np.uint8)).sum()
-                most = (len(a) + len(b) - apart) // 2
-                if most * (100 + percent) < percent * (len(a) + len(b)):
-                    keep.append(False)
-                    continue
-                both = len(np.intersect1d(a, b, assume_unique=True))
-                keep.append(100 * both >= percent * (len(a) + len(b) - both))
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+            for part in slices([batch], "packed_a", SLICE_BYTES // 4):
+                sets = [_shingle_sets(_unpacked(part.column(c)), shingle_words) for c in ("packed_a", "packed_b")]
+                keep = [agree(a, b) for a, b in zip(*sets, strict=True)]
+                yield part.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     def verify(pairs: DataFrame) -> DataFrame:
+        """Texts travel compressed, which takes a third of the space of their shingles."""
         asked = pairs.select(F.explode(F.array("a", "b")).alias("key"))
         wanted = spark.sparkContext.broadcast(flag_cells(asked, CELLS))
 
@@ -114,20 +121,16 @@ def ngram_jaccard_groups(
             seen = set()
             for batch in slices(batches, "text"):
                 rows = []
-                for x in _shingle_sets(batch, shingle_words):
+                for i, x in enumerate(_shingle_sets(batch, shingle_words)):
                     set_id = _set_id(x)
-                    if wanted.value[set_id % CELLS] and set_id not in seen:
+                    if len(x) and wanted.value[set_id % CELLS] and set_id not in seen:
                         seen.add(set_id)
-                        parts = np.bincount((x >> np.uint64(59)).astype(np.int64), minlength=_SUFFIX)
-                        rows.append((set_id, np.minimum(parts, 255).astype(np.uint8).tobytes(), x.tobytes()))
+                        rows.append((set_id, zlib.compress(batch.column("text")[i].as_py().encode(), 1)))
                 if rows:
-                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows, strict=True)], ["node", "parts", "items"])
+                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows, strict=True)], ["node", "packed"])
 
-        sets = docs.select("text").mapInArrow(contents, "node long, parts binary, items binary")
-        sets = sets.dropDuplicates(["node"])
-        a = sets.select(F.col("node").alias("a"), F.col("parts").alias("parts_a"), F.col("items").alias("items_a"))
-        b = sets.select(F.col("node").alias("b"), F.col("parts").alias("parts_b"), F.col("items").alias("items_b"))
-        return pairs.join(a, "a").join(b, "b").mapInArrow(similar, "a long, b long")
+        texts = docs.select("text").mapInArrow(contents, "node long, packed binary").dropDuplicates(["node"])
+        return pairs.join(texts.toDF("a", "packed_a"), "a").join(texts.toDF("b", "packed_b"), "b").mapInArrow(similar, "a long, b long")
 
     groups = linked_groups(members, may_link, verify, rank="place")
     labels = folded.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")

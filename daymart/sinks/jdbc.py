@@ -40,8 +40,3 @@ def export_jdbc(
         if types:
             writer = writer.option("createTableColumnTypes", types)
         writer.jdbc(url, spec.name, mode=mode, properties=dict(properties or {}))
-
-
-def read_jdbc_table(spark, url: str, spec: TableSpec, properties: Mapping[str, str] | None = None) -> DataFrame:
-    """A table read back from the database, in table order and types."""
-    return spec.conform(spark.read.jdbc(url, spec.name, properties=dict(properties or {})))

@@ -7,7 +7,7 @@ columns and push filters into the scan.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,9 +24,3 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_tables(spark: SparkSession, data_dir: str, names: Iterable[str]) -> dict[str, DataFrame]:
     """Several input tables by name, as a name-to-DataFrame mapping that jobs take."""
     return {name: read_table(spark, data_dir, name) for name in names}
-
-
-def require(tables: Mapping[str, DataFrame], *names: str) -> None:
-    missing = [n for n in names if n not in tables]
-    if missing:
-        raise KeyError(f"input tables missing: {', '.join(missing)}")

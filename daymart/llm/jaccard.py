@@ -17,8 +17,6 @@ from daymart.sinks.staging import materialize
 
 #: Cells of the table that estimates how common a shingle is: 4 MB, whatever the corpus size.
 CELLS = 1 << 20
-#: Groups of shingles whose sizes the suffix filter compares.
-_SUFFIX = 32
 
 
 def _shingle_sets(batch: pa.RecordBatch, size: int) -> Iterator[np.ndarray]:
@@ -38,6 +36,20 @@ def _set_id(found: np.ndarray) -> int:
     return int((mix(found ^ np.uint64(len(found))).sum(dtype=np.uint64)).astype(np.int64))
 
 
+def part_sizes(found: np.ndarray) -> np.ndarray:
+    """How many shingles of a set fall into each of equal ranges of hashes. The number of
+    ranges grows with the set, so that each holds four to eight shingles and fits in a byte."""
+    bits = max(len(found).bit_length() - 3, 1)
+    return np.bincount((found >> np.uint64(64 - bits)).astype(np.int64), minlength=1 << bits).astype(np.uint8)
+
+
+def most_shared(a: np.ndarray, b: np.ndarray) -> int:
+    """How many shingles two sets can have in common at most, from their `part_sizes`."""
+    ranges = min(len(a), len(b))
+    a, b = (x.reshape(ranges, -1).sum(1, dtype=np.int64) for x in (a, b))
+    return int(np.minimum(a, b).sum())
+
+
 def ngram_jaccard_groups(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 5, percent: int = 80
 ) -> DataFrame:
@@ -47,7 +59,7 @@ def ngram_jaccard_groups(
     Equal sets are folded first. Each remaining set is ordered from its rarest shingle to its
     commonest and only the prefix that a similar set must touch is joined; set sizes,
     positions in the order and the sizes of hashed parts of the sets rule out pairs before
-    one exact comparison of the rest.
+    the texts of the rest are sent for one exact comparison.
 
     Returns one row per input row with an id: the id, ``n_shingles`` and ``component_id``,
     the smallest id in the group. A text with fewer words than a shingle has its whole word
@@ -59,11 +71,13 @@ def ngram_jaccard_groups(
 
     def describe(batches):
         for batch in slices(batches, "text"):
-            sets = [(len(x), _set_id(x)) for x in _shingle_sets(batch, shingle_words)]
-            yield pa.RecordBatch.from_pydict({"id": batch.column("id"), "n": [n for n, _ in sets], "set_id": [s for _, s in sets]})
+            sets = [(len(x), _set_id(x), part_sizes(x).tobytes()) for x in _shingle_sets(batch, shingle_words)]
+            columns = [pa.array(c) for c in zip(*sets, strict=True)]
+            yield pa.RecordBatch.from_arrays([batch.column("id"), *columns], ["id", "n", "set_id", "parts"])
 
-    named = materialize(docs.mapInArrow(describe, "id long, n long, set_id long"))
+    named = materialize(docs.mapInArrow(describe, "id long, n long, set_id long, parts binary"))
     folded = named.where("n > 0").groupBy("set_id").agg(F.min("id").alias("node"))
+    parts = materialize(named.where("n > 0").select("set_id", "n", "parts").dropDuplicates(["set_id"]))
 
     def cell(found: np.ndarray) -> np.ndarray:
         return (found % np.uint64(CELLS)).astype(np.int64)
@@ -97,13 +111,18 @@ def ngram_jaccard_groups(
         shared = F.least(n - F.col(f"{a}.place"), m - F.col(f"{b}.place"))
         return shared * (100 + percent) >= (n + m) * percent
 
+    def enough(both: int, n: int, m: int) -> bool:
+        return 100 * both >= percent * (n + m - both)
+
+    def may_agree(batches):
+        """Suffix filter: what the sizes of hashed parts allow two sets to share."""
+        for batch in batches:
+            sizes = zip(*(batch.column(c).to_pylist() for c in ("n_a", "n_b", "parts_a", "parts_b")), strict=True)
+            keep = [enough(most_shared(np.frombuffer(a, np.uint8), np.frombuffer(b, np.uint8)), n, m) for n, m, a, b in sizes]
+            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+
     def agree(a: np.ndarray, b: np.ndarray) -> bool:
-        parts = [np.bincount((x >> np.uint64(59)).astype(np.int64), minlength=_SUFFIX) for x in (a, b)]
-        most = (len(a) + len(b) - int(np.abs(parts[0] - parts[1]).sum())) // 2
-        if most * (100 + percent) < percent * (len(a) + len(b)):
-            return False
-        both = len(np.intersect1d(a, b, assume_unique=True))
-        return 100 * both >= percent * (len(a) + len(b) - both)
+        return enough(len(np.intersect1d(a, b, assume_unique=True)), len(a), len(b))
 
     def similar(batches):
         for batch in batches:
@@ -114,6 +133,8 @@ def ngram_jaccard_groups(
 
     def verify(pairs: DataFrame) -> DataFrame:
         """Texts travel compressed, which takes a third of the space of their shingles."""
+        pairs = pairs.join(parts.toDF("a", "n_a", "parts_a"), "a").join(parts.toDF("b", "n_b", "parts_b"), "b")
+        pairs = materialize(pairs.mapInArrow(may_agree, "a long, b long"))
         asked = pairs.select(F.explode(F.array("a", "b")).alias("key"))
         wanted = spark.sparkContext.broadcast(flag_cells(asked, CELLS))
 

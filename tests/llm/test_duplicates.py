@@ -5,8 +5,10 @@ from __future__ import annotations
 import hashlib
 import random
 
+import numpy as np
+
 from daymart.llm.exact import exact_copies
-from daymart.llm.jaccard import ngram_jaccard_groups
+from daymart.llm.jaccard import most_shared, ngram_jaccard_groups, part_sizes
 from daymart.llm.lines import without_repeated_lines
 
 WORDS = [f"word{i}" for i in range(300)]
@@ -42,6 +44,15 @@ def test_groups_equal_all_pairs_compared(documents):
     assert {(r["doc_id"], r["n_shingles"], r["component_id"]) for r in found} == {(i, len(s), group[i]) for i, s in enumerate(sets)}
 
 
+def test_part_sizes_never_rule_out_shared_shingles():
+    draw = np.random.default_rng(5)
+    for n, m, both in ((1, 1, 1), (2, 9, 1), (40, 50, 0), (500, 530, 480), (3000, 900, 900)):
+        made = draw.permutation(np.unique(draw.integers(0, 2**64, size=n + m, dtype=np.uint64)))
+        a, b = part_sizes(made[:n]), part_sizes(made[n - both : n - both + m])
+        assert both <= most_shared(a, b) <= min(n, m)
+        assert most_shared(a, a) == n
+
+
 def test_one_occurrence_of_a_line_stays(documents):
     line = " ".join(WORDS[:40])
     near = line.replace("word7 ", "other ")

@@ -2,22 +2,19 @@
 
 from __future__ import annotations
 
-from itertools import combinations
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daymart.llm.cells import flag_cells
+from daymart.llm.cells import count_cells, flag_cells
 from daymart.llm.components import linked_groups
 from daymart.llm.words import Words, find_words, mix, slices
 from daymart.sinks.staging import materialize
 
 CELLS = 1 << 22
-#: A SimHash has 64 bits in four blocks; lines are compared when two blocks agree and no more
-#: than so many bits differ. Up to two differing bits always leave two blocks.
-BLOCKS, MOST_BITS = 4, 10
+#: Cells for the frequencies of words.
+FREQUENCIES = 1 << 20
 
 
 def line_words(words: Words) -> np.ndarray:
@@ -28,24 +25,51 @@ def line_words(words: Words) -> np.ndarray:
     return np.append(np.searchsorted(words.starts, begins), len(words.starts))
 
 
-def line_hashes(words: Words, hashes: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each line that has words: a hash of its words in order, and the SimHash of its
-    pairs of neighbouring words (the last word stands alone), which differs in few bits
-    between lines with mostly the same phrases."""
+def line_hashes(hashes: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each line that has words: a hash of its words in order, and 64 bits of which each
+    word flips one, so that an edited word changes two at most."""
     n = np.diff(first)
     full = first[:-1][n > 0]
+    if not len(full):
+        return np.zeros(0, np.uint64), np.zeros(0, np.uint64)
     place = np.arange(len(hashes), dtype=np.uint64) - np.repeat(full, n[n > 0]).astype(np.uint64)
-    exact = np.add.reduceat(mix(hashes + place), full) if len(full) else np.zeros(0, np.uint64)
-    pairs = mix(hashes + np.append(hashes[1:], hashes[:1]) * np.uint64(3))
-    last = np.append(full[1:], len(hashes))[: len(full)] - 1
-    pairs[last] = hashes[last]
-    near = []
-    for at in range(0, len(full), 4096):
-        own = np.append(full[at : at + 4096], full[at + 4096] if at + 4096 < len(full) else len(hashes))
-        bits = np.unpackbits(pairs[own[0] : own[-1]].view(np.uint8)).reshape(-1, 64)
-        ones = np.add.reduceat(bits, own[:-1] - own[0], axis=0, dtype=np.int32)
-        near.append(np.packbits(2 * ones > np.diff(own)[:, None], axis=1).view(np.uint64).ravel())
-    return exact, np.concatenate(near) if near else exact
+    exact = np.add.reduceat(mix(hashes + place), full)
+    return exact, np.bitwise_xor.reduceat(np.uint64(1) << (hashes >> np.uint64(58)), full)
+
+
+def pair_keys(hashes: np.ndarray) -> np.ndarray:
+    """40 bits for each word and the next one; the last word is paired with the first."""
+    return mix(hashes + np.append(hashes[1:], hashes[:1]) * np.uint64(3)) >> np.uint64(24)
+
+
+def most_edits(words: np.ndarray, similarity: float) -> np.ndarray:
+    return np.floor(words * (1 - similarity) + 1e-9).astype(np.int64)
+
+
+def pairs_needed(most: int, similarity: float) -> np.ndarray:
+    """For lines of 0 to ``most`` words: how many of a line's rarest word pairs are sure to have
+    one in common with those of any similar line. An edit breaks two pairs at most, so similar
+    lines share all pairs of the longer one but two for each edit."""
+    words = np.arange(most + 20)
+    shared = words - 1 - 2 * most_edits(words, similarity)
+    return (words - np.minimum.accumulate(shared[::-1])[::-1])[: most + 1]
+
+
+def rarest_pairs(hashes: np.ndarray, begin: np.ndarray, n: np.ndarray, frequency: np.ndarray, similarity: float) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs that `pairs_needed` asks for, of lines with ``n`` words from ``begin``: the
+    line's number and the pair's key. Any fixed order of pairs would do; with pairs of rare words
+    first, few lines meet that are not similar."""
+    size = np.maximum(n - 1, 0)
+    before = np.repeat(np.cumsum(size) - size, size)
+    place = np.arange(len(before)) - before
+    line = np.repeat(np.arange(len(n)), size)
+    at = np.repeat(begin, size) + place
+    keys = pair_keys(hashes)[at]
+    each = np.log(frequency[hashes % len(frequency)] + 1)
+    keys = keys[np.lexsort((keys, each[at] + each[at + 1], line))]
+    new = (place == 0) | (keys != np.append(keys[:1], keys[:-1])[: len(keys)])
+    chosen = new & (place < np.repeat(pairs_needed(int(n.max(initial=0)), similarity)[n], size))
+    return line[chosen], keys[chosen]
 
 
 def repeated_lines(docs: DataFrame, similarity: float = 0.8, least_words: int = 5) -> DataFrame:
@@ -54,10 +78,12 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8, least_words: int =
     ``docs`` has ``id`` and ``text``. Lines are compared without regard to case and spacing;
     those with fewer than ``least_words`` words are left alone. Two lines are linked when one
     becomes the other by replacing, adding or leaving out at most 1 - ``similarity`` of the
-    longer one's words. Of each connected group the occurrence with the smallest id, then line number, stays. Returns ``id`` and
-    ``line`` (from 0) of every other occurrence, once even if rows repeat. Rows without an id
-    are not looked at.
+    longer one's words; all such lines are found. Of each connected group the occurrence with
+    the smallest id, then line number, stays. Returns ``id`` and ``line`` (from 0) of every other
+    occurrence, once even if rows repeat. Rows without an id are not looked at.
     """
+    if (pairs_needed(1000, similarity)[least_words:] >= np.arange(least_words, 1001)).any():
+        raise ValueError(f"lines of {least_words} words can be {similarity} similar without a word pair in common")
     spark = docs.sparkSession
     docs = docs.where("id is not null").select(F.col("id").cast("long").alias("id"), "text")
 
@@ -66,7 +92,7 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8, least_words: int =
             words = find_words(batch.column("text"))
             first = line_words(words)
             n = np.diff(first)
-            exact, near = line_hashes(words, words.hashes(), first)
+            exact, near = line_hashes(words.hashes(), first)
             lines = np.add.reduceat(words.data == 10, np.minimum(words.offsets[:-1], max(len(words.data) - 1, 0)), dtype=np.int64) if len(words.data) else np.zeros(len(batch), np.int64)
             lines = np.where(np.diff(words.offsets) > 0, lines, 0) + 1
             line = np.arange(len(n)) - np.repeat(np.cumsum(lines) - lines, lines)
@@ -76,15 +102,36 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8, least_words: int =
             yield pa.RecordBatch.from_arrays([pa.array(x) for x in (ids[keep], line[keep], exact[long].view(np.int64), near[long].view(np.int64), n[keep])], ["id", "line", "node", "near", "n"])
 
     seen = materialize(docs.mapInArrow(describe, "id long, line long, node long, near long, n long"))
+    frequency = count_cells(docs.select("text"), FREQUENCIES, lambda batch: (find_words(batch.column("text")).hashes() % FREQUENCIES).astype(np.int64))
+    frequency = spark.sparkContext.broadcast(frequency)
+
+    def rarest(batches):
+        for batch in slices(batches, "text"):
+            words = find_words(batch.column("text"))
+            first = line_words(words)
+            hashes = words.hashes()
+            exact, own = np.unique(line_hashes(hashes, first)[0], return_index=True)
+            n = np.diff(first)
+            begin, n = first[:-1][n > 0][own], n[n > 0][own]
+            long = n >= least_words
+            line, keys = rarest_pairs(hashes, begin[long], n[long], frequency.value, similarity)
+            ends = np.searchsorted(line, np.arange(long.sum() + 1)).astype(np.int32)
+            yield pa.RecordBatch.from_arrays([pa.array(exact[long].view(np.int64)), pa.ListArray.from_arrays(ends, keys.view(np.int64))], ["node", "keys"])
+
+    lines = materialize(docs.select("text").mapInArrow(rarest, "node long, keys array<long>").dropDuplicates(["node"]))
+    keyed = lines.select(F.explode("keys").alias("key"), "node").repartition("key")
+    ends = keyed.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high"))
+    shared = keyed.join(ends.where("low < high").select("key"), "key")
     kinds = seen.groupBy("node").agg(F.first("near").alias("near"), F.first("n").alias("n"))
-    width = 64 // BLOCKS
-    block = lambda i: F.shiftrightunsigned("near", width * i).bitwiseAND((1 << width) - 1)
-    both = [block(i) + F.shiftleft(block(j), width) + ((i * BLOCKS + j) << 2 * width) for i, j in combinations(range(BLOCKS), 2)]
-    members = kinds.select(F.explode(F.array(*both)).alias("key"), "node", "near", "n")
+    members = materialize(shared.join(kinds, "node"))
+
+    def edits(a: str | Column, b: str | Column) -> Column:
+        return F.floor(F.greatest(a, b) * (1 - similarity) + 1e-9).cast("int")
 
     def may_link(a: str, b: str) -> Column:
         apart = F.bit_count(F.col(f"{a}.near").bitwiseXOR(F.col(f"{b}.near")))
-        return (apart <= MOST_BITS) & (F.least(f"{a}.n", f"{b}.n") * 2 >= F.greatest(f"{a}.n", f"{b}.n"))
+        most = edits(f"{a}.n", f"{b}.n")
+        return (apart <= 2 * most) & (F.abs(F.col(f"{a}.n") - F.col(f"{b}.n")) <= most)
 
     def verify(pairs: DataFrame) -> DataFrame:
         """Edit distances by word: each word is spelt as one of a million letters."""
@@ -97,7 +144,7 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8, least_words: int =
                 words = find_words(batch.column("text"))
                 first = line_words(words)
                 hashes = words.hashes()
-                exact, _ = line_hashes(words, hashes, first)
+                exact, _ = line_hashes(hashes, first)
                 letters = (hashes % np.uint64(0x100000)).astype(np.uint32) + np.uint32(0x10000)
                 full = np.flatnonzero(np.diff(first))
                 nodes = exact.view(np.int64)
@@ -113,7 +160,7 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8, least_words: int =
         text = docs.select("text").mapInArrow(texts, "node long, line string")
         text = materialize(text.join(asked.select(F.col("key").alias("node")).distinct(), "node").dropDuplicates(["node"]))
         both = pairs.join(text.toDF("a", "x"), "a").join(text.toDF("b", "y"), "b")
-        both = both.withColumn("most", F.floor(F.greatest(F.char_length("x"), F.char_length("y")) * (1 - similarity) + 1e-9).cast("int"))
+        both = both.withColumn("most", edits(F.char_length("x"), F.char_length("y")))
         return both.where(F.expr("levenshtein(x, y, most) >= 0")).select("a", "b")
 
     groups = linked_groups(members, may_link, verify, rank="near")

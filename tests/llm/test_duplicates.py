@@ -58,10 +58,40 @@ def test_one_occurrence_of_a_line_stays(documents):
     near = line.replace("word7 ", "other ")
     docs = documents([f"first\n{line}\n\nlast", f"{line.upper()}\nown words here", near, None, "", "first"])
     rows = {(r["doc_id"], r["text"], r["removed_lines"]) for r in without_repeated_lines(docs).collect()}
-    exact = {(0, f"first\n{line}\n\nlast", 0), (1, "own words here", 1), (3, None, 0), (4, "", 0), (5, "first", 0), (None, "a b c d e f", 0)}
+    exact = {(0, f"first\n{line}\n\nlast", 0), (1, "own words here", 1), (2, "", 1), (3, None, 0), (4, "", 0), (5, "first", 0), (None, "a b c d e f", 0)}
     assert exact <= rows and len(rows) == 7
 
 
+def edit_distance(x: list[str], y: list[str]) -> int:
+    row = list(range(len(y) + 1))
+    for i, a in enumerate(x, 1):
+        last, row[0] = row[0], i
+        for j, b in enumerate(y, 1):
+            last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (a != b))
+    return row[-1]
+
+
+def test_repeated_lines_equal_all_pairs_compared(documents):
+    draw = random.Random(4)
+    lines = []
+    for size in (5, 6, 9, 10, 14, 20, 32, 45) * 3:
+        base = [draw.choice(WORDS) for _ in range(size)]
+        lines.append(base)
+        for _ in range(4):
+            copy = list(base)
+            for k in range(draw.randrange(size // 5 + 2)):
+                at = (5 * k + 2) % len(copy)
+                copy[at : at + draw.choice((0, 1, 1, 1))] = draw.choice(([], ["new"], ["new"]))
+            lines.append(copy)
+    group = list(range(len(lines)))
+    links = [(a, b) for b, y in enumerate(lines) for a, x in enumerate(lines[:b]) if min(len(x), len(y)) >= 5 and 5 * edit_distance(x, y) <= max(len(x), len(y))]
+    for _ in lines:
+        for a, b in links:
+            group[a] = group[b] = min(group[a], group[b])
+    found = without_repeated_lines(documents([" ".join(line) for line in lines])).where("removed_lines > 0").collect()
+    assert {r["doc_id"] for r in found} == {i for i, first in enumerate(group) if i != first}
+
+
 def test_empty_tables(documents):
     none = documents(["x"]).limit(0)
     assert exact_copies(none).count() == ngram_jaccard_groups(none).count() == without_repeated_lines(none).count() == 0

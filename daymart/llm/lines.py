@@ -76,10 +76,10 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8, least_words: int =
     """Find the lines that nearly repeat another one.
 
     ``docs`` has ``id`` and ``text``. Lines are compared without regard to case and spacing;
-    those with fewer than ``least_words`` words are left alone. Two lines are linked when one
-    becomes the other by replacing, adding or leaving out at most 1 - ``similarity`` of the
-    longer one's words; all such lines are found. Of each connected group the occurrence with
-    the smallest id, then line number, stays. Returns ``id`` and ``line`` (from 0) of every other
+    blank ones are left alone. Equal lines are linked whatever their length; of those with at
+    least ``least_words`` words, also two of which one becomes the other by replacing, adding or
+    leaving out at most 1 - ``similarity`` of the longer one's words; all such lines are found.
+    Of each connected group the occurrence with the smallest id, then line number, stays. Returns ``id`` and ``line`` (from 0) of every other
     occurrence, once even if rows repeat. Rows without an id are not looked at.
     """
     if (pairs_needed(1000, similarity)[least_words:] >= np.arange(least_words, 1001)).any():
@@ -97,9 +97,8 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8, least_words: int =
             lines = np.where(np.diff(words.offsets) > 0, lines, 0) + 1
             line = np.arange(len(n)) - np.repeat(np.cumsum(lines) - lines, lines)
             ids = np.repeat(np.array(batch.column("id"), np.int64), lines)
-            long = n[n > 0] >= least_words
-            keep = n >= max(least_words, 1)
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (ids[keep], line[keep], exact[long].view(np.int64), near[long].view(np.int64), n[keep])], ["id", "line", "node", "near", "n"])
+            keep = n > 0
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (ids[keep], line[keep], exact.view(np.int64), near.view(np.int64), n[keep])], ["id", "line", "node", "near", "n"])
 
     seen = materialize(docs.mapInArrow(describe, "id long, line long, node long, near long, n long"))
     frequency = count_cells(docs.select("text"), FREQUENCIES, lambda batch: (find_words(batch.column("text")).hashes() % FREQUENCIES).astype(np.int64))

@@ -58,7 +58,7 @@ def test_one_occurrence_of_a_line_stays(documents):
     near = line.replace("word7 ", "other ")
     docs = documents([f"first\n{line}\n\nlast", f"{line.upper()}\nown words here", near, None, "", "first"])
     rows = {(r["doc_id"], r["text"], r["removed_lines"]) for r in without_repeated_lines(docs).collect()}
-    exact = {(0, f"first\n{line}\n\nlast", 0), (1, "own words here", 1), (2, "", 1), (3, None, 0), (4, "", 0), (5, "first", 0), (None, "a b c d e f", 0)}
+    exact = {(0, f"first\n{line}\n\nlast", 0), (1, "own words here", 1), (2, "", 1), (3, None, 0), (4, "", 0), (5, "", 1), (None, "a b c d e f", 0)}
     assert exact <= rows and len(rows) == 7
 
 
@@ -84,7 +84,7 @@ def test_repeated_lines_equal_all_pairs_compared(documents):
                 copy[at : at + draw.choice((0, 1, 1, 1))] = draw.choice(([], ["new"], ["new"]))
             lines.append(copy)
     group = list(range(len(lines)))
-    links = [(a, b) for b, y in enumerate(lines) for a, x in enumerate(lines[:b]) if min(len(x), len(y)) >= 5 and 5 * edit_distance(x, y) <= max(len(x), len(y))]
+    links = [(a, b) for b, y in enumerate(lines) for a, x in enumerate(lines[:b]) if x == y or min(len(x), len(y)) >= 5 and 5 * edit_distance(x, y) <= max(len(x), len(y))]
     for _ in lines:
         for a, b in links:
             group[a] = group[b] = min(group[a], group[b])

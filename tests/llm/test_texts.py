@@ -61,6 +61,18 @@ def test_edited_benchmark_items_are_found(spark):
     assert set(found) == {(1, 7), (2, 7)} and found[1, 7] == 1 > found[2, 7]
 
 
+def test_evenly_edited_benchmark_items_are_found(spark):
+    item = [f"w{i}" for i in range(20)]
+    replaced = ["new" if i % 5 == 4 else w for i, w in enumerate(item)]
+    added = [w for i, x in enumerate(item) for w in ([x, "new"] if i % 3 == 2 else [x])]
+    far = ["new" if i % 3 == 2 else w for i, w in enumerate(item)]
+    docs = spark.createDataFrame([(i, " ".join(["x"] * 90 + text + ["y"] * 90)) for i, text in enumerate((replaced, added, far, item[:7] + ["new"] + item[8:10]))], "id long, text string")
+    benchmark = spark.createDataFrame([(7, " ".join(item)), (8, " ".join(item[:10]))], "item long, text string")
+    found = {(r["id"], r["item"]): (r["score"], r["last_word"]) for r in contaminated(docs, benchmark).collect()}
+    assert set(found) == {(0, 7), (0, 8), (1, 7), (1, 8), (3, 8)}
+    assert found[0, 7] == (15.25 / 20, 109) and found[1, 7] == (18.5 / 20, 116)
+
+
 def test_base_score_follows_its_formula(spark):
     texts = {1: "a b a", 2: "A c", 3: None, 4: "b zz"}
     docs = spark.createDataFrame([(i, t, i != 4) for i, t in texts.items()], "id long, text string, learn boolean")

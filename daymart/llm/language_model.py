@@ -10,17 +10,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daymart.llm.toxicity import fold
-from daymart.llm.words import Words, find_words, span_hashes, take_spans
+from daymart.llm.words import Words, find_words, slices, span_hashes, take_spans
 from daymart.sinks.staging import materialize
 
 #: Bytes of text that are counted and scored together, which bounds a task's memory.
 BATCH_BYTES = 16 << 20
-#: Context bytes at most, and entries that the trie of contexts may have when it is sent to all tasks.
+#: Bytes of text whose contexts are looked up at once.
+SLICE_BYTES = 1 << 20
+#: Context bytes at most; with the next byte they fill 40 bits.
 ORDER = 4
-ENTRIES = 2_000_000
-#: Tokens of a text that weigh as much as the model of the corpus in predicting its next one.
-ADAPT = 1000.0
-_END = 0x20
+#: Parts into which contexts are dealt by their last two bytes.
+PARTS = 1024
+_SPACE, _END = 0x20, 0x0A
 
 
 @dataclass
@@ -38,10 +39,11 @@ def _find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return at, (keys[at] == wanted if len(keys) else np.zeros(len(wanted), bool))
 
 
-def build_trie(codes: np.ndarray, counts: np.ndarray, order: int) -> Trie:
-    """The trie of all contexts up to ``order`` bytes from the counts of the longest ones."""
-    grams, contexts = [], []
-    for k in range(order + 1):
+def build_trie(codes: np.ndarray, counts: np.ndarray, order: int, low: Trie | None = None) -> Trie:
+    """The trie of all contexts up to ``order`` bytes from the counts of the longest ones. If
+    these are only some, ``low`` has the shorter contexts that they share with others."""
+    grams, contexts = ([], []) if low is None else (list(low.grams), list(low.contexts))
+    for k in range(len(grams), order + 1):
         keys, where = np.unique(codes & ((1 << 8 * (k + 1)) - 1), return_inverse=True)
         n = np.bincount(where, counts, len(keys))
         context, first = np.unique(keys >> 8, return_index=True)
@@ -55,76 +57,63 @@ def build_trie(codes: np.ndarray, counts: np.ndarray, order: int) -> Trie:
     return Trie(grams, contexts)
 
 
-def byte_codes(words: pa.BinaryArray, order: int) -> tuple[np.ndarray, np.ndarray]:
-    """For each byte of each word and for its end: the ``order`` bytes before it, back to the
-    word's start, and the byte itself as one number. Also each word's first place."""
-    _, offsets, data = words.buffers()
-    offsets = np.frombuffer(offsets, np.int32)[words.offset : words.offset + len(words) + 1].astype(np.int64)
-    data = np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]] if data else np.zeros(0, np.uint8)
-    first = offsets - offsets[0] + np.arange(len(offsets))
-    text = np.full(first[-1], _END, np.int64)
-    inner = np.ones(len(text), bool)
-    inner[first[1:] - 1] = False
-    text[inner] = data
-    place = np.arange(len(text)) - np.repeat(first[:-1], np.diff(first))
-    codes = text.copy()
+def byte_codes(words: Words, order: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each byte of each text: the ``order`` bytes before it, back to the text's start, and
+    the byte itself as one number. Also each text's first place. Texts are their lower-cased
+    words with a space after each, and an end."""
+    sizes = words.ends - words.starts
+    text = np.repeat(np.arange(len(words.first) - 1), words.counts())
+    begin = np.cumsum(sizes + 1) - sizes - 1 + text
+    first = np.append(0, np.cumsum(np.bincount(text, sizes + 1, len(words.first) - 1).astype(np.int64) + 1))
+    data = np.full(first[-1], _SPACE, np.int64)
+    data[first[1:] - 1] = _END
+    spelt = np.frombuffer(take_spans(words.data, words.starts, words.ends).buffers()[2] or b"", np.uint8)
+    data[np.arange(len(spelt)) + np.repeat(begin - np.cumsum(sizes) + sizes, sizes)] = spelt
+    place = np.arange(len(data)) - np.repeat(first[:-1], np.diff(first))
+    codes = data.copy()
     for k in range(1, order + 1):
-        codes[k:] |= np.where(place[k:] >= k, text[:-k], 0) << 8 * k
+        codes[k:] |= np.where(place[k:] >= k, data[:-k], 0) << 8 * k
     return codes, first
 
 
-def word_scores(words: pa.BinaryArray, trie: Trie) -> np.ndarray:
-    """The log10 probability of each word's bytes. The longest context that was seen predicts
-    the next byte or escapes to the next shorter one, which leaves out the bytes that the
+def code_scores(codes: np.ndarray, trie: Trie) -> np.ndarray:
+    """The log10 probability of each byte after its context. The longest context that was seen
+    predicts the byte or escapes to the next shorter one, which leaves out the bytes that the
     longer one has; an escape weighs as much as the number of different next bytes."""
-    order = len(trie.grams) - 1
-    codes, first = byte_codes(words, order)
     score = np.zeros(len(codes))
     left = np.arange(len(codes))
     gone = np.zeros(len(codes))
-    for k in range(order, -1, -1):
+    for k in range(len(trie.grams) - 1, -1, -1):
         code = codes[left] & ((1 << 8 * (k + 1)) - 1)
         context, total, kinds, excluded = trie.contexts[k]
-        at, known = _find(context, code >> 8)
         if not len(context):
             continue
+        at, known = _find(context, code >> 8)
         gram, seen = _find(trie.grams[k][0], code)
         count, rest = trie.grams[k][1][gram], total[at] - gone
         whole = np.where(known, rest + kinds[at], 1)
-        score[left] += np.log10(np.where(seen, count, np.where(known, kinds[at], 1)) / np.maximum(whole, 1e-9))
+        score[left] += np.log10(np.where(seen, count, np.where(known, kinds[at], 1)) / whole)
         gone = np.where(known, excluded[at], gone)[~seen]
         left = left[~seen]
     score[left] -= np.log10(257)
-    return np.add.reduceat(score, first[:-1]) if len(words) else np.zeros(0)
+    return score
 
 
-def repeats(words: Words, which: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """How often each word, named by a number, and how many words came before it in its text."""
-    text = np.repeat(np.arange(len(words.first) - 1), words.counts())
-    group = text * (int(which.max(initial=0)) + 1) + which
-    order = np.argsort(group, kind="stable")
-    new = np.diff(group[order], prepend=-1) != 0
-    at = np.arange(len(order))
-    before = np.empty(len(order), np.int64)
-    before[order] = at - np.maximum.accumulate(np.where(new, at, 0))
-    return before, at - words.first[text]
-
-
-def score_texts(docs: DataFrame, order: int = ORDER, adapt: float = ADAPT) -> DataFrame:
+def score_texts(docs: DataFrame, order: int = ORDER) -> DataFrame:
     """Score whole texts by a model learnt from some of them.
 
     ``docs`` has ``id``, ``text`` (null: empty) and ``learn``, true for the texts to learn from;
-    other columns are ignored, rows may repeat. Tokens are the lower-cased words and one end
-    for each text. The model predicts a known token by its share of the learnt ones and
-    escapes to a trie of byte contexts for the rest, from which the known words are excluded.
-    The trie is as deep as ``order``, or as `ENTRIES` allow. Within a text the model also
-    learns from the words before: after ``adapt`` words these weigh as much as the corpus.
-
-    Texts are dealt into batches of about `BATCH_BYTES`. Each batch gets the counts of its own
-    distinct tokens from all texts by a join, so no task or driver holds the vocabulary.
+    other columns are ignored, rows may repeat. The model predicts every byte of a text from up
+    to ``order`` (at most 4) bytes before it, across words, by how often the learnt texts go on
+    like this. Tokens, for comparison, are the lower-cased words and one end for each text.
+
+    Texts are dealt into batches of about `BATCH_BYTES`. Each batch gets the prices of its own
+    distinct tokens and contexts from all texts by a join, so no task or driver holds the model.
     Returns ``id``, ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score`` (log10 by single
     tokens, each count plus 0.1) and ``score`` (log10 by the model).
     """
+    if not 2 <= order <= ORDER:
+        raise ValueError(f"order must be 2 to {ORDER}")
     spark = docs.sparkSession
     docs = docs.select("id", F.coalesce("text", F.lit("")).alias("text"), F.coalesce("learn", F.lit(False)).alias("learn"))
     size = docs.agg(F.sum(F.octet_length("text") + 64)).first()[0] or 0
@@ -139,40 +128,47 @@ def score_texts(docs: DataFrame, order: int = ORDER, adapt: float = ADAPT) -> Da
         n = np.bincount(which, np.repeat(learn, words.counts()), len(first)).astype(np.int64)
         tokens = take_spans(words.data, words.starts[first], words.ends[first])
         tokens = pa.concat_arrays([tokens, pa.array([b""], pa.binary())])
-        return pa.table({"batch": pa.array(np.full(len(tokens), table["batch"][0].as_py(), np.int32)), "token": tokens, "n": np.append(n, learn.sum())})
-
-    counts = dealt.groupBy("batch").applyInArrow(count, "batch int, token binary, n long")
-    tokens = materialize(counts.groupBy("token").agg(F.sum("n").alias("c"), F.collect_list("batch").alias("batches")))
-
-    def contexts(rows):
-        for batch in rows:
-            codes, n = np.unique(byte_codes(batch.column("token"), order)[0], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(codes), pa.array(n)], ["code", "n"])
-
-    seen = tokens.where("c > 0 and token <> X''").select("token").mapInArrow(contexts, "code long, n long")
-    grams = materialize(seen.groupBy("code").agg(F.sum("n").alias("n")))
-    while order > 1 and grams.count() > ENTRIES:
-        order -= 1
-        grams = materialize(grams.groupBy(F.col("code").bitwiseAND((1 << 8 * (order + 1)) - 1).alias("code")).agg(F.sum("n").alias("n")))
-    table = grams.toArrow()
-    trie = spark.sparkContext.broadcast(build_trie(np.array(table["code"], np.int64), np.array(table["n"], np.float64), order))
-
-    def spell(rows):
-        for batch in rows:
-            scores = pa.array(word_scores(batch.column("token"), trie.value))
-            yield pa.RecordBatch.from_arrays([*batch.columns, scores], [*batch.schema.names, "bytes"])
-
-    spelt = materialize(tokens.mapInArrow(spell, "token binary, c long, batches array<int>, bytes double"))
-    total, known, once, mass = spelt.where("c > 0").agg(F.sum("c"), F.count("*"), F.count_if(F.col("c") == 1), F.sum(F.when(F.col("token") != F.lit(b""), F.pow(F.lit(10.0), "bytes")))).first()
-    total, mass = total or 0, min(mass or 0.0, 0.999)
-    escape = (once + 1) / (total + once + 2)
+        found = []
+        for part in slices(table.select(["text", "learn"]).combine_chunks().to_batches(), "text", SLICE_BYTES):
+            codes, begin = byte_codes(find_words(part.column("text")), order)
+            codes, which = np.unique(codes, return_inverse=True)
+            found.append((codes, np.bincount(which, np.repeat(np.array(part.column("learn")), np.diff(begin)), len(codes))))
+        codes, which = np.unique(np.concatenate([c for c, _ in found]), return_inverse=True)
+        times = np.bincount(which, np.concatenate([t for _, t in found]), len(codes)).astype(np.int64)
+        return pa.table({
+            "batch": pa.array(np.full(len(tokens) + len(codes), table["batch"][0].as_py(), np.int32)),
+            "token": pa.concat_arrays([tokens, pa.nulls(len(codes), pa.binary())]),
+            "code": pa.concat_arrays([pa.nulls(len(tokens), pa.int64()), pa.array(codes)]),
+            "n": np.concatenate([n, [learn.sum()], times]),
+        })
+
+    counts = dealt.groupBy("batch").applyInArrow(count, "batch int, token binary, code long, n long")
+    counts = materialize(counts.groupBy("token", "code").agg(F.sum("n").alias("c"), F.collect_list("batch").alias("batches")))
+    tokens, codes = counts.where("token is not null"), counts.where("code is not null")
+
+    # At most 65,536 rows, however much text there is.
+    pairs = codes.where("c > 0").groupBy(F.col("code").bitwiseAND(0xFFFF).alias("code")).agg(F.sum("c").alias("c")).toArrow()
+    low = spark.sparkContext.broadcast(build_trie(np.array(pairs["code"], np.int64), np.array(pairs["c"], np.float64), 1))
+
+    def price(part: pa.Table) -> pa.Table:
+        """Contexts with the same last two bytes are together, with all that they escape to."""
+        codes, n = np.array(part["code"], np.int64), np.array(part["c"], np.float64)
+        scores = code_scores(codes, build_trie(codes[n > 0], n[n > 0], order, low.value))
+        return pa.table({"code": part["code"], "batches": part["batches"].cast(pa.list_(pa.int32())), "score": scores})
+
+    part = F.pmod(F.xxhash64(F.shiftright("code", 8).bitwiseAND(0xFFFF)), F.lit(PARTS)).alias("part")
+    spelt = codes.select(part, "code", "c", "batches").groupBy("part").applyInArrow(price, "code long, batches array<int>, score double")
+
+    total, known = tokens.where("c > 0").agg(F.sum("c"), F.count("*")).first()
+    total = total or 0
     whole = float(np.log10(total + 0.1 * (known + 1)))
-    token_score = F.when(F.col("c") > 0, F.log10(F.col("c") * ((1 - escape) / max(total, 1)))).otherwise(F.col("bytes") + float(np.log10(escape / (1 - mass))))
-    priced = spelt.select(F.explode("batches").alias("batch"), "token", (F.col("c") > 0).alias("known"), (F.log10(F.col("c") + 0.1) - whole).alias("base"), token_score.alias("score"))
+    priced = tokens.select(F.explode("batches").alias("batch"), "token", F.lit(None).cast("long").alias("code"), (F.col("c") > 0).alias("known"), (F.log10(F.col("c") + 0.1) - whole).alias("price"))
+    priced = priced.union(spelt.select(F.explode("batches"), F.lit(None).cast("binary"), "code", F.lit(None).cast("boolean"), "score"))
 
     def score(texts: pa.Table, prices: pa.Table) -> pa.Table:
         words = find_words(texts["text"].combine_chunks())
-        table = prices["token"].combine_chunks()
+        own = prices.filter(prices["token"].is_valid())
+        table = own["token"].combine_chunks()
         _, offsets, data = table.buffers()
         offsets = np.frombuffer(offsets, np.int32)[table.offset : table.offset + len(table) + 1].astype(np.int64)
         keys = span_hashes(np.frombuffer(data, np.uint8) if data else np.zeros(0, np.uint8), offsets[:-1], offsets[1:])
@@ -180,18 +176,21 @@ def score_texts(docs: DataFrame, order: int = ORDER, adapt: float = ADAPT) -> Da
         order_ = np.argsort(keys)
         which = order_[np.searchsorted(keys, words.hashes(), sorter=order_)]
         out = {"id": texts["id"], "n_tokens": words.counts() + 1}
-        before, ahead = repeats(words, which)
         full = words.counts() > 0
-        for name in ("known", "base", "score"):
-            price = np.array(prices[name], np.float64)
-            each, sums = price[which], np.full(len(texts), price[end])
-            if name == "score":
-                mixed = np.log10(before + adapt * 10**each, out=np.log10(adapt) + each, where=before > 0)
-                each = mixed - np.log10(ahead + adapt)
-                sums += np.log10(adapt / (words.counts() + adapt))
-            sums[full] += np.add.reduceat(each, words.first[:-1][full]) if full.any() else 0
+        for name, column in (("known", "known"), ("base", "price")):
+            each = np.array(own[column], np.float64)
+            sums = np.full(len(texts), each[end])
+            sums[full] += np.add.reduceat(each[which], words.first[:-1][full]) if full.any() else 0
             out[name] = sums
-        return pa.table(out | {"known": out["known"].round().astype(np.int64)})
+        rest = prices.filter(prices["code"].is_valid())
+        codes, each = np.array(rest["code"], np.int64), np.array(rest["price"], np.float64)
+        order_ = np.argsort(codes)
+        codes, each = codes[order_], each[order_]
+        sums = []
+        for part in slices(texts.select(["text"]).combine_chunks().to_batches(), "text", SLICE_BYTES):
+            wanted, begin = byte_codes(find_words(part.column("text")), order)
+            sums.append(np.add.reduceat(each[np.searchsorted(codes, wanted)], begin[:-1]))
+        return pa.table(out | {"known": out["known"].round().astype(np.int64), "score": np.concatenate(sums)})
 
     kind = dict(docs.dtypes)["id"]
     scored = dealt.groupBy("batch").cogroup(priced.groupBy("batch")).applyInArrow(score, f"id {kind}, n_tokens long, known long, base double, score double")

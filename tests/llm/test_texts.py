@@ -85,6 +85,32 @@ def test_base_score_follows_its_formula(spark):
         assert (r["n_tokens"], r["n_known"], r["train_tokens"]) == (len(own), sum(c[w] > 0 for w in own), n) and r["score"] < 0
 
 
+def test_every_byte_is_predicted_from_those_before_it(spark):
+    texts = {1: "the cat sat on the mat", 2: "The cat  ate", 3: None, 4: "the cat sat on a zebra é"}
+    docs = spark.createDataFrame([(i, t, i != 4) for i, t in texts.items()], "id long, text string, learn boolean")
+    data = {i: b"\0" * 4 + "".join(w + " " for w in (t or "").lower().split()).encode() + b"\n" for i, t in texts.items()}
+    after: dict = {}
+    for i in (1, 2, 3):
+        for at in range(4, len(data[i])):
+            for k in range(5):
+                after.setdefault(data[i][at - k : at], Counter())[data[i][at]] += 1
+
+    def chance(context: bytes, byte: int) -> float:
+        made, gone = 1.0, set()
+        for k in range(5):
+            seen = after.get(context[k:], Counter())
+            whole = sum(n for b, n in seen.items() if b not in gone) + len(seen)
+            if byte in seen:
+                return made * seen[byte] / whole
+            made *= len(seen) / whole if seen else 1
+            gone |= set(seen)
+        return made / 257
+
+    for r in score_texts(docs).collect():
+        own = data[r["id"]]
+        assert math.isclose(r["score"], sum(math.log10(chance(own[at - 4 : at], own[at])) for at in range(4, len(own))), rel_tol=1e-9)
+
+
 def test_held_out_toxic_texts_score_higher(spark):
     rows = [(i, f"plain words {i % 7} here and\nthere " + ("vile insult" if i % 4 == 0 else "kind remark"), int(i % 4 == 0)) for i in range(200)]
     docs = spark.createDataFrame(rows, "id long, text string, toxic int")

@@ -6,6 +6,7 @@ import math
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -111,6 +112,16 @@ def test_every_byte_is_predicted_from_those_before_it(spark):
         assert math.isclose(r["score"], sum(math.log10(chance(own[at - 4 : at], own[at])) for at in range(4, len(own))), rel_tol=1e-9)
 
 
+def test_varied_corpora_keep_long_contexts(spark):
+    letters = np.frombuffer(b"bcdefghijklmnopqrstuvw3456789", np.uint8)
+    noise = np.random.default_rng(6).choice(letters, 3_000_000)
+    noise[::60] = 32
+    texts = [(i, noise[i * 100_000 : (i + 1) * 100_000].tobytes().decode(), True) for i in range(30)]
+    docs = spark.createDataFrame([*texts, *[(30, "xaaa1", True), (30, "yaaa2", True)] * 20, (31, "xaaa1", False), (32, "xaaa2", False)], "id long, text string, learn boolean")
+    scores = {r["id"]: r["score"] for r in score_texts(docs).collect()}
+    assert scores[31] > scores[32] + 1
+
+
 def test_held_out_toxic_texts_score_higher(spark):
     rows = [(i, f"plain words {i % 7} here and\nthere " + ("vile insult" if i % 4 == 0 else "kind remark"), int(i % 4 == 0)) for i in range(200)]
     docs = spark.createDataFrame(rows, "id long, text string, toxic int")

@@ -14,12 +14,10 @@ from pyspark.sql import functions as F
 from daymart.llm.words import EXACT, mix, slices, span_hashes, utf8
 
 SPACE = "▁"
-#: Bytes of text encoded at once; words that repeat within them are segmented once.
+#: Bytes of text encoded at once; without dropout, words that repeat within them are segmented once.
 SLICE_BYTES = 8 << 20
 #: Words up to so many characters are merged side by side, longer ones by an agenda each.
 SIDE_BY_SIDE = 32
-#: Segmentations that dropout gives one word under one seed.
-VARIANTS = 4
 _NONE = np.int32(1 << 30)
 
 
@@ -183,15 +181,17 @@ def encode_column(pieces: Pieces, column: pa.Array, dropout: float = 0.0, seed:
     begins[offsets[:-1][full]] = True
     starts = np.flatnonzero(begins)
     ends = np.append(starts[1:], len(data))[: len(starts)]
+    first = np.searchsorted(starts, offsets)
+    if not len(starts):
+        return pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array([], pa.int32()))
     keys = span_hashes(data, starts, ends, EXACT)
     if dropout:
-        place = mix(np.arange(len(keys), dtype=np.uint64) ^ keys)
-        keys = mix(keys + np.uint64(seed % (1 << 32))) + place % np.uint64(VARIANTS)
+        n = np.diff(first)
+        place = (np.arange(len(keys)) - np.repeat(first[:-1], n)).astype(np.uint64)
+        texts = np.add.reduceat(mix(keys + place), first[:-1][n > 0])
+        keys = mix(mix(keys + np.uint64(seed % (1 << 32))) + mix(np.repeat(texts, n[n > 0]) + place))
     keys, at, which = np.unique(keys, return_index=True, return_inverse=True)
     text = data.tobytes()
-    first = np.searchsorted(starts, offsets)
-    if not len(starts):
-        return pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array([], pa.int32()))
     ids, begin = segment(pieces, [text[a:b] for a, b in zip(starts[at].tolist(), ends[at].tolist(), strict=True)], keys, dropout)
     sizes = np.diff(begin)[which]
     total = np.concatenate([[0], np.cumsum(sizes)])
@@ -211,7 +211,7 @@ def encode_texts(docs: DataFrame, model: str, dropout: float = 0.0, seed: int =
     """Replace a text column by ``to``, its SentencePiece ids; null and empty texts give none.
 
     With ``dropout`` each possible merge is skipped with that probability, decided by a hash of
-    ``seed``, the word and the merge: another seed gives other segmentations, the same seed the
+    ``seed``, the text, the word's place in it and the merge: another seed gives other segmentations, the same seed the
     same ones, and all decode to the same text. Other columns and all rows stay as they are;
     one named ``to`` is replaced.
     """

@@ -7,6 +7,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -15,7 +16,7 @@ from daymart.llm.chat import format_reply_trees, read_turns
 from daymart.llm.decontamination import contaminated
 from daymart.llm.language_model import score_texts
 from daymart.llm.personal_data import find_personal_data, strict_spans
-from daymart.llm.pieces import decode_texts, default_model, encode_texts
+from daymart.llm.pieces import decode_ids, decode_texts, default_model, encode_column, encode_texts, load_pieces
 from daymart.llm.toxicity import score_toxicity, train_toxicity
 
 ODD = ["The  quick fox\n\tran", None, "", " ", "▁mark é 日本 🎉 \x00", "x" * 5000, "again and again " * 200]
@@ -28,6 +29,14 @@ def test_decoding_gives_the_text_back(documents, dropout):
     assert all(texts[i] == (text or "") for i, text in enumerate(ODD))
 
 
+def test_dropout_follows_the_text_alone():
+    pieces, text = load_pieces(default_model()), "preparation " * 200
+    alone = encode_column(pieces, pa.array([text]), 0.3, 1).to_pylist()[0]
+    assert encode_column(pieces, pa.array(["other words", None, text]), 0.3, 1).to_pylist()[2] == alone
+    begin = [i for i, piece in enumerate(alone) if " " in decode_ids(pieces, np.array([piece, piece]))]
+    assert len({tuple(alone[a:b]) for a, b in zip(begin, begin[1:], strict=False)}) > 4
+
+
 def test_encoding_equals_the_library(documents):
     from sentencepiece import SentencePieceProcessor
 

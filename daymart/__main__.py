@@ -2,6 +2,7 @@
 
     python -m daymart --data /data/tables --store /lake/taxi_covid
     python -m daymart --csv /data/published --store /lake/taxi_covid
+    python -m daymart --data /data/tables --store /lake/taxi_covid_editions --editions
     python -m daymart --data /data/tables --report
 
 On a cluster, submit this file with the package on the Python path, for example
@@ -15,13 +16,14 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from daymart.config import PUBLISHED_FILES, TAXI_COVID, TAXI_COVID_PUBLISHED
+from daymart.config import PUBLISHED_FILES, TAXI_COVID
 from daymart.operators.model import STAR_TABLES
 from daymart.operators.quality import star_quality
 from daymart.plans import star_load
 from daymart.plans.checks import study_frames
 from daymart.plans.study import load_inputs
-from daymart.sinks.star_store import open_store
+from daymart.sinks.editions import Editions
+from daymart.sinks.star_store import StarStore
 from daymart.sources.csv import scan_csv_folder
 
 
@@ -31,6 +33,7 @@ def main(argv: list[str] | None = None) -> int:
     inputs.add_argument("--data", help="folder of the input Parquet tables")
     inputs.add_argument("--csv", help="folder of the trip and case CSV files, named as published")
     parser.add_argument("--store", help="location of the star schema (any Hadoop URI)")
+    parser.add_argument("--editions", action="store_true", help="store a new edition and show it to readers once it is whole")
     parser.add_argument("--report", action="store_true", help="print the checks and store nothing")
     args = parser.parse_args(argv)
 
@@ -39,15 +42,18 @@ def main(argv: list[str] | None = None) -> int:
 
     spark = SparkSession.builder.appName("daymart").getOrCreate()
     if args.csv:
-        tables, config = scan_csv_folder(spark, args.csv, PUBLISHED_FILES), TAXI_COVID_PUBLISHED
+        tables = scan_csv_folder(spark, args.csv, PUBLISHED_FILES, TAXI_COVID.needed_columns)
     else:
-        tables, config = load_inputs(spark, args.data), TAXI_COVID
+        tables = load_inputs(spark, args.data)
     if args.report:
-        frames = study_frames(spark, tables, config)
+        frames = study_frames(spark, tables, TAXI_COVID)
         star_quality(frames.sizes, frames.star, STAR_TABLES).show(truncate=False)
         return 0
     try:
-        fact = star_load.load_star(spark, tables, config, open_store(spark, args.store))
+        if args.editions:
+            fact = star_load.publish_star(spark, tables, TAXI_COVID, Editions(spark, args.store))
+        else:
+            fact = star_load.load_star(spark, tables, TAXI_COVID, StarStore(spark, args.store))
     except star_load.StarCheckError as failure:
         print(failure, file=sys.stderr)
         return 1

@@ -146,6 +146,16 @@ class StarConfig:
         names = [s.table for s in self.activities] + [e.table for e in self.events]
         return tuple(dict.fromkeys(names))
 
+    @property
+    def needed_columns(self) -> dict[str, tuple[str, ...]]:
+        """By table, the columns of the logs and event files that the job can't do without."""
+        needed: dict[str, tuple[str, ...]] = {}
+        for a in self.activities:
+            needed[a.table] = needed.get(a.table, ()) + tuple(c for c in (a.time_column, a.code_column) if c)
+        for e in self.events:
+            needed[e.table] = needed.get(e.table, ()) + (e.day_column, *(column for _, column in e.counts))
+        return needed
+
     def with_window(self, after: dt.date, before: dt.date) -> StarConfig:
         return replace(self, window=DateWindow(after, before))
 
@@ -165,18 +175,13 @@ STUDY_WINDOW = DateWindow(dt.date(2020, 2, 29), dt.date(2020, 6, 30))
 
 TAXI_COVID = StarConfig(activities=(YELLOW, GREEN, HAIL), events=(CASES,), window=STUDY_WINDOW)
 
-# The same study on the CSV files as they are published: their names by table, and no column
-# that says which file a row came from.
+# The names of the CSV files as they are published, by table.
 PUBLISHED_FILES = {
     "yellow_trips": "yellow_tripdata_*",
     "green_trips": "green_tripdata_*",
     "hail_trips": "fhvhv_tripdata_*",
     "case_days": "case-hosp-death.csv",
 }
-TAXI_COVID_PUBLISHED = replace(
-    TAXI_COVID, activities=tuple(replace(s, file_column=None) for s in TAXI_COVID.activities)
-)
-
 # Via, a licence code the feed carries but the study leaves out, as a fifth service.
 HAIL_WITH_VIA = replace(HAIL, code_labels=HAIL.code_labels + (("HV0004", "Via taxi"),))
 TAXI_COVID_WITH_VIA = replace(TAXI_COVID, activities=(YELLOW, GREEN, HAIL_WITH_VIA))

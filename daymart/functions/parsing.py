@@ -116,3 +116,23 @@ def pickup_problem(text: Column | str) -> Column:
         .when(F.trim(raw) == "", F.lit("blank"))
         .when(parse_timestamp(raw).isNull(), F.lit("unparseable"))
     )
+
+
+def parse_amount(text: Column | str) -> Column:
+    """Dollars and cents: an optional sign, one to nine digits and at most two decimals. Other
+    text gives NULL."""
+    t = F.trim(_col(text))
+    return F.when(t.rlike(r"^[+-]?\d{1,9}(\.\d{1,2})?\z"), t.try_cast("decimal(11,2)"))
+
+
+def parse_miles(text: Column | str) -> Column:
+    """A distance above zero, written as digits with optional decimals. Other text gives NULL."""
+    t = F.trim(_col(text))
+    miles = F.when(t.rlike(r"^\d+(\.\d+)?\z"), t.try_cast("double"))
+    return F.when(miles > 0, miles)
+
+
+def parse_zone(text: Column | str) -> Column:
+    """A zone number of digits alone that fits 32 bits. Other text gives NULL."""
+    t = F.trim(_col(text))
+    return F.when(t.rlike(r"^\d+\z"), t.try_cast("int"))

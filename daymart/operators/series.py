@@ -168,6 +168,15 @@ def activity_file_day_counts(
     return count_usable_by_day(keyed, "source_file", "economic_item")
 
 
+def delivered_files(tables: Mapping[str, DataFrame], activities: Sequence[ActivitySource]) -> DataFrame:
+    """The names of all files that have a row, usable or not: source_file. Reads no other column."""
+    names = [
+        tables[s.table].select((F.col(s.file_column) if s.file_column else F.col("_metadata.file_path")).alias("source_file"))
+        for s in activities
+    ]
+    return union_all(names).where("source_file is not null").distinct()
+
+
 def series_from_file_counts(file_counts: DataFrame, window: DateWindow) -> DataFrame:
     """Sum per-file counts into the windowed daily series: economic_item, day, trips."""
     return (

@@ -13,24 +13,28 @@ interrupted run is safe.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daymart.config import TAXI_COVID, StarConfig
+from daymart.config import PUBLISHED_FILES, TAXI_COVID, StarConfig
 from daymart.operators import quality
 from daymart.operators.model import DIMENSIONS, FACT, STAR_TABLES, star_tables
 from daymart.operators.series import (
     activity_file_day_counts,
     daily_events,
+    delivered_files,
     series_from_file_counts,
     union_series,
 )
 from daymart.plans.checks import StudyFrames
 from daymart.plans.study import load_inputs
+from daymart.sinks.editions import Editions
 from daymart.sinks.staging import materialize, new_run_folder
-from daymart.sinks.star_store import ACTIVITY_COUNTS, StarStore, open_store
+from daymart.sinks.star_store import ACTIVITY_COUNTS, StarStore
+from daymart.sources.csv import scan_csv_folder
 
 
 class StarCheckError(RuntimeError):
@@ -86,39 +90,64 @@ def load_star(
     frames = frames_from_counts(spark, file_counts, tables, config)
     run_checks(frames)
     store.create_tables([ACTIVITY_COUNTS.name])
-    store.load_new_keys(ACTIVITY_COUNTS.name, file_counts)
+    store.load_new_keys(ACTIVITY_COUNTS.name, file_counts.withColumn("delivery", F.lit(0)))
     store_star(store, frames)
     return store.read(FACT.name)
 
 
+@dataclass(frozen=True)
+class Delivery:
+    """Newly delivered files: their names, their counts, and all counts with theirs in place of
+    what they counted before."""
+
+    files: DataFrame
+    fresh: DataFrame
+    counts: DataFrame
+
+
+def receive(
+    stored: DataFrame, new_files: Mapping[str, DataFrame], config: StarConfig, empty_files: Sequence[str] = ()
+) -> Delivery:
+    """Count newly delivered files and put them in place of their earlier deliveries. File names
+    come from all rows, usable or not; ``empty_files`` names those that have none at all."""
+    files = delivered_files(new_files, config.activities)
+    if empty_files:
+        files = files.union(stored.sparkSession.createDataFrame([(f,) for f in empty_files], "source_file string"))
+    files = materialize(files.distinct())
+    fresh = materialize(activity_file_day_counts(new_files, config.activities))
+    return Delivery(files, fresh, stored.join(files, "source_file", "left_anti").unionByName(fresh))
+
+
 def restate_star(
     spark: SparkSession,
     tables: Mapping[str, DataFrame],
     config: StarConfig,
     store: StarStore,
     new_files: Mapping[str, DataFrame] | None = None,
+    empty_files: Sequence[str] = (),
 ) -> DataFrame:
-    """Bring a stored star up to date and return its fact table.
+    """Bring a stored star up to date in place and return its fact table.
 
     ``new_files`` holds trip rows of newly arrived files only; their per-file counts are
     added to the stored counts, so old files are not read again. A file delivered again
-    replaces its own earlier counts. Nothing is stored, the counts included, unless every
+    replaces its own earlier counts, even if no usable trip is left in it; name files without any
+    row in ``empty_files``. Nothing is stored, the counts included, unless every
     check passes on stored and new counts together. ``tables`` must hold the
     event file, possibly revised. The fact is recomputed from the stored counts (a small
     table) and only day partitions whose rows change are rewritten: days touched by late
     rows, days with revised event counts, and days new to the window. New days are added
     to the day dimension first. A day that drops out of a revised event file loses its fact
     rows.
+
+    A run that stops midway is mended by running it again. Until then readers may find some days
+    restated and others not; where that matters, use ``publish_star``.
     """
-    counts = store.read(ACTIVITY_COUNTS.name)
-    if new_files:
-        fresh = materialize(activity_file_day_counts(new_files, config.activities))
-        earlier = counts.join(fresh.select("source_file").distinct(), "source_file", "left_anti")
-        counts = materialize(earlier.unionByName(fresh))
-    frames = frames_from_counts(spark, counts, tables, config)
+    counts = store.activity_counts()
+    delivery = receive(counts, new_files, config, empty_files) if new_files else None
+    frames = frames_from_counts(spark, materialize(delivery.counts) if delivery else counts, tables, config)
     run_checks(frames)
-    if new_files:
-        store.replace_all(ACTIVITY_COUNTS.name, counts)
+    if delivery:
+        store.add_delivery(delivery.fresh, delivery.files)
     for spec in DIMENSIONS:
         store.load_new_keys(spec.name, frames.star[spec.name])
     fact = materialize(frames.star[FACT.name])
@@ -126,8 +155,42 @@ def restate_star(
     return store.read(FACT.name)
 
 
+def publish_star(
+    spark: SparkSession,
+    tables: Mapping[str, DataFrame],
+    config: StarConfig,
+    editions: Editions,
+    new_files: Mapping[str, DataFrame] | None = None,
+    empty_files: Sequence[str] = (),
+) -> DataFrame:
+    """Store a new edition of the star, publish it once it is whole, and return its fact table.
+
+    With ``new_files`` the counts of the published edition are carried over and only these files
+    are read, as in ``restate_star``; otherwise all logs in ``tables`` are. Dimension rows of the
+    published edition stay, with their notes. If a check fails the run raises; then, or if it stops
+    at any point, readers keep the edition published before, and another run starts afresh.
+    """
+    current = editions.current()
+    if new_files:
+        stored = (current or editions.draft()).activity_counts()
+        counts = materialize(receive(stored, new_files, config, empty_files).counts)
+    else:
+        counts = materialize(activity_file_day_counts(tables, config.activities))
+    frames = frames_from_counts(spark, counts, tables, config)
+    run_checks(frames)
+    draft = editions.draft()
+    draft.create_tables([ACTIVITY_COUNTS.name, *(s.name for s in STAR_TABLES)])
+    draft.load_new_keys(ACTIVITY_COUNTS.name, counts.withColumn("delivery", F.lit(0)))
+    if current:
+        for spec in DIMENSIONS:
+            draft.load_new_keys(spec.name, current.read(spec.name))
+    store_star(draft, frames)
+    editions.publish(draft)
+    return draft.read(FACT.name)
+
+
 def default_store(spark: SparkSession, store_dir: str | None, purpose: str) -> StarStore:
-    return open_store(spark, store_dir or new_run_folder(spark, purpose))
+    return StarStore(spark, store_dir or new_run_folder(spark, purpose))
 
 
 def taxi_covid_star_load(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -138,6 +201,14 @@ def taxi_covid_star_load(spark: SparkSession, data_dir: str, store_dir: str | No
     return load_star(spark, load_inputs(spark, data_dir), TAXI_COVID, store)
 
 
+def taxi_covid_csv_load(spark: SparkSession, csv_dir: str, store_dir: str | None = None) -> DataFrame:
+    """The whole job on a folder of CSV files, named as published: monthly trip files of any layout
+    and the daily case file. Returns the stored fact rows. Raises if a feed has no file or a file
+    lacks a needed column; nothing is stored then, nor if a check fails."""
+    tables = scan_csv_folder(spark, csv_dir, PUBLISHED_FILES, TAXI_COVID.needed_columns)
+    return load_star(spark, tables, TAXI_COVID, default_store(spark, store_dir, "star"))
+
+
 def taxi_covid_star_reload(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """The job run twice into the same store: the second run adds nothing and succeeds.
     Returns the stored fact table after both runs."""

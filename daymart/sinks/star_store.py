@@ -14,7 +14,8 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from daymart.operators.model import FACT, SPECS, STAR_TABLES, TableSpec
@@ -22,12 +23,13 @@ from daymart.operators.quality import describe_schema
 from daymart.sinks.staging import materialize
 
 # Per-file daily activity counts kept beside the star, so that a refresh adds the counts of
-# new files without reading old ones again.
+# new files without reading old ones again. A file can be delivered several times; only its
+# last delivery counts. A delivery without usable rows still has a row, without item and day.
 ACTIVITY_COUNTS = TableSpec(
     name="activity_file_day",
-    ddl="source_file string, economic_item string, day date, trips bigint",
+    ddl="source_file string, economic_item string, day date, trips bigint, delivery int",
     key=("source_file", "economic_item", "day"),
-    not_null=("source_file", "economic_item", "day", "trips"),
+    not_null=("trips", "delivery"),
     declared=(),
 )
 
@@ -55,9 +57,14 @@ class StarStore:
             empty.write.mode("ignore").partitionBy(*spec.partition_by).parquet(self.path(name))
 
     def read(self, name: str) -> DataFrame:
-        """A stored table, columns in table order."""
+        """A stored table, columns in table order. One that was never written has no rows."""
         spec = self.spec(name)
-        return spec.conform(self.spark.read.schema(spec.schema).parquet(self.path(name)))
+        try:
+            return spec.conform(self.spark.read.schema(spec.schema).parquet(self.path(name)))
+        except AnalysisException as missing:
+            if missing.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return self.spark.createDataFrame([], spec.schema)
 
     def describe(self, names: Iterable[str] | None = None) -> DataFrame:
         """table_name, position, column_name, data_type of the stored tables."""
@@ -81,10 +88,20 @@ class StarStore:
         fresh = spec.conform(rows).join(stored_keys, on=list(spec.key), how="left_anti")
         self._append(name, fresh)
 
-    def replace_all(self, name: str, rows: DataFrame) -> None:
-        """Store exactly ``rows``, which must not be read from the stored table itself."""
-        spec = self.spec(name)
-        spec.conform(rows).write.mode("overwrite").partitionBy(*spec.partition_by).parquet(self.path(name))
+    def activity_counts(self) -> DataFrame:
+        """The counts of each file's last delivery: source_file, economic_item, day, trips."""
+        last = F.max("delivery").over(Window.partitionBy("source_file"))
+        rows = self.read(ACTIVITY_COUNTS.name).withColumn("last", last)
+        return rows.where("delivery = last and trips > 0").drop("delivery", "last")
+
+    def add_delivery(self, counts: DataFrame, files: DataFrame) -> None:
+        """Store the ``counts`` of newly delivered ``files`` (one column, ``source_file``), which
+        replace what these files counted before. They are few rows, one for each file, item and
+        day, and go into one data file: it appears whole or, if the write is stopped, not at all."""
+        spec = self.spec(ACTIVITY_COUNTS.name)
+        number = (self.read(spec.name).agg(F.max("delivery")).first()[0] or 0) + 1
+        empty = files.select("source_file", *(F.lit(None).alias(c) for c in ("economic_item", "day")), F.lit(0).alias("trips"))
+        self._append(spec.name, counts.unionByName(empty).withColumn("delivery", F.lit(number)).coalesce(1))
 
     def replace_days(self, rows: DataFrame, days: DataFrame, name: str = FACT.name) -> None:
         """Rewrite the day partitions listed in ``days`` (one column ``day``) so that they hold

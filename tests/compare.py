@@ -49,7 +49,7 @@ def duckdb_result(sql: str, data_dir: str) -> tuple[list[str], Counter]:
 
 
 def duckdb_types(sql: str, data_dir: str) -> list[str]:
-    return [SPARK_TYPE_OF.get(str(t), str(t)) for t in connect(data_dir).sql(sql).types]
+    return [SPARK_TYPE_OF.get(str(t), str(t).lower()) for t in connect(data_dir).sql(sql).types]
 
 
 def spark_result(df) -> tuple[list[str], Counter]:

@@ -11,8 +11,9 @@ import pytest
 
 from daymart.config import TAXI_COVID, YELLOW, DateWindow
 from daymart.operators.model import FACT
-from daymart.plans.star_load import StarCheckError, load_star, restate_star
-from daymart.sinks.star_store import open_store
+from daymart.plans.star_load import StarCheckError, load_star, publish_star, restate_star
+from daymart.sinks.editions import Editions
+from daymart.sinks.star_store import StarStore, open_store
 
 TRIPS = "tpep_pickup_datetime string, source_file string"
 CASES = "date_of_interest string, case_count string, hospitalized_count string, death_count string"
@@ -84,3 +85,67 @@ def test_corrected_file_replaces_its_counts_and_a_dropped_day_goes(spark, scratc
     one_day = {**corrected, "case_days": spark.createDataFrame(CASE_ROWS[1:2], CASES)}
     fact = restate_star(spark, one_day, config, store, new_files=corrected)
     assert [(r["day_of_interest"], r["count_economic_item"]) for r in fact.collect()] == [(dt.date(2020, 3, 2), 4)]
+
+
+def one_day_star(spark, rows):
+    """Made-up trips of one studied day in tables, and a window that holds only that day."""
+    tables = {"yellow_trips": spark.createDataFrame(rows, TRIPS), "case_days": spark.createDataFrame(CASE_ROWS[1:2], CASES)}
+    return tables, replace(CONFIG, window=DateWindow(dt.date(2020, 3, 1), dt.date(2020, 3, 3)))
+
+
+def trips_of(fact):
+    return [r["count_economic_item"] for r in fact.collect()]
+
+
+def test_file_corrected_to_no_usable_trip_loses_its_counts(spark, scratch):
+    other = [("2020-03-02 12:00:00", "other_2020-03.csv")]
+    tables, config = one_day_star(spark, MARCH_FILE[1:] + other)
+    store = StarStore(spark, scratch)
+    assert trips_of(load_star(spark, tables, config, store)) == [3]
+    # Made-up correction that leaves only an unusable row.
+    correction = {**tables, "yellow_trips": spark.createDataFrame([("unknown", MARCH_FILE[0][1])], TRIPS)}
+    assert trips_of(restate_star(spark, tables, config, store, new_files=correction)) == [1]
+    assert trips_of(restate_star(spark, tables, config, store, new_files=correction)) == [1]
+    assert trips_of(restate_star(spark, tables, config, store)) == [1]
+    again = {**tables, "yellow_trips": spark.createDataFrame(MARCH_FILE[1:2], TRIPS)}
+    assert trips_of(restate_star(spark, tables, config, store, new_files=again)) == [2]
+    nothing = {**tables, "yellow_trips": tables["yellow_trips"].limit(0)}
+    assert trips_of(restate_star(spark, tables, config, store, new_files=nothing, empty_files=[MARCH_FILE[0][1]])) == [1]
+
+
+def test_failed_load_leaves_no_tables(spark, scratch):
+    tables, config = one_day_star(spark, MARCH_FILE[:1])  # no trip on the studied day
+    with pytest.raises(StarCheckError):
+        load_star(spark, tables, config, StarStore(spark, f"{scratch}/star"))
+    assert not os.path.exists(f"{scratch}/star")
+
+
+class Killed(RuntimeError):
+    pass
+
+
+@pytest.mark.parametrize("writes", range(6))
+def test_refresh_killed_between_writes_leaves_the_edition_before(spark, scratch, monkeypatch, writes):
+    tables, config = one_day_star(spark, MARCH_FILE)
+    editions = Editions(spark, scratch)
+    assert editions.current() is None
+    publish_star(spark, tables, config, editions)
+    before = editions.current()
+
+    done = []
+    store_rows = StarStore._append
+
+    def append(store, name, rows):
+        if len(done) == writes:
+            raise Killed
+        done.append(name)
+        store_rows(store, name, rows)
+
+    late = {**tables, "yellow_trips": spark.createDataFrame([("2020-03-02 23:00:00", "yellow_tripdata_2020-04.csv")], TRIPS)}
+    with monkeypatch.context() as patched, pytest.raises(Killed):
+        patched.setattr(StarStore, "_append", append)
+        publish_star(spark, tables, config, editions, new_files=late)
+    assert editions.current().location == before.location
+    assert trips_of(before.read(FACT.name)) == [2] and before.activity_counts().count() == 2
+    publish_star(spark, tables, config, editions, new_files=late)
+    assert trips_of(editions.current().read(FACT.name)) == [3] and trips_of(before.read(FACT.name)) == [2]

@@ -8,12 +8,12 @@ from pathlib import Path
 import pytest
 
 import daymart.plans as plans_pkg
-from daymart.plans import checks, exploration, movement, star_load, study, trends
+from daymart.plans import archive, checks, exploration, movement, star_load, study, trends
 from daymart.plans.star_load import StarCheckError
 from tests.compare import assert_same
 
 SQL_DIR = Path(plans_pkg.__file__).parent / "sql"
-MODULES = (study, exploration, checks, star_load, trends, movement)
+MODULES = (study, exploration, checks, star_load, trends, movement, archive)
 STORING = {"taxi_covid_star_load", "taxi_covid_star_reload", "fact_dashboard_view"}
 
 

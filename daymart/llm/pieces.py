@@ -14,8 +14,14 @@ from pyspark.sql import functions as F
 from daymart.llm.words import EXACT, mix, slices, span_hashes, utf8
 
 SPACE = "▁"
-#: Bytes of text encoded at once; without dropout, words that repeat within them are segmented once.
+#: Bytes of text encoded at once. Without dropout, words that repeat within them are segmented once,
+#: so more text at a time is faster; with dropout every word stands for itself and takes memory.
 SLICE_BYTES = 8 << 20
+DROPOUT_SLICE_BYTES = 1 << 20
+#: Words segmented at once, which bounds the memory that a single long text takes.
+SEGMENT_WORDS = 1 << 18
+#: Ids decoded at once, or those of one longer text.
+SLICE_IDS = 1 << 20
 #: Words up to so many characters are merged side by side, longer ones by an agenda each.
 SIDE_BY_SIDE = 32
 _NONE = np.int32(1 << 30)
@@ -192,7 +198,13 @@ def encode_column(pieces: Pieces, column: pa.Array, dropout: float = 0.0, seed:
         keys = mix(mix(keys + np.uint64(seed % (1 << 32))) + mix(np.repeat(texts, n[n > 0]) + place))
     keys, at, which = np.unique(keys, return_index=True, return_inverse=True)
     text = data.tobytes()
-    ids, begin = segment(pieces, [text[a:b] for a, b in zip(starts[at].tolist(), ends[at].tolist(), strict=True)], keys, dropout)
+    ids, begin = [np.zeros(0, np.int32)], [np.zeros(1, np.int64)]
+    for k in range(0, len(keys), SEGMENT_WORDS):
+        some = at[k : k + SEGMENT_WORDS]
+        made, ends_at = segment(pieces, [text[a:b] for a, b in zip(starts[some].tolist(), ends[some].tolist(), strict=True)], keys[k : k + SEGMENT_WORDS], dropout)
+        ids.append(made)
+        begin.append(ends_at[1:] + begin[-1][-1])
+    ids, begin = np.concatenate(ids), np.concatenate(begin)
     sizes = np.diff(begin)[which]
     total = np.concatenate([[0], np.cumsum(sizes)])
     source = np.arange(total[-1]) + np.repeat(begin[which] - total[:-1], sizes)
@@ -220,7 +232,7 @@ def encode_texts(docs: DataFrame, model: str, dropout: float = 0.0, seed: int =
     docs = docs.select(*[c for c in docs.columns if c == text_col or c != to])
 
     def encode(batches):
-        for batch in slices(batches, text_col, SLICE_BYTES):
+        for batch in slices(batches, text_col, DROPOUT_SLICE_BYTES if dropout else SLICE_BYTES):
             ids = encode_column(pieces.value, batch.column(text_col), dropout, seed)
             yield pa.RecordBatch.from_arrays([ids if n == text_col else batch.column(n) for n in batch.schema.names], [to if n == text_col else n for n in batch.schema.names])
 
@@ -229,13 +241,20 @@ def encode_texts(docs: DataFrame, model: str, dropout: float = 0.0, seed: int =
 
 
 def decode_texts(encoded: DataFrame, model: str, ids_col: str = "pieces", to: str = "text") -> DataFrame:
-    """Replace a column of ids by the text they spell; null gives an empty text."""
+    """Replace a column of ids by ``to``, the text they spell; null gives an empty text. Other
+    columns and all rows stay as they are; one named ``to`` is replaced."""
     pieces = encoded.sparkSession.sparkContext.broadcast(load_pieces(model))
+    encoded = encoded.select(*[c for c in encoded.columns if c == ids_col or c != to])
 
     def decode(batches):
-        for batch in batches:
-            texts = [decode_ids(pieces.value, x.values.to_numpy() if x.is_valid else np.zeros(0, np.int32)) for x in batch.column(ids_col)]
-            yield pa.RecordBatch.from_arrays([pa.array(texts, pa.string()) if n == ids_col else batch.column(n) for n in batch.schema.names], [to if n == ids_col else n for n in batch.schema.names])
+        for whole in batches:
+            total = np.concatenate([[0], np.cumsum(whole.column(ids_col).value_lengths().fill_null(0))])
+            at = 0
+            while at < len(whole):
+                to_row = max(at + 1, int(np.searchsorted(total, total[at] + SLICE_IDS, "right")) - 1)
+                batch, at = whole.slice(at, to_row - at), to_row
+                texts = [decode_ids(pieces.value, x.values.to_numpy() if x.is_valid else np.zeros(0, np.int32)) for x in batch.column(ids_col)]
+                yield pa.RecordBatch.from_arrays([pa.array(texts, pa.string()) if n == ids_col else batch.column(n) for n in batch.schema.names], [to if n == ids_col else n for n in batch.schema.names])
 
     schema = ", ".join(f"`{to}` string" if f.name == ids_col else f"`{f.name}` {f.dataType.simpleString()}" for f in encoded.schema)
     return encoded.mapInArrow(decode, schema)

@@ -29,6 +29,24 @@ def test_decoding_gives_the_text_back(documents, dropout):
     assert all(texts[i] == (text or "") for i, text in enumerate(ODD))
 
 
+def test_decoding_replaces_a_column_of_the_same_name(documents):
+    encoded = encode_texts(documents(["a b", None]), default_model()).withColumn("text", F.lit("other"))
+    decoded = decode_texts(encoded, default_model())
+    assert decoded.columns.count("text") == 1
+    assert {r["text"] for r in decoded.where("doc_id is not null").collect()} == {"a b", ""}
+
+
+@pytest.mark.parametrize("dropout", [0.0, 0.2])
+def test_both_ways_of_merging_agree(monkeypatch, dropout):
+    text = " ".join(["international", "preparation", "understanding", "é日本", "x" * 40, "unbelievably" * 4] * 30)
+    pieces, column = load_pieces(default_model()), pa.array([text, "short", None])
+    together = encode_column(pieces, column, dropout, 3).to_pylist()
+    monkeypatch.setattr("daymart.llm.pieces.SEGMENT_WORDS", 7)
+    assert encode_column(pieces, column, dropout, 3).to_pylist() == together
+    monkeypatch.setattr("daymart.llm.pieces.SIDE_BY_SIDE", 0)  # every word by an agenda of its own
+    assert encode_column(pieces, column, dropout, 3).to_pylist() == together
+
+
 def test_dropout_follows_the_text_alone():
     pieces, text = load_pieces(default_model()), "preparation " * 200
     alone = encode_column(pieces, pa.array([text]), 0.3, 1).to_pylist()[0]

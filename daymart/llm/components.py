@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +11,10 @@ from pyspark.sql import functions as F
 from daymart.sinks.staging import materialize
 
 #: Ordered pairs of nodes in different groups, per row of a key, that are few enough to compare.
-FEW_PAIRS = 8
+#: A comparison of two rows takes far less than another round of joins.
+FEW_PAIRS = 64
+#: Links for each partition, so that small sets of links don't make many nearly empty files.
+PART_LINKS = 500_000
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -23,18 +27,19 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     edges = links.where("a <> b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct()
     edges = materialize(edges)
-    before = None
+    before, parts = None, 1
     while True:
         state = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
         if state == before or not state[0]:
             return edges.select(F.col("u").alias("node"), F.col("v").alias("component"))
-        before = state
-        both = edges.union(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        before, parts = state, max(parts, 1 + state[0] // PART_LINKS)
+        # Once dealt by u, neither the grouping nor the join by u moves rows again.
+        both = edges.union(edges.select(F.col("v").alias("u"), F.col("u").alias("v"))).repartition(parts, "u")
         lowest = both.groupBy("u").agg(F.min("v").alias("m"))
-        large = both.join(lowest, "u").where("v > u").select(F.col("v").alias("u"), F.least("m", "u").alias("v"))
+        large = both.join(lowest, "u").where("v > u").select(F.col("v").alias("u"), F.least("m", "u").alias("v")).repartition(parts, "u")
         lowest = large.groupBy("u").agg(F.min("v").alias("m"))
         small = large.join(lowest, "u").where("v <> m").select(F.col("v").alias("u"), F.col("m").alias("v"))
-        edges = materialize(small.union(lowest).distinct())
+        edges = materialize(small.union(lowest).repartition(parts, "u", "v").distinct())
 
 
 def _with_components(rows: DataFrame, links: DataFrame) -> DataFrame:
@@ -61,8 +66,8 @@ def linked_groups(
     ``members`` has ``key``, ``node`` (rows may repeat) and whatever ``may_link(a, b)`` needs to
     rule out pairs of rows under two aliases. ``verify`` gets distinct pairs ``a < b`` of nodes
     and returns the linked ones. First each node is held against one pivot, the row first by
-    ``rank`` in most of its keys. While keys then hold many pairs from different groups, one
-    member of each group is held against one of the key's largest group, which joins groups
+    ``rank`` in most of its keys. While a key then holds many pairs from different groups, one
+    member of each of its groups is held against one of its largest group, which joins groups
     that had different pivots. At last only pairs that are still in different groups are held
     against each other, so that a large group of copies costs a few comparisons a member. No
     link between groups is lost. Returns ``node`` and ``component`` as `connected_components`.
@@ -82,23 +87,30 @@ def linked_groups(
     )
     tried = materialize(nearest.select(*_ordered("node", "other")).distinct())
     links = materialize(verify(tried))
+    busy, calm = shared, []
     while True:
-        rest = _with_components(shared, links)
+        rest = _with_components(busy, links)
         groups = materialize(rest.groupBy("key", "component").agg(F.count("*").alias("size"), F.min(row).alias("member")))
         keys = groups.groupBy("key").agg(
             F.max(F.struct("size", "member")).alias("largest"),
-            (F.pow(F.sum("size"), F.lit(2)) - F.sum(F.col("size") * F.col("size"))).alias("apart"),
+            (F.pow(F.sum("size"), F.lit(2)) - F.sum(F.col("size") * F.col("size")) > FEW_PAIRS * F.sum("size")).alias("many"),
         )
-        if (keys.agg(F.sum("apart")).first()[0] or 0) <= FEW_PAIRS * rest.count():
+        keys = materialize(keys.select("key", "many", F.when(F.col("many"), F.col("largest.member")).alias("pivot")))
+        calm.append(rest.join(keys.where("not many").select("key"), "key", "left_semi"))
+        keys = keys.where("many")
+        if keys.isEmpty():
             break
-        both = groups.join(keys.select("key", F.col("largest.member").alias("pivot")), "key").alias("x")
+        busy = rest.join(keys.select("key"), "key", "left_semi").drop("component")
+        both = groups.join(keys, "key").alias("x")
         other = (F.col("x.member.node") != F.col("x.pivot.node")) & may_link("x.member", "x.pivot")
         pairs = both.where(other).select(*_ordered("x.member.node", "x.pivot.node")).distinct()
         pairs = materialize(pairs.join(tried, ["a", "b"], "left_anti"))
         found = materialize(verify(pairs))
         tried, links = tried.union(pairs), links.union(found)
         if found.isEmpty():
+            calm.append(rest.join(keys.select("key"), "key", "left_semi"))
             break
+    rest = reduce(DataFrame.union, calm)
     x, y = rest.alias("x"), rest.alias("y")
     apart = (F.col("x.node") < F.col("y.node")) & (F.col("x.component") != F.col("y.component"))
     pairs = (

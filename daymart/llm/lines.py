@@ -105,24 +105,26 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8, least_words: int =
     frequency = spark.sparkContext.broadcast(frequency)
 
     def rarest(batches):
+        sent = np.zeros(0, np.uint64)  # a task sends equal lines once
         for batch in slices(batches, "text"):
             words = find_words(batch.column("text"))
             first = line_words(words)
             hashes = words.hashes()
             exact, own = np.unique(line_hashes(hashes, first)[0], return_index=True)
+            new = ~np.isin(exact, sent, assume_unique=True)
+            exact, own = exact[new], own[new]
+            sent = np.concatenate([sent, exact])
             n = np.diff(first)
             begin, n = first[:-1][n > 0][own], n[n > 0][own]
             long = n >= least_words
             line, keys = rarest_pairs(hashes, begin[long], n[long], frequency.value, similarity)
-            ends = np.searchsorted(line, np.arange(long.sum() + 1)).astype(np.int32)
-            yield pa.RecordBatch.from_arrays([pa.array(exact[long].view(np.int64)), pa.ListArray.from_arrays(ends, keys.view(np.int64))], ["node", "keys"])
+            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(exact[long][line].view(np.int64))], ["key", "node"])
 
-    lines = materialize(docs.select("text").mapInArrow(rarest, "node long, keys array<long>").dropDuplicates(["node"]))
-    keyed = lines.select(F.explode("keys").alias("key"), "node").repartition("key")
+    keyed = docs.select("text").mapInArrow(rarest, "key long, node long").repartition("key")
     ends = keyed.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high"))
-    shared = keyed.join(ends.where("low < high").select("key"), "key")
+    shared = keyed.join(ends.where("low < high").select("key"), "key").distinct()
     kinds = seen.groupBy("node").agg(F.first("near").alias("near"), F.first("n").alias("n"))
-    members = materialize(shared.join(kinds, "node"))
+    members = shared.join(kinds, "node")
 
     def edits(a: str | Column, b: str | Column) -> Column:
         return F.floor(F.greatest(a, b) * (1 - similarity) + 1e-9).cast("int")

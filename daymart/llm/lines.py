@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from daymart.llm.cells import count_cells, flag_cells
@@ -120,9 +120,10 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8, least_words: int =
             line, keys = rarest_pairs(hashes, begin[long], n[long], frequency.value, similarity)
             yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(exact[long][line].view(np.int64))], ["key", "node"])
 
-    keyed = docs.select("text").mapInArrow(rarest, "key long, node long").repartition("key")
-    ends = keyed.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high"))
-    shared = keyed.join(ends.where("low < high").select("key"), "key").distinct()
+    keyed = docs.select("text").mapInArrow(rarest, "key long, node long")
+    same = Window.partitionBy("key")  # one shuffle, where a join with the counts would need the keys twice
+    ends = keyed.withColumn("low", F.min("node").over(same)).withColumn("high", F.max("node").over(same))
+    shared = ends.where("low < high").select("key", "node").distinct()
     kinds = seen.groupBy("node").agg(F.first("near").alias("near"), F.first("n").alias("n"))
     members = shared.join(kinds, "node")
 

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from daymart.sinks.staging import materialize
 
-#: Runs merged into one at each level, and levels, which covers FAN ** LEVELS runs.
-FAN = 16
-LEVELS = 3
+#: Runs that exchange digests with each other in a round, as a power of two, and rounds. There are
+#: 2 ** (BITS * ROUNDS) runs.
+BITS = 4
+ROUNDS = 3
 
 
 def without_spaces(text: Column) -> Column:
@@ -24,10 +25,12 @@ def exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
     Texts are equal when they agree after deleting ASCII white space; null is empty. The
     longest original text stays, of equally long ones the smallest id. Every input partition
-    is a run of digests. Level by level, runs whose numbers agree but for their last base-16
-    digit are merged: each keeps one row per digest with its best copy and the group's size,
-    so a group of any size shrinks before it is brought together. A digest counts as the same
-    only with the same length and a second, independent hash.
+    is a run of digests, numbered in base 16. In each round the 16 runs whose numbers differ in one
+    digit exchange their digests: each gets those whose own number has its digit there, and merges
+    the sorted parts that arrive, keeping one row per digest with its best copy and the group's
+    size. Copies from runs that differ in every digit meet in the last round only, when a group of
+    any size has shrunk to a few rows. A digest counts as the same only with the same length and a
+    second, independent hash.
 
     Returns one row per input row with an id: the id, ``keep_id``, ``group_size``, ``kept``
     and ``text_sha256``. Of repeated rows with the id that stays, all are marked as kept.
@@ -40,10 +43,12 @@ def exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         .select("id", "chars", F.unhex(F.sha2("bare", 256)).alias("digest"), F.struct(F.octet_length("bare"), F.xxhash64("bare")).alias("proof"), F.spark_partition_id().alias("run"))
     )
     best = F.struct((-F.col("chars")).alias("less"), F.col("id").alias("id"))
-    runs = digests.select("digest", "proof", F.pmod("run", F.lit(FAN**LEVELS)).alias("run"), best.alias("best"), F.lit(1).cast("long").alias("size"))
-    for _ in range(LEVELS):
+    runs = digests.select("digest", "proof", F.pmod("run", F.lit(1 << BITS * ROUNDS)).alias("run"), best.alias("best"), F.lit(1).cast("long").alias("size"))
+    for k in range(ROUNDS):
+        digit = ((1 << BITS) - 1) << BITS * k
+        own = F.xxhash64("digest").bitwiseAND(F.lit(digit)).cast("int")
         runs = (
-            runs.withColumn("run", F.shiftright("run", FAN.bit_length() - 1))
+            runs.withColumn("run", F.col("run").bitwiseAND(F.lit(~digit)).bitwiseOR(own))
             .groupBy("run", "digest", "proof")
             .agg(F.min("best").alias("best"), F.sum("size").alias("size"))
         )

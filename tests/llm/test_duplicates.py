@@ -6,6 +6,7 @@ import hashlib
 import random
 
 import numpy as np
+import pytest
 
 from daymart.llm.exact import exact_copies
 from daymart.llm.jaccard import most_shared, ngram_jaccard_groups, part_sizes
@@ -21,6 +22,21 @@ def test_longest_then_smallest_exact_copy_stays(documents):
     assert rows[2]["group_size"] == 4 and rows[6]["text_sha256"] == hashlib.sha256("é".encode()).hexdigest()
 
 
+@pytest.mark.parametrize("complete", [True, False])
+def test_copies_from_many_runs_meet_in_the_last_round(spark, monkeypatch, complete):
+    draw = random.Random(6)
+    texts = [" " * draw.randrange(4) + "abcdefg"[: draw.randrange(8)] for _ in range(3000)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(300)
+    same = {}
+    for i, text in enumerate(texts):
+        same.setdefault(text.strip(), []).append((-len(text), i))
+    if not complete:  # without the last round, runs 0-255 and 256-299 haven't met
+        monkeypatch.setattr("daymart.llm.exact.range", lambda n: range(n - 1), raising=False)
+    found = {(r["doc_id"], r["keep_id"], r["group_size"]) for r in exact_copies(rows).collect()}
+    expected = {(i, min(same[t.strip()])[1], len(same[t.strip()])) for i, t in enumerate(texts)}
+    assert (found == expected) == complete
+
+
 def test_groups_equal_all_pairs_compared(documents):
     draw = random.Random(3)
     base = [draw.choice(WORDS) for _ in range(60)]

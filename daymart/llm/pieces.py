@@ -30,14 +30,13 @@ _NONE = np.int32(1 << 30)
 @dataclass
 class Pieces:
     """A BPE vocabulary: ``char`` gives the id of a code point, or minus the code point less 1
-    if it has none; ``pairs`` are the sorted pairs of ids that merge, ``merged`` what into,
+    if it has none; ``pairs`` finds what two ids merge into, see `find_merged`;
     ``rank`` the order in which ids are preferred and ``ids`` the ids by that order. ``alone``
     are bytes of ASCII characters that never merge. ``data`` and ``offsets`` spell the ids."""
 
     size: int
     char: np.ndarray
-    pairs: np.ndarray
-    merged: np.ndarray
+    pairs: list[tuple[np.ndarray, np.ndarray]]
     rank: np.ndarray
     ids: np.ndarray
     byte: np.ndarray
@@ -46,6 +45,36 @@ class Pieces:
     offsets: np.ndarray
 
 
+_SPREAD = np.uint64(0x9E3779B97F4A7C15)
+
+
+def _slot(pairs: np.ndarray, table: int) -> np.ndarray:
+    """A pair's place in one of the tables of 2**20."""
+    return ((pairs.view(np.uint64) ^ np.uint64(table << 40)) * _SPREAD >> np.uint64(44)).view(np.int64)
+
+
+def merge_tables(merges: dict[int, int]) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Tables of pairs and what they merge into. A pair whose place is taken goes into the next."""
+    pairs, merged, tables = np.array(list(merges), np.int64), np.array(list(merges.values()), np.int32), []
+    while len(pairs):
+        slot = _slot(pairs, len(tables))
+        _, own = np.unique(slot, return_index=True)
+        keys, values = np.full(1 << 20, -1), np.zeros(1 << 20, np.int32)
+        keys[slot[own]], values[slot[own]] = pairs[own], merged[own]
+        tables.append((keys, values))
+        pairs, merged = np.delete(pairs, own), np.delete(merged, own)
+    return tables
+
+
+def find_merged(tables: list[tuple[np.ndarray, np.ndarray]], pairs: np.ndarray) -> np.ndarray:
+    """What each pair merges into, or -1. Three look-ups take less time than a binary search."""
+    found = np.full(pairs.shape, -1, np.int32)
+    for k, (keys, values) in enumerate(tables):
+        slot = _slot(pairs, k)
+        found = np.where(keys[slot] == pairs, values[slot], found)
+    return found
+
+
 def load_pieces(path: str) -> Pieces:
     """Read a SentencePiece BPE model with byte fallback whose pieces hold the space mark only
     in front."""
@@ -70,22 +99,19 @@ def load_pieces(path: str) -> Pieces:
     ids = np.array(sorted(range(size), key=lambda i: (-model.get_score(i), i)), np.int32)
     rank = np.empty(size, np.int32)
     rank[ids] = np.arange(size)
-    pairs = np.array(sorted(merges), np.int64)
     spelt = [b"" if model.is_control(i) else n.replace(SPACE, " ").encode() for i, n in enumerate(names)]
     for b, i in enumerate(byte.tolist()):
         spelt[i] = bytes([b])
     alone = np.array([b < 128 and b != 32 and chr(b) not in joined for b in range(256)])
     offsets = np.concatenate([[0], np.cumsum([len(x) for x in spelt])])
-    return Pieces(size, char, pairs, np.array([merges[k] for k in pairs.tolist()], np.int32), rank, ids, byte, alone, np.frombuffer(b"".join(spelt), np.uint8), offsets)
+    return Pieces(size, char, merge_tables(merges), rank, ids, byte, alone, np.frombuffer(b"".join(spelt), np.uint8), offsets)
 
 
 def candidates(pieces: Pieces, left: np.ndarray, right: np.ndarray, key: np.ndarray, start: np.ndarray, dropout: float) -> np.ndarray:
     """The rank of what two neighbours merge into, or `_NONE`. A merge is skipped when the hash
     of its word's key, its place and its result falls below ``dropout``."""
-    wanted = left.astype(np.int64) * pieces.size + right
-    at = np.minimum(np.searchsorted(pieces.pairs, wanted), len(pieces.pairs) - 1)
-    good = (pieces.pairs[at] == wanted) & (left >= 0) & (right >= 0)
-    merged = pieces.merged[at]
+    merged = find_merged(pieces.pairs, np.where((left >= 0) & (right >= 0), left.astype(np.int64) * pieces.size + right, -2))
+    good = merged >= 0
     if dropout:
         draw = mix(key ^ mix(merged.astype(np.uint64) * np.uint64(1 << 32) + start.astype(np.uint64) + np.uint64(1)))
         good &= (draw >> np.uint64(11)).astype(np.float64) * 2.0**-53 >= dropout
@@ -143,11 +169,10 @@ def merge_by_agenda(pieces: Pieces, symbols: np.ndarray, key: np.uint64, dropout
     return [s for s in symbols if s is not None]
 
 
-def segment(pieces: Pieces, words: list[bytes], keys: np.ndarray, dropout: float) -> tuple[np.ndarray, np.ndarray]:
-    """The ids of each word, one after another, and where each word's begin."""
-    codes = np.frombuffer(b"".join(words).decode().encode("utf-32-le"), np.uint32)
-    sizes = np.array([len(w) for w in words])
-    joined = np.frombuffer(b"".join(words), np.uint8)
+def segment(pieces: Pieces, joined: np.ndarray, sizes: np.ndarray, keys: np.ndarray, dropout: float) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of each word, one after another, and where each word's begin. ``joined`` are the
+    words' bytes and ``sizes`` how many of them each word has."""
+    codes = np.frombuffer(joined.tobytes().decode().encode("utf-32-le"), np.uint32)
     points = np.concatenate([[0], np.cumsum((joined & 0xC0) != 0x80)])
     first = points[np.concatenate([[0], np.cumsum(sizes)])]
     symbols, n = pieces.char[codes], np.diff(first)
@@ -196,12 +221,16 @@ def encode_column(pieces: Pieces, column: pa.Array, dropout: float = 0.0, seed:
         place = (np.arange(len(keys)) - np.repeat(first[:-1], n)).astype(np.uint64)
         texts = np.add.reduceat(mix(keys + place), first[:-1][n > 0])
         keys = mix(mix(keys + np.uint64(seed % (1 << 32))) + mix(np.repeat(texts, n[n > 0]) + place))
-    keys, at, which = np.unique(keys, return_index=True, return_inverse=True)
-    text = data.tobytes()
+        at = which = np.arange(len(keys))
+    else:
+        keys, at, which = np.unique(keys, return_index=True, return_inverse=True)
     ids, begin = [np.zeros(0, np.int32)], [np.zeros(1, np.int64)]
     for k in range(0, len(keys), SEGMENT_WORDS):
         some = at[k : k + SEGMENT_WORDS]
-        made, ends_at = segment(pieces, [text[a:b] for a, b in zip(starts[some].tolist(), ends[some].tolist(), strict=True)], keys[k : k + SEGMENT_WORDS], dropout)
+        sizes = ends[some] - starts[some]
+        before = np.cumsum(sizes) - sizes
+        joined = data[np.arange(sizes.sum()) + np.repeat(starts[some] - before, sizes)]
+        made, ends_at = segment(pieces, joined, sizes, keys[k : k + SEGMENT_WORDS], dropout)
         ids.append(made)
         begin.append(ends_at[1:] + begin[-1][-1])
     ids, begin = np.concatenate(ids), np.concatenate(begin)

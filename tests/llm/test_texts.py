@@ -15,10 +15,11 @@ from daymart.llm.archives import read_archives, write_archives
 from daymart.llm.chat import format_reply_trees, read_turns
 from daymart.llm.decontamination import contaminated
 from daymart.llm.language_model import score_texts
-from daymart.llm.personal_data import find_personal_data, strict_spans
+from daymart.llm.personal_data import find_personal_data, luhn, strict_spans, train_detector
 from daymart.llm.pieces import decode_ids, decode_texts, default_model, encode_column, encode_texts, load_pieces
 from daymart.llm.toxicity import score_toxicity, train_toxicity
 
+WORDS = [a + b for a in ("pay", "card", "for", "by", "old") for b in ("", "s", "ing", "er", "ment", "able", "ful", "ly")]
 ODD = ["The  quick fox\n\tran", None, "", " ", "▁mark é 日本 🎉 \x00", "x" * 5000, "again and again " * 200]
 
 
@@ -167,3 +168,21 @@ def test_strict_spans_equal_the_plain_pattern(documents):
         assert [s[1:] for s in strict_spans(text)[0] if s[0] == "email"] == [m.span() for m in plain.finditer(text)]
     rows = {r["doc_id"]: [s["kind"] for s in r["spans"]] for r in find_personal_data(documents(texts), None).collect()}
     assert rows == {0: ["email", "email"], 1: ["ip", "ip"], 2: ["email"], 3: ["card", "phone"], 4: [], None: []}
+
+
+def test_trees_accept_loose_spellings_and_reject_look_alikes(spark):
+    # Made-up addresses, and made-up card numbers with a right check digit.
+    numbers = [str(4111 * 10**11 + 7919 * i * i) for i in range(300)]
+    cards = [n + next(d for d in "0123456789" if luhn(n + d)) for n in numbers]
+    hosts = [f"reach user{i}.name@mail{i % 7}.example.org or {i % 250}.{i % 31}.0.{i % 200} soon, {WORDS[i % 40]} {c}" for i, c in enumerate(cards)]
+    model = train_detector(spark.createDataFrame([(t,) for t in hosts], "text string"))
+    assert set(model.least) == {"email", "ip", "card", "phone"} and model.least["phone"] > 1  # no examples
+    texts = ["pay 4111.1111.1111.1111", "pay 4111.1111.1111.1112", "or 10[.]0[.]0[.]1", "or 300[.]0[.]0[.]1", "reach user9.name [at] mail1 [dot] example [dot] org", "we met (at) home.Then", None]
+    found = find_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), model).collect()
+    spans = {r["doc_id"]: [s["kind"] for s in r["spans"]] for r in found}
+    assert spans == {0: ["card"], 1: [], 2: ["ip"], 3: [], 4: ["email"], 5: [], 6: []}
+    assert all(r["strict"] == [] for r in found)
+
+
+def test_no_examples_train_no_trees(spark):
+    assert train_detector(spark.createDataFrame([("plain words",), (None,)], "text string")) is None

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import heapq
 import os
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -49,8 +49,8 @@ _SPREAD = np.uint64(0x9E3779B97F4A7C15)
 
 
 def _slot(pairs: np.ndarray, table: int) -> np.ndarray:
-    """A pair's place in one of the tables of 2**20."""
-    return ((pairs.view(np.uint64) ^ np.uint64(table << 40)) * _SPREAD >> np.uint64(44)).view(np.int64)
+    """A pair's place in one of the tables of 2**18."""
+    return ((pairs.view(np.uint64) ^ np.uint64(table << 40)) * _SPREAD >> np.uint64(46)).view(np.int64)
 
 
 def merge_tables(merges: dict[int, int]) -> list[tuple[np.ndarray, np.ndarray]]:
@@ -59,7 +59,7 @@ def merge_tables(merges: dict[int, int]) -> list[tuple[np.ndarray, np.ndarray]]:
     while len(pairs):
         slot = _slot(pairs, len(tables))
         _, own = np.unique(slot, return_index=True)
-        keys, values = np.full(1 << 20, -1), np.zeros(1 << 20, np.int32)
+        keys, values = np.full(1 << 18, -1), np.zeros(1 << 18, np.int32)
         keys[slot[own]], values[slot[own]] = pairs[own], merged[own]
         tables.append((keys, values))
         pairs, merged = np.delete(pairs, own), np.delete(merged, own)
@@ -272,7 +272,8 @@ def encode_texts(docs: DataFrame, model: str, dropout: float = 0.0, seed: int =
 def decode_texts(encoded: DataFrame, model: str, ids_col: str = "pieces", to: str = "text") -> DataFrame:
     """Replace a column of ids by ``to``, the text they spell; null gives an empty text. Other
     columns and all rows stay as they are; one named ``to`` is replaced."""
-    pieces = encoded.sparkSession.sparkContext.broadcast(load_pieces(model))
+    # Decoding needs the spellings alone.
+    pieces = encoded.sparkSession.sparkContext.broadcast(replace(load_pieces(model), pairs=[], char=np.zeros(0, np.int32)))
     encoded = encoded.select(*[c for c in encoded.columns if c == ids_col or c != to])
 
     def decode(batches):

@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 from daymart.sinks.staging import materialize
 
 #: Ordered pairs of nodes in different groups, per row of a key, that are few enough to compare.
-#: A comparison of two rows takes far less than another round of joins.
-FEW_PAIRS = 64
+FEW_PAIRS = 8
 #: Links for each partition, so that small sets of links don't make many nearly empty files.
 PART_LINKS = 500_000
 
@@ -60,6 +59,7 @@ def linked_groups(
     may_link: Callable[[str, str], Column],
     verify: Callable[[DataFrame], DataFrame],
     rank: str,
+    few_pairs: int = FEW_PAIRS,
 ) -> DataFrame:
     """Connected groups among rows that share a ``key``, without listing all pairs of a group.
 
@@ -70,7 +70,8 @@ def linked_groups(
     member of each of its groups is held against one of its largest group, which joins groups
     that had different pivots. At last only pairs that are still in different groups are held
     against each other, so that a large group of copies costs a few comparisons a member. No
-    link between groups is lost. Returns ``node`` and ``component`` as `connected_components`.
+    link between groups is lost. ``few_pairs`` for each row of a key are left to that last step; the
+    cheaper ``verify`` is, the more are worth it. Returns ``node`` and ``component`` as `connected_components`.
     """
     row = F.struct(rank, "node", *[c for c in members.columns if c not in ("key", "node", rank)])
     ends = members.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high"))
@@ -93,13 +94,16 @@ def linked_groups(
         groups = materialize(rest.groupBy("key", "component").agg(F.count("*").alias("size"), F.min(row).alias("member")))
         keys = groups.groupBy("key").agg(
             F.max(F.struct("size", "member")).alias("largest"),
-            (F.pow(F.sum("size"), F.lit(2)) - F.sum(F.col("size") * F.col("size")) > FEW_PAIRS * F.sum("size")).alias("many"),
+            F.sum("size").alias("rows"),
+            (F.pow(F.sum("size"), F.lit(2)) - F.sum(F.col("size") * F.col("size"))).alias("apart"),
         )
-        keys = materialize(keys.select("key", "many", F.when(F.col("many"), F.col("largest.member")).alias("pivot")))
-        calm.append(rest.join(keys.where("not many").select("key"), "key", "left_semi"))
-        keys = keys.where("many")
-        if keys.isEmpty():
+        many = F.col("apart") > few_pairs * F.col("rows")
+        keys = materialize(keys.select("key", "rows", "apart", many.alias("many"), F.when(many, F.col("largest.member")).alias("pivot")))
+        if (keys.agg(F.sum("apart") - few_pairs * F.sum("rows")).first()[0] or 0) <= 0:
+            calm.append(rest)
             break
+        calm.append(rest.join(keys.where("not many").select("key"), "key", "left_semi"))
+        keys = keys.where("many").select("key", "pivot")
         busy = rest.join(keys.select("key"), "key", "left_semi").drop("component")
         both = groups.join(keys, "key").alias("x")
         other = (F.col("x.member.node") != F.col("x.pivot.node")) & may_link("x.member", "x.pivot")

@@ -165,7 +165,7 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8, least_words: int =
         both = both.withColumn("most", edits(F.char_length("x"), F.char_length("y")))
         return both.where(F.expr("levenshtein(x, y, most) >= 0")).select("a", "b")
 
-    groups = linked_groups(members, may_link, verify, rank="near")
+    groups = linked_groups(members, may_link, verify, rank="near", few_pairs=64)
     named = seen.select("id", "line", "node").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     named = materialize(named.groupBy("id", "line").agg(F.min("component").alias("component")))
     stays = named.groupBy("component").agg(F.min(F.struct("id", "line")).alias("stays"))

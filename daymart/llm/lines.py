@@ -179,12 +179,14 @@ def without_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: st
     without an id and null texts stay as they are; rows with the same id lose the same lines.
     """
     found = repeated_lines(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")), similarity)
-    gone = found.groupBy(F.col("id").alias("_gone_id")).agg(F.collect_set("line").alias("_gone"))
-    kept = F.filter(F.split(F.col(text_col), "\n"), lambda _, i: ~F.array_contains("_gone", i.cast("long")))
-    joined = docs.join(gone, docs[id_col] == F.col("_gone_id"), "left")
-    text = F.when(F.col("_gone").isNull(), F.col(text_col)).otherwise(F.array_join(kept, "\n"))
+    lines = "_" * (max(map(len, docs.columns)) + 1)  # no column has this name
+    owner = lines + "id"
+    gone = found.groupBy(F.col("id").alias(owner)).agg(F.collect_set("line").alias(lines))
+    kept = F.filter(F.split(F.col(text_col), "\n"), lambda _, i: ~F.array_contains(lines, i.cast("long")))
+    joined = docs.join(gone, docs[id_col] == F.col(owner), "left")
+    text = F.when(F.col(lines).isNull(), F.col(text_col)).otherwise(F.array_join(kept, "\n"))
     columns = [text.alias(c) if c == text_col else F.col(f"`{c}`") for c in docs.columns if c != "removed_lines"]
-    return joined.select(*columns, F.coalesce(F.size("_gone"), F.lit(0)).cast("long").alias("removed_lines"))
+    return joined.select(*columns, F.coalesce(F.size(lines), F.lit(0)).cast("long").alias("removed_lines"))
 
 
 def documents_by_line(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -78,6 +78,11 @@ def test_one_occurrence_of_a_line_stays(documents):
     assert exact <= rows and len(rows) == 7
 
 
+def test_lines_of_a_table_with_underscored_columns(spark):
+    docs = spark.createDataFrame([(1, "a b\nc", "x"), (2, "A  b", "y")], "doc_id long, text string, _gone string")
+    assert {tuple(r) for r in without_repeated_lines(docs).collect()} == {(1, "a b\nc", "x", 0), (2, "", "y", 1)}
+
+
 def edit_distance(x: list[str], y: list[str]) -> int:
     row = list(range(len(y) + 1))
     for i, a in enumerate(x, 1):

@@ -10,17 +10,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daymart.llm.toxicity import fold
-from daymart.llm.words import Words, find_words, slices, span_hashes, take_spans
+from daymart.llm.words import Words, find_words, mix, slices, span_hashes, take_spans
 from daymart.sinks.staging import materialize
 
 #: Bytes of text that are counted and scored together, which bounds a task's memory.
 BATCH_BYTES = 16 << 20
 #: Bytes of text whose contexts are looked up at once.
 SLICE_BYTES = 1 << 20
-#: Context bytes at most; with the next byte they fill 40 bits.
-ORDER = 4
+#: Context bytes at most; with the next byte they fill 56 bits.
+LONGEST = 6
+#: Context bytes unless asked otherwise.
+ORDER = 5
 #: Parts into which contexts are dealt by their last two bytes.
 PARTS = 1024
+#: Runs of contexts that are merged at once.
+RUNS = 64
 _SPACE, _END = 0x20, 0x0A
 
 
@@ -79,10 +83,10 @@ def byte_codes(words: Words, order: int) -> tuple[np.ndarray, np.ndarray]:
 def code_scores(codes: np.ndarray, trie: Trie) -> np.ndarray:
     """The log10 probability of each byte after its context. The longest context that was seen
     predicts the byte or escapes to the next shorter one, which leaves out the bytes that the
-    longer one has; an escape weighs as much as the number of different next bytes."""
+    longer one has. Each different next byte gives half of one occurrence to the escape."""
     score = np.zeros(len(codes))
     left = np.arange(len(codes))
-    gone = np.zeros(len(codes))
+    gone, gone_kinds = np.zeros(len(codes)), np.zeros(len(codes))
     for k in range(len(trie.grams) - 1, -1, -1):
         code = codes[left] & ((1 << 8 * (k + 1)) - 1)
         context, total, kinds, excluded = trie.contexts[k]
@@ -90,31 +94,126 @@ def code_scores(codes: np.ndarray, trie: Trie) -> np.ndarray:
             continue
         at, known = _find(context, code >> 8)
         gram, seen = _find(trie.grams[k][0], code)
-        count, rest = trie.grams[k][1][gram], total[at] - gone
-        whole = np.where(known, rest + kinds[at], 1)
-        score[left] += np.log10(np.where(seen, count, np.where(known, kinds[at], 1)) / whole)
+        fresh = np.where(known, kinds[at] - gone_kinds, 0)
+        rest = np.where(fresh > 0, total[at] - gone, 1)
+        score[left] += np.log10(np.where(seen, trie.grams[k][1][gram] - 0.5, np.where(fresh > 0, fresh / 2, 1)) / rest)
         gone = np.where(known, excluded[at], gone)[~seen]
+        gone_kinds = np.where(known, kinds[at], gone_kinds)[~seen]
         left = left[~seen]
     score[left] -= np.log10(257)
     return score
 
 
+def merge_counts(codes: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """One sorted run of distinct codes with their summed counts from several such runs."""
+    joined = np.concatenate(codes)
+    order = np.argsort(joined, kind="stable")  # quick on runs that are sorted already
+    joined = joined[order]
+    first = np.flatnonzero(np.append(True, joined[1:] != joined[:-1])[: len(joined)])
+    return joined[first], np.add.reduceat(np.concatenate(counts)[order], first) if len(first) else np.zeros(0, np.int64)
+
+
+def distinct_codes(table: pa.Table, order: int) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted codes of all bytes in ``text``, and how often each is in texts to ``learn``."""
+    found = []
+    for part in slices(table.select(["text", "learn"]).combine_chunks().to_batches(), "text", SLICE_BYTES):
+        codes, begin = byte_codes(find_words(part.column("text")), order)
+        learn = np.repeat(np.array(part.column("learn")), np.diff(begin))
+        found.append(np.unique(codes[learn], return_counts=True))
+        other = np.unique(codes[~learn])
+        found.append((other, np.zeros(len(other), np.int64)))
+    return merge_counts(*zip(*found, strict=True))
+
+
+def code_parts(codes: np.ndarray) -> np.ndarray:
+    """The part that each code belongs to, the same for all contexts with the same last two bytes."""
+    return (mix(((codes >> 8) & 0xFFFF).astype(np.uint64) + np.uint64(1)) % np.uint64(PARTS)).astype(np.int32)
+
+
+def pack(values: np.ndarray) -> bytes:
+    """Numbers as compressed bytes, all first bytes first, which sorted ones repeat."""
+    return pa.compress(np.ascontiguousarray(values.view(np.uint8).reshape(-1, values.itemsize).T), "zstd", asbytes=True)
+
+
+def unpack(data: bytes, size: int, kind: type) -> np.ndarray:
+    width = np.dtype(kind).itemsize
+    raw = pa.decompress(data, size * width, "zstd", asbytes=True)
+    return np.ascontiguousarray(np.frombuffer(raw, np.uint8).reshape(width, size).T).view(kind).ravel()
+
+
+_RUN = "part int, run int, size int, codes binary, counts binary"
+_PRICED = "part int, run int, size int, codes binary, prices binary"
+
+
+def _merge_runs(table: pa.Table) -> pa.Table:
+    """The runs of one part and the same ``above`` as one run."""
+    rows = table.to_pylist()
+    codes, counts = merge_counts([unpack(r["codes"], r["size"], np.int64) for r in rows], [unpack(r["counts"], r["size"], np.int64) for r in rows])
+    return pa.table({"part": pa.array([rows[0]["part"]], pa.int32()), "run": pa.array([rows[0]["above"]], pa.int32()), "size": pa.array([len(codes)], pa.int32()), "codes": [pack(codes)], "counts": [pack(counts)]})
+
+
+def _hand_down(runs: pa.Table, merged: pa.Table) -> pa.Table:
+    """The runs with the prices that their codes have in the run they were merged into."""
+    top = merged.to_pylist()[0]
+    codes, prices = unpack(top["codes"], top["size"], np.int64), unpack(top["prices"], top["size"], np.float64)
+    own = [pack(prices[np.searchsorted(codes, unpack(r["codes"], r["size"], np.int64))]) for r in runs.select(["size", "codes"]).to_pylist()]
+    return runs.select(["part", "run", "size", "codes"]).append_column("prices", pa.array(own, pa.binary()))
+
+
+def price_codes(runs: DataFrame, width: int, order: int) -> DataFrame:
+    """The log10 probability of every code in every run, learnt from the counts of all runs.
+
+    ``runs`` has a row for each part and run (0 to ``width`` - 1). Runs are merged `RUNS` at a
+    time until each part has one. Its contexts are priced once, and the prices go back the same
+    way, so that no task holds more than `RUNS` runs of a part, however many there are.
+    """
+    levels = [runs.withColumn("above", F.floor(F.col("run") / RUNS).cast("int"))]
+    while width > 1:
+        merged = materialize(levels[-1].groupBy("part", "above").applyInArrow(_merge_runs, _RUN))
+        levels.append(merged.withColumn("above", F.floor(F.col("run") / RUNS).cast("int")))
+        width = -(-width // RUNS)
+    top = levels.pop().drop("above")
+
+    def pairs(batches):
+        for batch in batches:
+            for row in batch.to_pylist():
+                codes, where = np.unique(unpack(row["codes"], row["size"], np.int64) & 0xFFFF, return_inverse=True)
+                counts = np.bincount(where, unpack(row["counts"], row["size"], np.int64), len(codes))
+                yield pa.RecordBatch.from_arrays([pa.array(codes), pa.array(counts)], ["code", "c"])
+
+    # At most 65,536 rows, however much text there is.
+    short = top.mapInArrow(pairs, "code long, c double").groupBy("code").agg(F.sum("c").alias("c")).where("c > 0").toArrow()
+    low = runs.sparkSession.sparkContext.broadcast(build_trie(np.array(short["code"], np.int64), np.array(short["c"], np.float64), 1))
+
+    def price(batches):
+        """Contexts with the same last two bytes are together, with all that they escape to."""
+        for batch in batches:
+            for row in batch.to_pylist():
+                codes, n = unpack(row["codes"], row["size"], np.int64), unpack(row.pop("counts"), row["size"], np.int64)
+                row["prices"] = pack(code_scores(codes, build_trie(codes[n > 0], n[n > 0].astype(float), order, low.value)))
+                yield pa.RecordBatch.from_pylist([row], pa.schema([("part", pa.int32()), ("run", pa.int32()), ("size", pa.int32()), ("codes", pa.binary()), ("prices", pa.binary())]))
+
+    priced = top.mapInArrow(price, _PRICED)
+    for below in reversed(levels):
+        priced = below.groupBy("part", "above").cogroup(priced.groupBy("part", "run")).applyInArrow(_hand_down, _PRICED)
+    return priced
+
+
 def score_texts(docs: DataFrame, order: int = ORDER) -> DataFrame:
     """Score whole texts by a model learnt from some of them.
 
     ``docs`` has ``id``, ``text`` (null: empty) and ``learn``, true for the texts to learn from;
     other columns are ignored, rows may repeat. The model predicts every byte of a text from up
-    to ``order`` (at most 4) bytes before it, across words, by how often the learnt texts go on
+    to ``order`` (2 to 6) bytes before it, across words, by how often the learnt texts go on
     like this. Tokens, for comparison, are the lower-cased words and one end for each text.
 
     Texts are dealt into batches of about `BATCH_BYTES`. Each batch gets the prices of its own
-    distinct tokens and contexts from all texts by a join, so no task or driver holds the model.
+    distinct tokens and contexts from all texts, so no task or driver holds the model.
     Returns ``id``, ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score`` (log10 by single
     tokens, each count plus 0.1) and ``score`` (log10 by the model).
     """
-    if not 2 <= order <= ORDER:
-        raise ValueError(f"order must be 2 to {ORDER}")
-    spark = docs.sparkSession
+    if not 2 <= order <= LONGEST:
+        raise ValueError(f"order must be 2 to {LONGEST}")
     docs = docs.select("id", F.coalesce("text", F.lit("")).alias("text"), F.coalesce("learn", F.lit(False)).alias("learn"))
     size = docs.agg(F.sum(F.octet_length("text") + 64)).first()[0] or 0
     batches = size // BATCH_BYTES + 1
@@ -123,47 +222,35 @@ def score_texts(docs: DataFrame, order: int = ORDER) -> DataFrame:
     def count(table: pa.Table) -> pa.Table:
         texts, learn = table["text"].combine_chunks(), np.array(table["learn"])
         words = find_words(texts)
-        hashes = words.hashes()
-        _, first, which = np.unique(hashes, return_index=True, return_inverse=True)
+        _, first, which = np.unique(words.hashes(), return_index=True, return_inverse=True)
         n = np.bincount(which, np.repeat(learn, words.counts()), len(first)).astype(np.int64)
         tokens = take_spans(words.data, words.starts[first], words.ends[first])
         tokens = pa.concat_arrays([tokens, pa.array([b""], pa.binary())])
-        found = []
-        for part in slices(table.select(["text", "learn"]).combine_chunks().to_batches(), "text", SLICE_BYTES):
-            codes, begin = byte_codes(find_words(part.column("text")), order)
-            codes, which = np.unique(codes, return_inverse=True)
-            found.append((codes, np.bincount(which, np.repeat(np.array(part.column("learn")), np.diff(begin)), len(codes))))
-        codes, which = np.unique(np.concatenate([c for c, _ in found]), return_inverse=True)
-        times = np.bincount(which, np.concatenate([t for _, t in found]), len(codes)).astype(np.int64)
+        codes, times = distinct_codes(table, order)
+        parts = code_parts(codes)
+        by_part = np.argsort(parts, kind="stable")
+        own, begin = np.unique(parts[by_part], return_index=True)
+        runs = np.split(by_part, begin[1:])
+        blank = len(tokens), len(runs)
         return pa.table({
-            "batch": pa.array(np.full(len(tokens) + len(codes), table["batch"][0].as_py(), np.int32)),
-            "token": pa.concat_arrays([tokens, pa.nulls(len(codes), pa.binary())]),
-            "code": pa.concat_arrays([pa.nulls(len(tokens), pa.int64()), pa.array(codes)]),
-            "n": np.concatenate([n, [learn.sum()], times]),
+            "run": pa.array(np.full(sum(blank), table["batch"][0].as_py(), np.int32)),
+            "token": pa.concat_arrays([tokens, pa.nulls(blank[1], pa.binary())]),
+            "n": pa.concat_arrays([pa.array(np.append(n, learn.sum())), pa.nulls(blank[1], pa.int64())]),
+            "part": pa.concat_arrays([pa.nulls(blank[0], pa.int32()), pa.array(own)]),
+            "size": pa.concat_arrays([pa.nulls(blank[0], pa.int32()), pa.array([len(r) for r in runs], pa.int32())]),
+            "codes": pa.concat_arrays([pa.nulls(blank[0], pa.binary()), pa.array([pack(codes[r]) for r in runs], pa.binary())]),
+            "counts": pa.concat_arrays([pa.nulls(blank[0], pa.binary()), pa.array([pack(times[r]) for r in runs], pa.binary())]),
         })
 
-    counts = dealt.groupBy("batch").applyInArrow(count, "batch int, token binary, code long, n long")
-    counts = materialize(counts.groupBy("token", "code").agg(F.sum("n").alias("c"), F.collect_list("batch").alias("batches")))
-    tokens, codes = counts.where("token is not null"), counts.where("code is not null")
-
-    # At most 65,536 rows, however much text there is.
-    pairs = codes.where("c > 0").groupBy(F.col("code").bitwiseAND(0xFFFF).alias("code")).agg(F.sum("c").alias("c")).toArrow()
-    low = spark.sparkContext.broadcast(build_trie(np.array(pairs["code"], np.int64), np.array(pairs["c"], np.float64), 1))
-
-    def price(part: pa.Table) -> pa.Table:
-        """Contexts with the same last two bytes are together, with all that they escape to."""
-        codes, n = np.array(part["code"], np.int64), np.array(part["c"], np.float64)
-        scores = code_scores(codes, build_trie(codes[n > 0], n[n > 0], order, low.value))
-        return pa.table({"code": part["code"], "batches": part["batches"].cast(pa.list_(pa.int32())), "score": scores})
-
-    part = F.pmod(F.xxhash64(F.shiftright("code", 8).bitwiseAND(0xFFFF)), F.lit(PARTS)).alias("part")
-    spelt = codes.select(part, "code", "c", "batches").groupBy("part").applyInArrow(price, "code long, batches array<int>, score double")
-
-    total, known = tokens.where("c > 0").agg(F.sum("c"), F.count("*")).first()
+    counts = materialize(dealt.groupBy("batch").applyInArrow(count, "run int, token binary, n long, part int, size int, codes binary, counts binary"))
+    tokens = counts.where("token is not null").select(F.col("run").alias("batch"), "token", "n")
+    totals = materialize(tokens.groupBy("token").agg(F.sum("n").alias("c")))
+    total, known = totals.where("c > 0").agg(F.sum("c"), F.count("*")).first()
     total = total or 0
     whole = float(np.log10(total + 0.1 * (known + 1)))
-    priced = tokens.select(F.explode("batches").alias("batch"), "token", F.lit(None).cast("long").alias("code"), (F.col("c") > 0).alias("known"), (F.log10(F.col("c") + 0.1) - whole).alias("price"))
-    priced = priced.union(spelt.select(F.explode("batches"), F.lit(None).cast("binary"), "code", F.lit(None).cast("boolean"), "score"))
+    runs = price_codes(counts.where("part is not null").select("part", "run", "size", "codes", "counts"), batches, order)
+    priced = tokens.join(totals, "token").select("batch", "token", (F.col("c") > 0).alias("known"), (F.log10(F.col("c") + 0.1) - whole).alias("price"), F.lit(None).cast("int").alias("part"), F.lit(None).cast("int").alias("size"), F.lit(None).cast("binary").alias("prices"))
+    priced = priced.union(runs.select("run", F.lit(None).cast("binary"), F.lit(None).cast("boolean"), F.lit(None).cast("double"), "part", "size", "prices"))
 
     def score(texts: pa.Table, prices: pa.Table) -> pa.Table:
         words = find_words(texts["text"].combine_chunks())
@@ -182,10 +269,10 @@ def score_texts(docs: DataFrame, order: int = ORDER) -> DataFrame:
             sums = np.full(len(texts), each[end])
             sums[full] += np.add.reduceat(each[which], words.first[:-1][full]) if full.any() else 0
             out[name] = sums
-        rest = prices.filter(prices["code"].is_valid())
-        codes, each = np.array(rest["code"], np.int64), np.array(rest["price"], np.float64)
-        order_ = np.argsort(codes)
-        codes, each = codes[order_], each[order_]
+        codes, _ = distinct_codes(texts, order)
+        rows = prices.filter(prices["part"].is_valid()).select(["part", "size", "prices"]).sort_by("part").to_pylist()
+        each = np.empty(len(codes))
+        each[np.argsort(code_parts(codes), kind="stable")] = np.concatenate([unpack(r["prices"], r["size"], np.float64) for r in rows])
         sums = []
         for part in slices(texts.select(["text"]).combine_chunks().to_batches(), "text", SLICE_BYTES):
             wanted, begin = byte_codes(find_words(part.column("text")), order)

@@ -114,30 +114,34 @@ def test_base_score_follows_its_formula(spark):
         assert (r["n_tokens"], r["n_known"], r["train_tokens"]) == (len(own), sum(c[w] > 0 for w in own), n) and r["score"] < 0
 
 
-def test_every_byte_is_predicted_from_those_before_it(spark):
-    texts = {1: "the cat sat on the mat", 2: "The cat  ate", 3: None, 4: "the cat sat on a zebra é"}
-    docs = spark.createDataFrame([(i, t, i != 4) for i, t in texts.items()], "id long, text string, learn boolean")
-    data = {i: b"\0" * 4 + "".join(w + " " for w in (t or "").lower().split()).encode() + b"\n" for i, t in texts.items()}
+@pytest.mark.parametrize(("order", "batch_bytes"), [(4, 1 << 20), (6, 40)])
+def test_every_byte_is_predicted_from_those_before_it(spark, monkeypatch, order, batch_bytes):
+    monkeypatch.setattr("daymart.llm.language_model.BATCH_BYTES", batch_bytes)  # the small one makes many batches
+    monkeypatch.setattr("daymart.llm.language_model.RUNS", 3)
+    texts = {1: "the cat sat on the mat", 2: "The cat  ate", 3: None, 4: "the cat sat on a zebra é", 5: "a cat", 6: "", 7: "on the mat"}
+    held = (4, 7)
+    docs = spark.createDataFrame([(i, t, i not in held) for i, t in texts.items()], "id long, text string, learn boolean")
+    data = {i: b"\0" * order + "".join(w + " " for w in (t or "").lower().split()).encode() + b"\n" for i, t in texts.items()}
     after: dict = {}
-    for i in (1, 2, 3):
-        for at in range(4, len(data[i])):
-            for k in range(5):
+    for i in set(texts) - set(held):
+        for at in range(order, len(data[i])):
+            for k in range(order + 1):
                 after.setdefault(data[i][at - k : at], Counter())[data[i][at]] += 1
 
     def chance(context: bytes, byte: int) -> float:
         made, gone = 1.0, set()
-        for k in range(5):
-            seen = after.get(context[k:], Counter())
-            whole = sum(n for b, n in seen.items() if b not in gone) + len(seen)
+        for k in range(order + 1):
+            seen = {b: n for b, n in after.get(context[k:], Counter()).items() if b not in gone}
             if byte in seen:
-                return made * seen[byte] / whole
-            made *= len(seen) / whole if seen else 1
+                return made * (seen[byte] - 0.5) / sum(seen.values())
+            made *= len(seen) / 2 / sum(seen.values()) if seen else 1
             gone |= set(seen)
         return made / 257
 
-    for r in score_texts(docs).collect():
-        own = data[r["id"]]
-        assert math.isclose(r["score"], sum(math.log10(chance(own[at - 4 : at], own[at])) for at in range(4, len(own))), rel_tol=1e-9)
+    scores = {r["id"]: r["score"] for r in score_texts(docs, order).collect()}
+    assert set(scores) == set(texts)
+    for i, own in data.items():
+        assert math.isclose(scores[i], sum(math.log10(chance(own[at - order : at], own[at])) for at in range(order, len(own))), rel_tol=1e-9)
 
 
 def test_varied_corpora_keep_long_contexts(spark):

@@ -269,14 +269,16 @@ def score_texts(docs: DataFrame, order: int = ORDER) -> DataFrame:
             sums = np.full(len(texts), each[end])
             sums[full] += np.add.reduceat(each[which], words.first[:-1][full]) if full.any() else 0
             out[name] = sums
-        codes, _ = distinct_codes(texts, order)
+        found = []
+        for part in slices(texts.select(["text"]).combine_chunks().to_batches(), "text", SLICE_BYTES):
+            codes, begin = byte_codes(find_words(part.column("text")), order)
+            codes, where = np.unique(codes, return_inverse=True)
+            found.append((codes, where.astype(np.int32), begin[:-1]))
+        codes = np.unique(np.concatenate([codes for codes, _, _ in found]))
         rows = prices.filter(prices["part"].is_valid()).select(["part", "size", "prices"]).sort_by("part").to_pylist()
         each = np.empty(len(codes))
         each[np.argsort(code_parts(codes), kind="stable")] = np.concatenate([unpack(r["prices"], r["size"], np.float64) for r in rows])
-        sums = []
-        for part in slices(texts.select(["text"]).combine_chunks().to_batches(), "text", SLICE_BYTES):
-            wanted, begin = byte_codes(find_words(part.column("text")), order)
-            sums.append(np.add.reduceat(each[np.searchsorted(codes, wanted)], begin[:-1]))
+        sums = [np.add.reduceat(each[np.searchsorted(codes, own)][where], begin) for own, where, begin in found]
         return pa.table(out | {"known": out["known"].round().astype(np.int64), "score": np.concatenate(sums)})
 
     kind = dict(docs.dtypes)["id"]

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daymart.llm.toxicity import fold
-from daymart.llm.words import Words, find_words, mix, slices, span_hashes, take_spans
+from daymart.llm.words import Words, find_words, mix, slices, take_spans
 from daymart.sinks.staging import materialize
 
 #: Bytes of text that are counted and scored together, which bounds a task's memory.
@@ -21,11 +21,15 @@ SLICE_BYTES = 1 << 20
 LONGEST = 6
 #: Context bytes unless asked otherwise.
 ORDER = 5
-#: Parts into which contexts are dealt by their last two bytes.
+#: Parts into which contexts are dealt by their last two bytes; as many hold the tokens.
 PARTS = 1024
 #: Runs of contexts that are merged at once.
 RUNS = 64
 _SPACE, _END = 0x20, 0x0A
+#: The token that ends a text, among hashes of words.
+_LAST = 0
+#: Beside pairs of bytes: all tokens learnt, and the different ones among them.
+_TOTAL, _KINDS = -1, -2
 
 
 @dataclass
@@ -130,6 +134,16 @@ def code_parts(codes: np.ndarray) -> np.ndarray:
     return (mix(((codes >> 8) & 0xFFFF).astype(np.uint64) + np.uint64(1)) % np.uint64(PARTS)).astype(np.int32)
 
 
+def token_counts(hashes: np.ndarray, learn: np.ndarray, ends: int) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted tokens of a batch by their hashes, and how often each is in texts to learn."""
+    tokens, which = np.unique(np.append(hashes.view(np.int64), _LAST), return_inverse=True)
+    return tokens, np.bincount(which, np.append(learn, ends), len(tokens)).astype(np.int64)
+
+
+def token_parts(tokens: np.ndarray) -> np.ndarray:
+    return (tokens.view(np.uint64) % np.uint64(PARTS)).astype(np.int32) + PARTS
+
+
 def pack(values: np.ndarray) -> bytes:
     """Numbers as compressed bytes, all first bytes first, which sorted ones repeat."""
     return pa.compress(np.ascontiguousarray(values.view(np.uint8).reshape(-1, values.itemsize).T), "zstd", asbytes=True)
@@ -160,8 +174,9 @@ def _hand_down(runs: pa.Table, merged: pa.Table) -> pa.Table:
     return runs.select(["part", "run", "size", "codes"]).append_column("prices", pa.array(own, pa.binary()))
 
 
-def price_codes(runs: DataFrame, width: int, order: int) -> DataFrame:
-    """The log10 probability of every code in every run, learnt from the counts of all runs.
+def price_codes(runs: DataFrame, width: int, order: int) -> tuple[DataFrame, int, int]:
+    """The log10 probability of every code and the count of every token in every run, learnt
+    from all runs; also the number of all tokens and of different ones.
 
     ``runs`` has a row for each part and run (0 to ``width`` - 1). Runs are merged `RUNS` at a
     time until each part has one. Its contexts are priced once, and the prices go back the same
@@ -177,26 +192,32 @@ def price_codes(runs: DataFrame, width: int, order: int) -> DataFrame:
     def pairs(batches):
         for batch in batches:
             for row in batch.to_pylist():
-                codes, where = np.unique(unpack(row["codes"], row["size"], np.int64) & 0xFFFF, return_inverse=True)
-                counts = np.bincount(where, unpack(row["counts"], row["size"], np.int64), len(codes))
+                counts = unpack(row["counts"], row["size"], np.int64)
+                if row["part"] < PARTS:
+                    codes, where = np.unique(unpack(row["codes"], row["size"], np.int64) & 0xFFFF, return_inverse=True)
+                    counts = np.bincount(where, counts, len(codes))
+                else:
+                    codes, counts = np.array([_TOTAL, _KINDS]), np.array([counts.sum(), (counts > 0).sum()], np.float64)
                 yield pa.RecordBatch.from_arrays([pa.array(codes), pa.array(counts)], ["code", "c"])
 
-    # At most 65,536 rows, however much text there is.
+    # At most 65,538 rows, however much text there is.
     short = top.mapInArrow(pairs, "code long, c double").groupBy("code").agg(F.sum("c").alias("c")).where("c > 0").toArrow()
-    low = runs.sparkSession.sparkContext.broadcast(build_trie(np.array(short["code"], np.int64), np.array(short["c"], np.float64), 1))
+    short_codes, short_counts = np.array(short["code"], np.int64), np.array(short["c"], np.float64)
+    total, kinds = (int(short_counts[short_codes == k].sum()) for k in (_TOTAL, _KINDS))
+    low = runs.sparkSession.sparkContext.broadcast(build_trie(short_codes[short_codes >= 0], short_counts[short_codes >= 0], 1))
 
     def price(batches):
         """Contexts with the same last two bytes are together, with all that they escape to."""
         for batch in batches:
             for row in batch.to_pylist():
                 codes, n = unpack(row["codes"], row["size"], np.int64), unpack(row.pop("counts"), row["size"], np.int64)
-                row["prices"] = pack(code_scores(codes, build_trie(codes[n > 0], n[n > 0].astype(float), order, low.value)))
+                row["prices"] = pack(n.astype(float) if row["part"] >= PARTS else code_scores(codes, build_trie(codes[n > 0], n[n > 0].astype(float), order, low.value)))
                 yield pa.RecordBatch.from_pylist([row], pa.schema([("part", pa.int32()), ("run", pa.int32()), ("size", pa.int32()), ("codes", pa.binary()), ("prices", pa.binary())]))
 
     priced = top.mapInArrow(price, _PRICED)
     for below in reversed(levels):
         priced = below.groupBy("part", "above").cogroup(priced.groupBy("part", "run")).applyInArrow(_hand_down, _PRICED)
-    return priced
+    return priced, total, kinds
 
 
 def score_texts(docs: DataFrame, order: int = ORDER) -> DataFrame:
@@ -207,7 +228,7 @@ def score_texts(docs: DataFrame, order: int = ORDER) -> DataFrame:
     to ``order`` (2 to 6) bytes before it, across words, by how often the learnt texts go on
     like this. Tokens, for comparison, are the lower-cased words and one end for each text.
 
-    Texts are dealt into batches of about `BATCH_BYTES`. Each batch gets the prices of its own
+    Words are told apart by 64-bit hashes. Texts are dealt into batches of about `BATCH_BYTES`. Each batch gets the prices of its own
     distinct tokens and contexts from all texts, so no task or driver holds the model.
     Returns ``id``, ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score`` (log10 by single
     tokens, each count plus 0.1) and ``score`` (log10 by the model).
@@ -220,54 +241,41 @@ def score_texts(docs: DataFrame, order: int = ORDER) -> DataFrame:
     dealt = docs.withColumn("batch", F.pmod(F.xxhash64("id", F.octet_length("text")), F.lit(batches)).cast("int")).repartition(batches, "batch")
 
     def count(table: pa.Table) -> pa.Table:
-        texts, learn = table["text"].combine_chunks(), np.array(table["learn"])
-        words = find_words(texts)
-        _, first, which = np.unique(words.hashes(), return_index=True, return_inverse=True)
-        n = np.bincount(which, np.repeat(learn, words.counts()), len(first)).astype(np.int64)
-        tokens = take_spans(words.data, words.starts[first], words.ends[first])
-        tokens = pa.concat_arrays([tokens, pa.array([b""], pa.binary())])
+        learn = np.array(table["learn"])
+        words = find_words(table["text"].combine_chunks())
+        tokens, n = token_counts(words.hashes(), np.repeat(learn, words.counts()), learn.sum())
         codes, times = distinct_codes(table, order)
-        parts = code_parts(codes)
-        by_part = np.argsort(parts, kind="stable")
-        own, begin = np.unique(parts[by_part], return_index=True)
-        runs = np.split(by_part, begin[1:])
-        blank = len(tokens), len(runs)
-        return pa.table({
-            "run": pa.array(np.full(sum(blank), table["batch"][0].as_py(), np.int32)),
-            "token": pa.concat_arrays([tokens, pa.nulls(blank[1], pa.binary())]),
-            "n": pa.concat_arrays([pa.array(np.append(n, learn.sum())), pa.nulls(blank[1], pa.int64())]),
-            "part": pa.concat_arrays([pa.nulls(blank[0], pa.int32()), pa.array(own)]),
-            "size": pa.concat_arrays([pa.nulls(blank[0], pa.int32()), pa.array([len(r) for r in runs], pa.int32())]),
-            "codes": pa.concat_arrays([pa.nulls(blank[0], pa.binary()), pa.array([pack(codes[r]) for r in runs], pa.binary())]),
-            "counts": pa.concat_arrays([pa.nulls(blank[0], pa.binary()), pa.array([pack(times[r]) for r in runs], pa.binary())]),
-        })
-
-    counts = materialize(dealt.groupBy("batch").applyInArrow(count, "run int, token binary, n long, part int, size int, codes binary, counts binary"))
-    tokens = counts.where("token is not null").select(F.col("run").alias("batch"), "token", "n")
-    totals = materialize(tokens.groupBy("token").agg(F.sum("n").alias("c")))
-    total, known = totals.where("c > 0").agg(F.sum("c"), F.count("*")).first()
-    total = total or 0
-    whole = float(np.log10(total + 0.1 * (known + 1)))
-    runs = price_codes(counts.where("part is not null").select("part", "run", "size", "codes", "counts"), batches, order)
-    priced = tokens.join(totals, "token").select("batch", "token", (F.col("c") > 0).alias("known"), (F.log10(F.col("c") + 0.1) - whole).alias("price"), F.lit(None).cast("int").alias("part"), F.lit(None).cast("int").alias("size"), F.lit(None).cast("binary").alias("prices"))
-    priced = priced.union(runs.select("run", F.lit(None).cast("binary"), F.lit(None).cast("boolean"), F.lit(None).cast("double"), "part", "size", "prices"))
+        rows = []
+        for keys, counts, parts in ((codes, times, code_parts(codes)), (tokens, n, token_parts(tokens))):
+            by_part = np.argsort(parts, kind="stable")
+            own, begin = np.unique(parts[by_part], return_index=True)
+            rows += [(part, len(at), pack(keys[at]), pack(counts[at])) for part, at in zip(own, np.split(by_part, begin[1:]), strict=True)]
+        part, size, keys, counts = zip(*rows, strict=True)
+        run = np.full(len(rows), table["batch"][0].as_py(), np.int32)
+        return pa.table({"part": pa.array(part, pa.int32()), "run": run, "size": pa.array(size, pa.int32()), "codes": pa.array(keys, pa.binary()), "counts": pa.array(counts, pa.binary())})
+
+    runs = materialize(dealt.groupBy("batch").applyInArrow(count, _RUN))
+    priced, total, kinds = price_codes(runs, batches, order)
+    priced = priced.select(F.col("run").alias("batch"), "part", "size", "prices")
+    whole = float(np.log10(total + 0.1 * (kinds + 1)))
 
     def score(texts: pa.Table, prices: pa.Table) -> pa.Table:
+        rows = prices.select(["part", "size", "prices"]).sort_by("part").to_pylist()
+
+        def priced_in(parts: np.ndarray, rows: list[dict]) -> np.ndarray:
+            each = np.empty(len(parts))
+            each[np.argsort(parts, kind="stable")] = np.concatenate([unpack(r["prices"], r["size"], np.float64) for r in rows])
+            return each
+
         words = find_words(texts["text"].combine_chunks())
-        own = prices.filter(prices["token"].is_valid())
-        table = own["token"].combine_chunks()
-        _, offsets, data = table.buffers()
-        offsets = np.frombuffer(offsets, np.int32)[table.offset : table.offset + len(table) + 1].astype(np.int64)
-        keys = span_hashes(np.frombuffer(data, np.uint8) if data else np.zeros(0, np.uint8), offsets[:-1], offsets[1:])
-        end = int(np.flatnonzero(np.diff(offsets) == 0)[0])
-        order_ = np.argsort(keys)
-        which = order_[np.searchsorted(keys, words.hashes(), sorter=order_)]
+        tokens, which = np.unique(np.append(words.hashes().view(np.int64), _LAST), return_inverse=True)
+        c = priced_in(token_parts(tokens), [r for r in rows if r["part"] >= PARTS])
         out = {"id": texts["id"], "n_tokens": words.counts() + 1}
         full = words.counts() > 0
-        for name, column in (("known", "known"), ("base", "price")):
-            each = np.array(own[column], np.float64)
-            sums = np.full(len(texts), each[end])
-            sums[full] += np.add.reduceat(each[which], words.first[:-1][full]) if full.any() else 0
+        for name, each in (("known", c > 0), ("base", np.log10(c + 0.1) - whole)):
+            each = each[which].astype(float)
+            sums = np.full(len(texts), each[-1])
+            sums[full] += np.add.reduceat(each[:-1], words.first[:-1][full]) if full.any() else 0
             out[name] = sums
         found = []
         for part in slices(texts.select(["text"]).combine_chunks().to_batches(), "text", SLICE_BYTES):
@@ -275,9 +283,7 @@ def score_texts(docs: DataFrame, order: int = ORDER) -> DataFrame:
             codes, where = np.unique(codes, return_inverse=True)
             found.append((codes, where.astype(np.int32), begin[:-1]))
         codes = np.unique(np.concatenate([codes for codes, _, _ in found]))
-        rows = prices.filter(prices["part"].is_valid()).select(["part", "size", "prices"]).sort_by("part").to_pylist()
-        each = np.empty(len(codes))
-        each[np.argsort(code_parts(codes), kind="stable")] = np.concatenate([unpack(r["prices"], r["size"], np.float64) for r in rows])
+        each = priced_in(code_parts(codes), [r for r in rows if r["part"] < PARTS])
         sums = [np.add.reduceat(each[np.searchsorted(codes, own)][where], begin) for own, where, begin in found]
         return pa.table(out | {"known": out["known"].round().astype(np.int64), "score": np.concatenate(sums)})
 

@@ -23,6 +23,7 @@ from daymart.sinks.staging import materialize, new_run_folder
 DATA, INDEX = "archive/data.warc.gz", "indexes/index.cdxj"
 #: Compressed bytes of neighbouring records that one read fetches.
 READ_BYTES = 4 << 20
+_WARC = (".warc.gz", ".warc")
 _SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 RECORDS = "record_id string, uri string, record_type string, refers_to string, payload_digest string, payload_bytes long, payload binary"
 
@@ -105,7 +106,7 @@ def write_archives(pages: DataFrame, folder: str, date: str | None = None, least
 def members(file: pa.NativeFile) -> dict[str, tuple[int, int]]:
     """Where the stored members of a ZIP file lie: first byte and size by name, from its
     central directory, whose place and large sizes may be in ZIP64 records. Compressed
-    members can't be read in place and are left out."""
+    members can't be read in place: WARC files among them are an error, others are left out."""
     size = file.size()
     tail = file.read_at(min(size, 65_557), max(0, size - 65_557))
     end = tail.rfind(b"PK\x05\x06")
@@ -129,6 +130,8 @@ def members(file: pa.NativeFile) -> dict[str, tuple[int, int]]:
         if method == zipfile.ZIP_STORED:
             own_name, own_extra = struct.unpack("<HH", file.read_at(4, offset + 26))
             found[name] = (offset + 30 + own_name + own_extra, packed)
+        elif name.endswith(_WARC):
+            raise ValueError(f"{name} is compressed inside its ZIP file and can't be read in place")
         at += 46 + name_n + extra_n + note_n
     return found
 
@@ -138,7 +141,7 @@ def ranges(file: pa.NativeFile) -> Iterator[tuple[int, int]]:
     archive has an index, each WARC member as one range where it has none."""
     found = members(file)
     for name, (begin, size) in found.items():
-        if not name.endswith(".warc.gz") or not size:
+        if not name.endswith(_WARC) or not size:
             continue
         if name != DATA or INDEX not in found:
             yield begin, begin + size
@@ -156,8 +159,11 @@ def ranges(file: pa.NativeFile) -> Iterator[tuple[int, int]]:
             yield begin + low, begin + high
 
 
-def records(file: pa.NativeFile, begin: int, end: int) -> Iterator[dict]:
-    """The response and revisit records between two bytes, each a gzip member of its own."""
+def _parts(file: pa.NativeFile, begin: int, end: int) -> Iterator[bytes]:
+    """The gzip members between two bytes, unpacked, or all of it where it isn't packed."""
+    if file.read_at(5, begin) == b"WARC/":
+        yield file.read_at(end - begin, begin)
+        return
     at, ahead = begin, b""
     while at < end or ahead:
         unpack, parts = zlib.decompressobj(31), []
@@ -169,25 +175,40 @@ def records(file: pa.NativeFile, begin: int, end: int) -> Iterator[dict]:
                     raise ValueError("a record ends before its gzip member does")
             parts.append(unpack.decompress(ahead))
             ahead = unpack.unused_data
-        head, _, block = b"".join(parts).partition(b"\r\n\r\n")
-        fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
-        if fields["WARC-Type"] not in ("response", "revisit"):
-            continue
-        http, _, payload = block[: int(fields["Content-Length"])].partition(b"\r\n\r\n")
-        digest = fields["WARC-Payload-Digest"].removeprefix("sha1:")
-        stated = re.search(rb"(?im)^content-length: *(\d+)", http)
-        revisit = fields["WARC-Type"] == "revisit"
-        if not revisit and base32_sha1(payload) != digest:
-            raise ValueError(f"the payload of {fields['WARC-Record-ID']} doesn't have its digest")
-        yield {
-            "record_id": fields["WARC-Record-ID"].strip("<>"),
-            "uri": fields["WARC-Target-URI"],
-            "record_type": fields["WARC-Type"],
-            "refers_to": fields.get("WARC-Refers-To", "").strip("<>") or None,
-            "payload_digest": digest,
-            "payload_bytes": int(stated[1]) if revisit and stated else len(payload),
-            "payload": None if revisit else payload,
-        }
+        yield b"".join(parts)
+
+
+def records(file: pa.NativeFile, begin: int, end: int) -> Iterator[dict]:
+    """The response and revisit records between two bytes, mostly each a gzip member of its own.
+    Without a stated SHA-1, a response gets that of its payload and a revisit has none."""
+    for part in _parts(file, begin, end):
+        at = 0
+        while (stop := part.find(b"\r\n\r\n", at)) >= 0:
+            lines = part[at:stop].decode().split("\r\n")[1:]
+            fields = {name: value.strip() for name, _, value in (line.partition(":") for line in lines)}
+            block = part[stop + 4 : stop + 4 + int(fields["Content-Length"])]
+            at = stop + 4 + len(block) + 4
+            if fields["WARC-Type"] not in ("response", "revisit"):
+                continue
+            http, _, payload = block.partition(b"\r\n\r\n")
+            algorithm, _, digest = fields.get("WARC-Payload-Digest", "").rpartition(":")
+            digest = digest if algorithm == "sha1" else None
+            stated = re.search(rb"(?im)^content-length: *(\d+)", http)
+            revisit = fields["WARC-Type"] == "revisit"
+            if not revisit:
+                own = base32_sha1(payload)
+                if digest not in (None, own):
+                    raise ValueError(f"the payload of {fields['WARC-Record-ID']} doesn't have its digest")
+                digest = own
+            yield {
+                "record_id": fields["WARC-Record-ID"].strip("<>"),
+                "uri": fields["WARC-Target-URI"],
+                "record_type": fields["WARC-Type"],
+                "refers_to": fields.get("WARC-Refers-To", "").strip("<>") or None,
+                "payload_digest": digest,
+                "payload_bytes": int(stated[1]) if revisit and stated else len(payload),
+                "payload": None if revisit else payload,
+            }
 
 
 def read_archives(paths: DataFrame, payloads: bool = True) -> DataFrame:

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import gzip
 import math
 import re
+import zipfile
 from collections import Counter
 
 import numpy as np
@@ -81,6 +83,24 @@ def test_archives_give_pages_back(spark, scratch):
     assert rows["urn:page:1"]["payload_bytes"] == 2 and rows["urn:page:2"]["payload_bytes"] == 0
 
 
+def test_archives_of_other_writers_are_read(spark, scratch):
+    def record(number: int, kind: str, body: bytes) -> bytes:
+        block = b"HTTP/1.1 200 OK\r\n\r\n" + body
+        return f"WARC/1.0\r\nWARC-Type: {kind}\r\nWARC-Record-ID: <urn:x:{number}>\r\nWARC-Target-URI: http://a/{number}\r\nContent-Length: {len(block)}\r\n\r\n".encode() + block + b"\r\n\r\n"
+
+    with zipfile.ZipFile(f"{scratch}/stored.wacz", "w") as archive:
+        archive.writestr("archive/one.warc.gz", gzip.compress(record(1, "response", b"a\r\n\r\nb") + record(2, "request", b"") + record(3, "response", b"")))
+        archive.writestr("archive/two.warc", record(4, "response", b"c") + record(5, "revisit", b""))
+    with zipfile.ZipFile(f"{scratch}/packed.wacz", "w", zipfile.ZIP_DEFLATED) as archive:
+        archive.writestr("archive/one.warc", record(1, "response", b"a"))
+    found = read_archives(spark.createDataFrame([(f"{scratch}/stored.wacz",)], "path string")).collect()
+    payloads = {r["record_id"]: r["payload"] and bytes(r["payload"]) for r in found}
+    assert payloads == {"urn:x:1": b"a\r\n\r\nb", "urn:x:3": b"", "urn:x:4": b"c", "urn:x:5": None}
+    assert {r["record_id"] for r in found if r["payload_digest"] is None} == {"urn:x:5"}
+    with pytest.raises(Exception, match="compressed inside its ZIP file"):
+        read_archives(spark.createDataFrame([(f"{scratch}/packed.wacz",)], "path string")).collect()
+
+
 def test_edited_benchmark_items_are_found(spark):
     item = [f"w{i}" for i in range(20)]
     edited = item[:9] + ["new"] + item[10:14] + item[15:]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -11,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daymart.llm.words import slices
+from daymart.sinks.staging import materialize
 
 KINDS = ("email", "ip", "card", "phone")
 _LOCAL = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789._%+-"
@@ -27,6 +29,12 @@ _LOOSE = {
 }
 #: Words before a span are features by their hash, modulo this.
 CUES = 61
+#: Features are whole numbers below this.
+VALUES = 1000
+#: Gradients are added up in whole numbers of this fraction.
+FINE = 1 << 20
+#: Examples that a task looks at for each tree.
+TASK_EXAMPLES = 500_000
 Span = tuple[str, int, int]
 
 
@@ -164,43 +172,68 @@ class Trees:
         return 1 / (1 + np.exp(-score))
 
 
-def fit_trees(x: np.ndarray, y: np.ndarray, rounds: int = 60, rate: float = 0.3) -> Trees:
-    """Gradient boosting for the logistic loss, with Newton steps in the leaves."""
-    score = np.zeros(len(y))
+def summed(examples: DataFrame, count: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
+    """The sum of ``count(x, y)`` over all examples. Each task sends one array of whole numbers, so
+    that the sum does not depend on how the examples are dealt."""
+
+    def add(batches):
+        total = 0
+        for batch in batches:
+            if len(batch):
+                total = total + count(np.asarray(batch.column("x").flatten()).reshape(len(batch), -1), np.asarray(batch.column("y"))).astype(np.int64)
+        if not np.isscalar(total):
+            yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], ["total"])
+
+    parts = examples.select("x", "y").mapInArrow(add, "total binary").collect()
+    return sum(np.frombuffer(r["total"], np.int64) for r in parts)
+
+
+def best_split(g: np.ndarray, h: np.ndarray) -> tuple[int, int]:
+    """The feature and threshold that lower the loss most, from the sums of gradients and their
+    slopes for each feature and value."""
+    low, weight = np.cumsum(g, axis=1), np.cumsum(h, axis=1)
+    every, all_weight = low[:, -1:], weight[:, -1:]
+    gain = low**2 / (weight + 1) + (every - low) ** 2 / (all_weight - weight + 1) - every**2 / (all_weight + 1)
+    feature, value = np.unravel_index(gain[:, :-1].argmax(), gain[:, :-1].shape)
+    return (int(feature), int(value)) if gain[feature, value] > 1e-9 else (0, VALUES)
+
+
+def fit_trees(examples: DataFrame, rounds: int = 60, rate: float = 0.3) -> Trees:
+    """Gradient boosting for the logistic loss, with Newton steps in the leaves. ``examples`` has
+    ``x``, features below `VALUES`, and ``y``, 0 or 1. Two passes over all of them make a tree."""
     model = Trees(0.0, [], {})
 
-    def split(rows: np.ndarray, g: np.ndarray, h: np.ndarray) -> tuple[int, int]:
-        best, where = 1e-9, (0, int(x[:, 0].max(initial=0)))
-        for f in range(x.shape[1]):
-            value = x[rows, f]
-            sums, weights = np.cumsum(np.bincount(value, g[rows])), np.cumsum(np.bincount(value, h[rows]))
-            if len(sums) > 1:
-                gain = sums**2 / (weights + 1) + (sums[-1] - sums) ** 2 / (weights[-1] - weights + 1) - sums[-1] ** 2 / (weights[-1] + 1)
-                if gain[:-1].max() > best:
-                    best, where = gain[:-1].max(), (f, int(gain[:-1].argmax()))
-        return where
+    def sums(root: tuple[int, int]) -> np.ndarray:
+        """Gradients and their slopes by side of the root, feature and value."""
+
+        def count(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+            p = model.probability(x)
+            side = (x[:, root[0]] > root[1]) * x.shape[1] * VALUES
+            at = (side[:, None] + np.arange(x.shape[1]) * VALUES + x).ravel()
+            weights = (np.repeat(np.rint(v * FINE), x.shape[1]) for v in (y - p, p * (1 - p)))
+            return np.concatenate([np.bincount(at, v, 2 * x.shape[1] * VALUES) for v in weights])
+
+        return summed(examples, count).reshape(2, 2, -1, VALUES) / FINE
 
     for _ in range(rounds):
-        p = 1 / (1 + np.exp(-score))
-        g, h = y - p, p * (1 - p)
-        root = split(np.arange(len(y)), g, h)
-        right = x[:, root[0]] > root[1]
-        low, high = (split(np.flatnonzero(side), g, h) if side.any() else root for side in (~right, right))
-        leaf = 2 * right + np.where(right, x[:, high[0]] > high[1], x[:, low[0]] > low[1])
-        leaves = rate * np.bincount(leaf, g, 4) / (np.bincount(leaf, h, 4) + 1)
-        score += leaves[leaf]
-        model.trees.append((root, low, high, leaves.tolist()))
+        root = best_split(*sums((0, VALUES))[:, 0])
+        sides = sums(root)
+        children, leaves = [], []
+        for g, h in (sides[:, 0], sides[:, 1]):
+            f, t = best_split(g, h)
+            children.append((f, t))
+            leaves += [rate * float(g[f, part].sum() / (h[f, part].sum() + 1)) for part in (slice(t + 1), slice(t + 1, None))]
+        model.trees.append((root, *children, leaves))
     return model
 
 
-def train_detector(docs: DataFrame, sample: int = 20_000, precision: float = 0.98) -> Trees | None:
+def train_detector(docs: DataFrame, precision: float = 0.98) -> Trees | None:
     """Learn which loose spellings are personal data.
 
     The texts' own strict spans are rewritten: as people spell them to be overlooked, which gives
-    examples, and as look-alikes, which gives counterexamples (see `examples_from`). At most
-    ``sample`` different ones of each are used, chosen by a hash. Each kind's threshold is the lowest
-    at which ``precision`` of a held-out fifth is right; a kind for which none is accepts nothing.
-    Returns None without examples.
+    examples, and as look-alikes, which gives counterexamples (see `examples_from`). Every different
+    one is used once. Each kind's threshold is the lowest, in thousandths, at which ``precision`` of a
+    held-out fifth is right; a kind for which none is accepts nothing. Returns None without examples.
     """
 
     def examples(batches):
@@ -211,21 +244,23 @@ def train_detector(docs: DataFrame, sample: int = 20_000, precision: float = 0.9
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array([y for y, _ in rows], pa.int32()), pa.array([x for _, x in rows], pa.list_(pa.int32()))], ["y", "x"])
 
-    found = docs.select("text").mapInArrow(examples, "y int, x array<int>").withColumn("order", F.xxhash64("x", "y"))
-    best = found.groupBy("y", "x", "order").count().orderBy("order")
-    rows = [r for y in (0, 1) for r in best.where(F.col("y") == y).limit(sample).collect()]
-    if len({r["y"] for r in rows}) < 2:
+    found = materialize(docs.select("text").mapInArrow(examples, "y int, x array<int>").distinct())
+    rows, labels = found.agg(F.count("*"), F.count_distinct("y")).first()
+    if labels < 2:
         return None
-    x, y = np.array([r["x"] for r in rows]), np.array([r["y"] for r in rows])
-    held = np.array([r["order"] % 5 == 0 for r in rows])
-    model = fit_trees(x[~held], y[~held])
-    p = model.probability(x[held])
+    found = found.withColumn("held", F.pmod(F.xxhash64("x", "y"), F.lit(5)) == 0)
+    found = materialize(found.coalesce(1 + rows // TASK_EXAMPLES))  # they are read again for every tree
+    model = fit_trees(found.where("not held"))
+
+    def outcomes(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+        at = x[:, 0] * 1001 + (model.probability(x) * 1000).astype(np.int64)
+        return np.concatenate([np.bincount(at[chosen], minlength=len(KINDS) * 1001) for chosen in (y == 1, y >= 0)])
+
+    totals = summed(found.where("held"), outcomes) + np.zeros(2 * len(KINDS) * 1001, np.int64)
+    right, seen = np.cumsum(totals.reshape(2, len(KINDS), 1001)[:, :, ::-1], axis=2)[:, :, ::-1]
     for k, kind in enumerate(KINDS):
-        own = x[held][:, 0] == k
-        order = np.argsort(-p[own])
-        right = np.cumsum(y[held][own][order]) / np.arange(1, own.sum() + 1)
-        enough = np.flatnonzero(right >= precision)
-        model.least[kind] = max(float(p[own][order][enough[-1]]), 0.5) if len(enough) else 1.1
+        enough = np.flatnonzero((seen[k] > 0) & (right[k] >= precision * seen[k]))
+        model.least[kind] = max(float(enough[0]) / 1000, 0.5) if len(enough) else 1.1
     return model
 
 

@@ -13,11 +13,12 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from daymart.llm import personal_data
 from daymart.llm.archives import read_archives, write_archives
 from daymart.llm.chat import format_reply_trees, read_turns
 from daymart.llm.decontamination import contaminated
 from daymart.llm.language_model import score_texts
-from daymart.llm.personal_data import find_personal_data, luhn, strict_spans, train_detector
+from daymart.llm.personal_data import find_personal_data, fit_trees, luhn, strict_spans, summed, train_detector
 from daymart.llm.pieces import decode_ids, decode_texts, default_model, encode_column, encode_texts, load_pieces
 from daymart.llm.toxicity import score_toxicity, train_toxicity
 
@@ -208,5 +209,30 @@ def test_trees_accept_loose_spellings_and_reject_look_alikes(spark):
     assert all(r["strict"] == [] for r in found)
 
 
+def test_trees_learn_from_every_example(spark):
+    # Few of very many examples tell that a value above 7 of the second feature means yes.
+    rows = spark.range(60_000).selectExpr("array(int(id % 4), int(if(id % 1000 = 0, 8, id % 8)), int(id % 997)) x", "int(id % 1000 = 0) y")
+    model = fit_trees(rows.repartition(3), rounds=2)
+    assert model.trees[0][0] == (1, 7)
+    again = fit_trees(rows.repartition(5, "x"), rounds=2)
+    assert again == model  # however the examples are dealt
+    total = summed(rows, lambda x, y: np.array([len(x), y.sum()]))
+    assert total.tolist() == [60_000, 60]
+
+
+def test_detector_uses_more_examples_than_a_task_reads(spark, monkeypatch):
+    # Made-up addresses.
+    hosts = spark.range(3000).selectExpr("concat('host ', id % 250, '.', id % 31, '.0.', id % 200, ' or a', id, '@example.org') text")
+    seen = []
+    fit = personal_data.fit_trees
+    monkeypatch.setattr(personal_data, "TASK_EXAMPLES", 100)
+    monkeypatch.setattr(personal_data, "fit_trees", lambda rows: seen.append(rows.count()) or fit(rows, rounds=1))
+    whole = hosts.repartition(4)
+    assert train_detector(whole) is not None
+    texts = [r["text"] for r in hosts.collect()]
+    different = {(y, tuple(x)) for t in texts for y, x in personal_data.examples_from(t, strict_spans(t)[0])}
+    assert 0.7 * len(different) < seen[0] < 0.9 * len(different)  # all but the held-out fifth
+
+
 def test_no_examples_train_no_trees(spark):
     assert train_detector(spark.createDataFrame([("plain words",), (None,)], "text string")) is None

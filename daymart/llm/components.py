@@ -74,8 +74,9 @@ def linked_groups(
     cheaper ``verify`` is, the more are worth it. Returns ``node`` and ``component`` as `connected_components`.
     """
     row = F.struct(rank, "node", *[c for c in members.columns if c not in ("key", "node", rank)])
-    ends = members.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high"))
-    shared = materialize(members.join(ends.where("low < high").select("key"), "key"))
+    ends = members.groupBy("key").agg(F.min(row).alias("low"), F.max(row).alias("high"), F.count("*").alias("rows"))
+    ends = ends.where((F.col("low.node") != F.col("high.node")) & ((F.col("rows") > 2) | may_link("low", "high")))
+    shared = materialize(members.join(ends.select("key"), "key"))
     pivots = shared.groupBy("key").agg(F.min(row).alias("pivot"))
     nearest = (
         shared.join(pivots, "key")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daymart.llm.cells import count_cells, flag_cells
@@ -13,8 +13,13 @@ from daymart.llm.words import Words, find_words, mix, slices
 from daymart.sinks.staging import materialize
 
 CELLS = 1 << 22
+MARKS = ("mark0", "mark1", "mark2", "mark3")
+#: Sets of up to so many lines are searched for lines that can't be similar to any other.
+SEARCHED = 128
 #: Cells for the frequencies of words.
 FREQUENCIES = 1 << 20
+#: Words of lines for each part of the word pairs, which bounds the memory of the task that gets it.
+PART_WORDS = 5_000_000
 
 
 def line_words(words: Words) -> np.ndarray:
@@ -25,21 +30,29 @@ def line_words(words: Words) -> np.ndarray:
     return np.append(np.searchsorted(words.starts, begins), len(words.starts))
 
 
-def line_hashes(hashes: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each line that has words: a hash of its words in order, and 64 bits of which each
-    word flips one, so that an edited word changes two at most."""
+def line_hashes(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """For each line that has words: a hash of its words in order."""
     n = np.diff(first)
     full = first[:-1][n > 0]
     if not len(full):
-        return np.zeros(0, np.uint64), np.zeros(0, np.uint64)
+        return np.zeros(0, np.uint64)
     place = np.arange(len(hashes), dtype=np.uint64) - np.repeat(full, n[n > 0]).astype(np.uint64)
-    exact = np.add.reduceat(mix(hashes + place), full)
-    return exact, np.bitwise_xor.reduceat(np.uint64(1) << (hashes >> np.uint64(58)), full)
+    return np.add.reduceat(mix(hashes + place), full)
+
+
+def line_marks(hashes: np.ndarray, first: np.ndarray) -> list[np.ndarray]:
+    """For each line that has words: 256 bits, in four numbers, of which each word flips one, so
+    that an edited word changes two at most."""
+    full = first[:-1][np.diff(first) > 0]
+    if not len(full):
+        return [np.zeros(0, np.uint64)] * len(MARKS)
+    bit, number = np.uint64(1) << ((hashes >> np.uint64(56)) & np.uint64(63)), hashes >> np.uint64(62)
+    return [np.bitwise_xor.reduceat(np.where(number == k, bit, np.uint64(0)), full) for k in range(len(MARKS))]
 
 
 def pair_keys(hashes: np.ndarray) -> np.ndarray:
-    """40 bits for each word and the next one; the last word is paired with the first."""
-    return mix(hashes + np.append(hashes[1:], hashes[:1]) * np.uint64(3)) >> np.uint64(24)
+    """64 bits for each word and the next one; the last word is paired with the first."""
+    return mix(hashes + np.append(hashes[1:], hashes[:1]) * np.uint64(3))
 
 
 def most_edits(words: np.ndarray, similarity: float) -> np.ndarray:
@@ -66,12 +79,75 @@ def rarest_pairs(hashes: np.ndarray, begin: np.ndarray, n: np.ndarray, frequency
     at = np.repeat(begin, size) + place
     keys = pair_keys(hashes)[at]
     each = np.log(frequency[hashes % len(frequency)] + 1)
-    keys = keys[np.lexsort((keys, each[at] + each[at + 1], line))]
+    common = np.minimum((each[at] + each[at + 1]) * 24, 2047).astype(np.uint64)
+    # One number to sort by: the line, how common the pair is, and half of its key.
+    order = np.argsort((line.astype(np.uint64) << np.uint64(43)) | (common << np.uint64(32)) | (keys >> np.uint64(32)))
+    keys = keys[order]
     new = (place == 0) | (keys != np.append(keys[:1], keys[:-1])[: len(keys)])
     chosen = new & (place < np.repeat(pairs_needed(int(n.max(initial=0)), similarity)[n], size))
     return line[chosen], keys[chosen]
 
 
+def packed_by_part(keys: np.ndarray, nodes: np.ndarray, parts: int) -> pa.RecordBatch:
+    """Keys and their lines dealt into parts by the keys' upper halves: a row for each part, with the
+    keys' lower halves and the lines as bytes."""
+    part = ((keys >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
+    order = np.argsort(part, kind="stable")
+    names, first = np.unique(part[order], return_index=True)
+    ends = np.append(first, len(order))[1:]
+    low, nodes = keys.astype(np.uint32)[order], nodes[order]
+    packed = [pa.array([x[a:b].tobytes() for a, b in zip(first, ends, strict=True)], pa.binary()) for x in (low, nodes)]
+    return pa.RecordBatch.from_arrays([pa.array(names.astype(np.int64)), *packed], ["part", "keys", "nodes"])
+
+
+def lines_that_meet(part: pa.Table) -> pa.Table:
+    """The sets of different lines that have a key in common, each set once however many keys its
+    lines share: ``key`` names the set."""
+    keys, nodes = (np.frombuffer(b"".join(part.column(c).to_pylist()), t) for c, t in (("keys", np.uint32), ("nodes", np.uint64)))
+    order = np.argsort(keys)
+    same = keys[order][1:] == keys[order][:-1]
+    order = order[np.append(same, False) | np.append(False, same)]  # most keys occur once
+    keys, nodes = keys[order], nodes[order]
+    order = np.lexsort((nodes, keys))
+    keys, nodes = keys[order], nodes[order]
+    new = np.ones(len(keys), bool)
+    new[1:] = (keys[1:] != keys[:-1]) | (nodes[1:] != nodes[:-1])
+    keys, nodes = keys[new], nodes[new]
+    first = np.flatnonzero(np.append(keys[:1] == keys[:1], keys[1:] != keys[:-1]))
+    size = np.diff(np.append(first, len(keys)))
+    names = np.add.reduceat(mix(nodes), first) if len(first) else nodes
+    chosen = np.zeros(len(first), bool)
+    chosen[np.unique(names, return_index=True)[1]] = True
+    chosen &= size > 1
+    found = np.repeat(names[chosen], size[chosen]), nodes[np.repeat(chosen, size)]
+    return pa.table([x.view(np.int64) for x in found], ["key", "node"])
+
+
+def with_partners(part: pa.Table, similarity: float) -> pa.Table:
+    """The lines that may be similar to another one of their set, by their lengths and marks; of
+    large sets, all lines. Repeated rows are left out."""
+    key, node, n = (part.column(c).to_numpy() for c in ("key", "node", "n"))
+    order = np.lexsort((node, key))
+    new = np.ones(len(order), bool)
+    new[1:] = (np.diff(key[order]) != 0) | (np.diff(node[order]) != 0)
+    order = order[new]
+    key, n = key[order], n[order]
+    marks = [part.column(c).to_numpy()[order].view(np.uint64) for c in MARKS]
+    first = np.flatnonzero(np.append(key[:1] == key[:1], np.diff(key) != 0))
+    size = np.diff(np.append(first, len(key)))
+    left = np.repeat(first + size, size) - np.arange(len(key))
+    kept = np.repeat(size > SEARCHED, size)
+    at, step = np.flatnonzero(~kept), 1
+    while len(at := at[left[at] > step]):
+        most = most_edits(np.maximum(n[at], n[at + step]), similarity)
+        close = np.abs(n[at] - n[at + step]) <= most
+        a, most = at[close], most[close]
+        a = a[sum(np.bitwise_count(m[a] ^ m[a + step]).astype(np.int64) for m in marks) <= 2 * most]
+        kept[a] = kept[a + step] = True
+        step += 1
+    return part.take(order[kept]).select(["node", "n", *MARKS, "key"])
+
+
 def repeated_lines(docs: DataFrame, similarity: float = 0.8, least_words: int = 5) -> DataFrame:
     """Find the lines that nearly repeat another one.
 
@@ -92,15 +168,17 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8, least_words: int =
             words = find_words(batch.column("text"))
             first = line_words(words)
             n = np.diff(first)
-            exact, near = line_hashes(words.hashes(), first)
+            hashes = words.hashes()
             lines = np.add.reduceat(words.data == 10, np.minimum(words.offsets[:-1], max(len(words.data) - 1, 0)), dtype=np.int64) if len(words.data) else np.zeros(len(batch), np.int64)
             lines = np.where(np.diff(words.offsets) > 0, lines, 0) + 1
             line = np.arange(len(n)) - np.repeat(np.cumsum(lines) - lines, lines)
             ids = np.repeat(np.array(batch.column("id"), np.int64), lines)
             keep = n > 0
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (ids[keep], line[keep], exact.view(np.int64), near.view(np.int64), n[keep])], ["id", "line", "node", "near", "n"])
+            columns = ids[keep], line[keep], line_hashes(hashes, first).view(np.int64), n[keep], *(m.view(np.int64) for m in line_marks(hashes, first))
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], ["id", "line", "node", "n", *MARKS])
 
-    seen = materialize(docs.mapInArrow(describe, "id long, line long, node long, near long, n long"))
+    kind = ", ".join(f"{c} long" for c in ("node", "n", *MARKS))
+    seen = materialize(docs.mapInArrow(describe, f"id long, line long, {kind}"))
     frequency = count_cells(docs.select("text"), FREQUENCIES, lambda batch: (find_words(batch.column("text")).hashes() % FREQUENCIES).astype(np.int64))
     frequency = spark.sparkContext.broadcast(frequency)
 
@@ -110,7 +188,7 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8, least_words: int =
             words = find_words(batch.column("text"))
             first = line_words(words)
             hashes = words.hashes()
-            exact, own = np.unique(line_hashes(hashes, first)[0], return_index=True)
+            exact, own = np.unique(line_hashes(hashes, first), return_index=True)
             new = ~np.isin(exact, sent, assume_unique=True)
             exact, own = exact[new], own[new]
             sent = np.concatenate([sent, exact])
@@ -118,54 +196,53 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8, least_words: int =
             begin, n = first[:-1][n > 0][own], n[n > 0][own]
             long = n >= least_words
             line, keys = rarest_pairs(hashes, begin[long], n[long], frequency.value, similarity)
-            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(exact[long][line].view(np.int64))], ["key", "node"])
+            yield packed_by_part(keys, exact[long][line], parts)
 
-    keyed = docs.select("text").mapInArrow(rarest, "key long, node long")
-    same = Window.partitionBy("key")  # one shuffle, where a join with the counts would need the keys twice
-    ends = keyed.withColumn("low", F.min("node").over(same)).withColumn("high", F.max("node").over(same))
-    shared = ends.where("low < high").select("key", "node").distinct()
-    kinds = seen.groupBy("node").agg(F.first("near").alias("near"), F.first("n").alias("n"))
-    members = shared.join(kinds, "node")
+    words = seen.where(F.col("n") >= least_words).agg(F.sum("n")).first()[0] or 0
+    parts = 1 + words // PART_WORDS
+    keyed = docs.select("text").mapInArrow(rarest, "part long, keys binary, nodes binary")
+    shared = keyed.groupBy("part").applyInArrow(lines_that_meet, "key long, node long")
+    kinds = seen.groupBy("node").agg(*[F.first(c).alias(c) for c in ("n", *MARKS)])
+    together = shared.join(kinds, "node").groupBy(F.pmod("key", F.lit(parts)).alias("part"))
+    members = materialize(together.applyInArrow(lambda part: with_partners(part, similarity), f"{kind}, key long"))
 
     def edits(a: str | Column, b: str | Column) -> Column:
         return F.floor(F.greatest(a, b) * (1 - similarity) + 1e-9).cast("int")
 
     def may_link(a: str, b: str) -> Column:
-        apart = F.bit_count(F.col(f"{a}.near").bitwiseXOR(F.col(f"{b}.near")))
+        apart = sum(F.bit_count(F.col(f"{a}.{m}").bitwiseXOR(F.col(f"{b}.{m}"))) for m in MARKS)
         most = edits(f"{a}.n", f"{b}.n")
         return (apart <= 2 * most) & (F.abs(F.col(f"{a}.n") - F.col(f"{b}.n")) <= most)
 
+    asked = members.select(F.col("node").alias("key"))
+    wanted = spark.sparkContext.broadcast(flag_cells(asked, CELLS))
+
+    def spell(batches):
+        """Each word as one of a million letters."""
+        sent = np.zeros(0, np.uint64)
+        for batch in slices(batches, "text"):
+            words = find_words(batch.column("text"))
+            first = line_words(words)
+            hashes = words.hashes()
+            exact, own = np.unique(line_hashes(hashes, first), return_index=True)
+            new = wanted.value[exact.view(np.int64) % CELLS] & ~np.isin(exact, sent, assume_unique=True)
+            exact, own = exact[new], own[new]
+            sent = np.concatenate([sent, exact])
+            letters = (hashes % np.uint64(0x100000)).astype(np.uint32) + np.uint32(0x10000)
+            full = np.flatnonzero(np.diff(first))[own]
+            lines = [letters[a:b].tobytes().decode("utf-32-le") for a, b in zip(first[full], first[full + 1], strict=True)]
+            yield pa.RecordBatch.from_arrays([pa.array(exact.view(np.int64)), pa.array(lines, pa.string())], ["node", "line"])
+
+    text = docs.select("text").mapInArrow(spell, "node long, line string").repartition(parts, "node")
+    text = materialize(text.join(asked.select(F.col("key").alias("node")).distinct(), "node", "left_semi").dropDuplicates(["node"]))
+
     def verify(pairs: DataFrame) -> DataFrame:
-        """Edit distances by word: each word is spelt as one of a million letters."""
-        asked = pairs.select(F.explode(F.array("a", "b")).alias("key"))
-        wanted = spark.sparkContext.broadcast(flag_cells(asked, CELLS))
-
-        def texts(batches):
-            sent = set()
-            for batch in slices(batches, "text"):
-                words = find_words(batch.column("text"))
-                first = line_words(words)
-                hashes = words.hashes()
-                exact, _ = line_hashes(hashes, first)
-                letters = (hashes % np.uint64(0x100000)).astype(np.uint32) + np.uint32(0x10000)
-                full = np.flatnonzero(np.diff(first))
-                nodes = exact.view(np.int64)
-                rows = []
-                for i in np.flatnonzero(wanted.value[nodes % CELLS]):
-                    if (node := int(nodes[i])) not in sent:
-                        sent.add(node)
-                        line = letters[first[full[i]] : first[full[i] + 1]]
-                        rows.append((node, line.tobytes().decode("utf-32-le")))
-                if rows:
-                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows, strict=True)], ["node", "line"])
-
-        text = docs.select("text").mapInArrow(texts, "node long, line string")
-        text = materialize(text.join(asked.select(F.col("key").alias("node")).distinct(), "node").dropDuplicates(["node"]))
+        """Edit distances by word."""
         both = pairs.join(text.toDF("a", "x"), "a").join(text.toDF("b", "y"), "b")
         both = both.withColumn("most", edits(F.char_length("x"), F.char_length("y")))
         return both.where(F.expr("levenshtein(x, y, most) >= 0")).select("a", "b")
 
-    groups = linked_groups(members, may_link, verify, rank="near", few_pairs=64)
+    groups = linked_groups(members, may_link, verify, rank="mark0", few_pairs=64)
     named = seen.select("id", "line", "node").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     named = materialize(named.groupBy("id", "line").agg(F.min("component").alias("component")))
     stays = named.groupBy("component").agg(F.min(F.struct("id", "line")).alias("stays"))

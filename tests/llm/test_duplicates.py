@@ -6,11 +6,12 @@ import hashlib
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from daymart.llm.exact import exact_copies
 from daymart.llm.jaccard import most_shared, ngram_jaccard_groups, part_sizes
-from daymart.llm.lines import without_repeated_lines
+from daymart.llm.lines import MARKS, line_marks, lines_that_meet, packed_by_part, with_partners, without_repeated_lines
 
 WORDS = [f"word{i}" for i in range(300)]
 
@@ -113,6 +114,29 @@ def test_repeated_lines_equal_all_pairs_compared(documents):
     assert {r["doc_id"] for r in found} == {i for i, first in enumerate(group) if i != first}
 
 
+def part_of(keys: list[int], nodes: list[int]) -> pa.Table:
+    return pa.Table.from_batches([packed_by_part(np.array(keys, np.uint64), np.array(nodes, np.uint64), 1)])
+
+
+def test_lines_meet_once_however_many_keys_they_share():
+    found = lines_that_meet(part_of([1, 2, 1, 2, 3, 3, 3, 4, 5, 5], [7, 7, 8, 8, 7, 8, 9, 9, 6, 6])).to_pylist()
+    sets: dict[int, set[int]] = {}
+    for r in found:
+        sets.setdefault(r["key"], set()).add(r["node"])
+    assert len(found) == 5 and sorted(map(sorted, sets.values())) == [[7, 8], [7, 8, 9]]
+
+
+def test_lines_without_a_possible_partner_are_left_out(monkeypatch):
+    draw = np.random.default_rng(2)
+    lines = [draw.integers(0, 2**64, size=100, dtype=np.uint64) for _ in range(3)]
+    lines.append(np.concatenate([lines[0][:80], lines[1][:20]]))  # a fifth of the words replaced
+    marks = line_marks(np.concatenate(lines), np.arange(0, 401, 100))
+    columns = {"key": [5] * 4, "node": [-3, 1, 2, 3], "n": [100] * 4} | {c: m.view(np.int64) for c, m in zip(MARKS, marks, strict=True)}
+    assert with_partners(pa.table(columns), 0.8).column("node").to_pylist() == [-3, 3]
+    monkeypatch.setattr("daymart.llm.lines.SEARCHED", 3)
+    assert with_partners(pa.table(columns), 0.8).num_rows == 4
+
+
 def test_empty_tables(documents):
     none = documents(["x"]).limit(0)
     assert exact_copies(none).count() == ngram_jaccard_groups(none).count() == without_repeated_lines(none).count() == 0

@@ -8,7 +8,7 @@ from pathlib import Path
 
 import pytest
 
-from daymart.plans import checks, exploration, star_load, study, trends
+from daymart.plans import archive, checks, exploration, movement, star_load, study, trends
 
 
 def executed_plan(df) -> str:
@@ -121,6 +121,6 @@ PLANNED = sorted(
 
 @pytest.mark.parametrize("name", PLANNED)
 def test_no_cross_join_or_python_in_any_query(spark, sf001, name):
-    module = next(m for m in (study, exploration, checks, trends) if hasattr(m, name))
+    module = next(m for m in (study, exploration, checks, trends, movement, archive) if hasattr(m, name))
     plan = getattr(module, name)(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert not re.search(r"CartesianProduct|BroadcastNestedLoopJoin|PythonUDF|ArrowEvalPython|BatchEvalPython", plan)

@@ -2,24 +2,34 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daymart.llm.cells import count_cells, flag_cells
-from daymart.llm.components import linked_groups
+from daymart.llm.components import connected_components, linked_groups
 from daymart.llm.words import Words, find_words, mix, slices
 from daymart.sinks.staging import materialize
 
 CELLS = 1 << 22
 MARKS = ("mark0", "mark1", "mark2", "mark3")
 #: Sets of up to so many lines are searched for lines that can't be similar to any other.
-SEARCHED = 128
+SEARCHED = 1024
+#: Pairs for each line of a set that are few enough to list.
+LISTED = 128
 #: Cells for the frequencies of words.
 FREQUENCIES = 1 << 20
 #: Words of lines for each part of the word pairs, which bounds the memory of the task that gets it.
 PART_WORDS = 5_000_000
+#: What is sent of a line with each word pair: its number of words and the pair's place, 12 bits
+#: each, then the lower 40 bits of its hash.
+NODE_BITS = 40
+NODE_MASK = (1 << NODE_BITS) - 1
+#: The place of a pair that occurs several times in its line, and the most words told apart.
+ANYWHERE = 4095
 
 
 def line_words(words: Words) -> np.ndarray:
@@ -68,9 +78,9 @@ def pairs_needed(most: int, similarity: float) -> np.ndarray:
     return (words - np.minimum.accumulate(shared[::-1])[::-1])[: most + 1]
 
 
-def rarest_pairs(hashes: np.ndarray, begin: np.ndarray, n: np.ndarray, frequency: np.ndarray, similarity: float) -> tuple[np.ndarray, np.ndarray]:
+def rarest_pairs(hashes: np.ndarray, begin: np.ndarray, n: np.ndarray, frequency: np.ndarray, similarity: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The pairs that `pairs_needed` asks for, of lines with ``n`` words from ``begin``: the
-    line's number and the pair's key. Any fixed order of pairs would do; with pairs of rare words
+    line's number, the pair's key and its place in the line, or `ANYWHERE`. Any fixed order of pairs would do; with pairs of rare words
     first, few lines meet that are not similar."""
     size = np.maximum(n - 1, 0)
     before = np.repeat(np.cumsum(size) - size, size)
@@ -85,7 +95,17 @@ def rarest_pairs(hashes: np.ndarray, begin: np.ndarray, n: np.ndarray, frequency
     keys = keys[order]
     new = (place == 0) | (keys != np.append(keys[:1], keys[:-1])[: len(keys)])
     chosen = new & (place < np.repeat(pairs_needed(int(n.max(initial=0)), similarity)[n], size))
-    return line[chosen], keys[chosen]
+    again = np.append(~new[1:], False)[: len(keys)]
+    spot = np.where(again, ANYWHERE, np.minimum(place[order], ANYWHERE))
+    return line[chosen], keys[chosen], spot[chosen]
+
+
+def placed_nodes(nodes: np.ndarray, n: np.ndarray, spot: np.ndarray) -> np.ndarray:
+    """Lines with their numbers of words and the places of a pair, see `NODE_BITS`. In longer lines than
+    fit, pairs may be anywhere."""
+    spot = np.where(n < ANYWHERE, spot, ANYWHERE).astype(np.uint64)
+    size = np.minimum(n, ANYWHERE).astype(np.uint64)
+    return (size << np.uint64(52)) | (spot << np.uint64(NODE_BITS)) | (nodes & np.uint64(NODE_MASK))
 
 
 def packed_by_part(keys: np.ndarray, nodes: np.ndarray, parts: int) -> pa.RecordBatch:
@@ -100,9 +120,29 @@ def packed_by_part(keys: np.ndarray, nodes: np.ndarray, parts: int) -> pa.Record
     return pa.RecordBatch.from_arrays([pa.array(names.astype(np.int64)), *packed], ["part", "keys", "nodes"])
 
 
-def lines_that_meet(part: pa.Table) -> pa.Table:
+def set_bounds(key: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each run of equal keys begins, and its length."""
+    first = np.flatnonzero(np.append(key[:1] == key[:1], key[1:] != key[:-1]))
+    return first, np.diff(np.append(first, len(key)))
+
+
+def near_in_size(first: np.ndarray, size: np.ndarray, n: np.ndarray, similarity: float, largest: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """The pairs of rows in sets of up to ``largest`` rows whose numbers of words allow them to be
+    similar, and the edits allowed. The rows of a set are ordered by ``n``."""
+    left = np.repeat(first + size, size) - np.arange(len(n))
+    at, step = np.flatnonzero(np.repeat(size <= largest, size)), 1
+    while len(at := at[left[at] > step]):
+        most = most_edits(n[at + step], similarity)
+        close = n[at + step] - n[at] <= most  # if not, the rows after it are longer still
+        at = at[close]
+        yield at, at + step, most[close]
+        step += 1
+
+
+def lines_that_meet(part: pa.Table, similarity: float = 0.8) -> pa.Table:
     """The sets of different lines that have a key in common, each set once however many keys its
-    lines share: ``key`` names the set."""
+    lines share: ``key`` names the set. Lines in which the key stands too far from its place in every
+    other line are left out, as similar lines share a key whose places differ by edits only."""
     keys, nodes = (np.frombuffer(b"".join(part.column(c).to_pylist()), t) for c, t in (("keys", np.uint32), ("nodes", np.uint64)))
     order = np.argsort(keys)
     same = keys[order][1:] == keys[order][:-1]
@@ -113,39 +153,68 @@ def lines_that_meet(part: pa.Table) -> pa.Table:
     new = np.ones(len(keys), bool)
     new[1:] = (keys[1:] != keys[:-1]) | (nodes[1:] != nodes[:-1])
     keys, nodes = keys[new], nodes[new]
-    first = np.flatnonzero(np.append(keys[:1] == keys[:1], keys[1:] != keys[:-1]))
-    size = np.diff(np.append(first, len(keys)))
+    first, size = set_bounds(keys)
+    n, spot = (nodes >> np.uint64(52)).astype(np.int64), (nodes >> np.uint64(NODE_BITS)).astype(np.int64) & ANYWHERE
+    kept = np.repeat(size > SEARCHED, size)
+    for a, b, most in near_in_size(first, size, n, similarity, SEARCHED):
+        before, words = np.abs(spot[a] - spot[b]), np.abs((n[a] - spot[a]) - (n[b] - spot[b]))
+        near = (before + words <= most) | (spot[a] == ANYWHERE) | (spot[b] == ANYWHERE)
+        kept[a[near]] = kept[b[near]] = True
+    keys, nodes = keys[kept], nodes[kept] & np.uint64(NODE_MASK)
+    first, size = set_bounds(keys)
     names = np.add.reduceat(mix(nodes), first) if len(first) else nodes
     chosen = np.zeros(len(first), bool)
     chosen[np.unique(names, return_index=True)[1]] = True
-    chosen &= size > 1
     found = np.repeat(names[chosen], size[chosen]), nodes[np.repeat(chosen, size)]
     return pa.table([x.view(np.int64) for x in found], ["key", "node"])
 
 
+def similar_marks(part: pa.Table, similarity: float, largest: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The pairs of rows, in sets of up to ``largest``, that may be similar by their lengths and marks."""
+    marks = [part.column(c).to_numpy().view(np.uint64) for c in MARKS]
+    for a, b, most in near_in_size(*set_bounds(part.column("key").to_numpy()), part.column("n").to_numpy(), similarity, largest):
+        close = sum(np.bitwise_count(m[a] ^ m[b]).astype(np.int64) for m in marks) <= 2 * most
+        yield a[close], b[close]
+
+
 def with_partners(part: pa.Table, similarity: float) -> pa.Table:
     """The lines that may be similar to another one of their set, by their lengths and marks; of
     large sets, all lines. Repeated rows are left out."""
     key, node, n = (part.column(c).to_numpy() for c in ("key", "node", "n"))
-    order = np.lexsort((node, key))
+    order = np.lexsort((node, n, key))
     new = np.ones(len(order), bool)
     new[1:] = (np.diff(key[order]) != 0) | (np.diff(node[order]) != 0)
-    order = order[new]
-    key, n = key[order], n[order]
-    marks = [part.column(c).to_numpy()[order].view(np.uint64) for c in MARKS]
-    first = np.flatnonzero(np.append(key[:1] == key[:1], np.diff(key) != 0))
-    size = np.diff(np.append(first, len(key)))
-    left = np.repeat(first + size, size) - np.arange(len(key))
+    part = part.take(order[new]).select(["node", "n", *MARKS, "key"]).combine_chunks()
+    _, size = set_bounds(part.column("key").to_numpy())
     kept = np.repeat(size > SEARCHED, size)
-    at, step = np.flatnonzero(~kept), 1
-    while len(at := at[left[at] > step]):
-        most = most_edits(np.maximum(n[at], n[at + step]), similarity)
-        close = np.abs(n[at] - n[at + step]) <= most
-        a, most = at[close], most[close]
-        a = a[sum(np.bitwise_count(m[a] ^ m[a + step]).astype(np.int64) for m in marks) <= 2 * most]
-        kept[a] = kept[a + step] = True
-        step += 1
-    return part.take(order[kept]).select(["node", "n", *MARKS, "key"])
+    for a, b in similar_marks(part, similarity, SEARCHED):
+        kept[a] = kept[b] = True
+    return part.filter(pa.array(kept))
+
+
+def pairs_or_sets(part: pa.Table, similarity: float) -> pa.Table:
+    """What may be similar: each pair of lines once, as ``node`` and ``other``, but the lines of sets
+    with more than `LISTED` pairs for each line as they are, without ``other``."""
+    part = with_partners(part, similarity).combine_chunks()
+    _, size = set_bounds(part.column("key").to_numpy())
+    owner = np.repeat(np.arange(len(size)), size)
+    count = np.zeros(len(size), np.int64)
+    for a, _ in similar_marks(part, similarity, SEARCHED):
+        np.add.at(count, owner[a], 1)
+    many = ((size > SEARCHED) | (count > LISTED * size))[owner]
+    pairs = [np.zeros((0, 2), np.int64)]
+    few = part.filter(pa.array(~many)).combine_chunks()
+    node = few.column("node").to_numpy()
+    for a, b in similar_marks(few, similarity, SEARCHED):
+        pairs.append(np.sort(np.stack([node[a], node[b]], 1), axis=1))
+    a, b = np.concatenate(pairs).T
+    order = np.lexsort((b, a))
+    a, b = a[order], b[order]
+    new = np.append(a[:1] == a[:1], (a[1:] != a[:-1]) | (b[1:] != b[:-1]))
+    large = part.filter(pa.array(many))
+    large = large.append_column("other", pa.nulls(len(large), pa.int64()))
+    listed = {c: pa.nulls(int(new.sum()), pa.int64()) for c in large.column_names} | {"node": a[new], "other": b[new]}
+    return pa.concat_tables([large, pa.table(listed)])
 
 
 def repeated_lines(docs: DataFrame, similarity: float = 0.8, least_words: int = 5) -> DataFrame:
@@ -195,16 +264,19 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8, least_words: int =
             n = np.diff(first)
             begin, n = first[:-1][n > 0][own], n[n > 0][own]
             long = n >= least_words
-            line, keys = rarest_pairs(hashes, begin[long], n[long], frequency.value, similarity)
-            yield packed_by_part(keys, exact[long][line], parts)
+            line, keys, spot = rarest_pairs(hashes, begin[long], n[long], frequency.value, similarity)
+            yield packed_by_part(keys, placed_nodes(exact[long][line], n[long][line], spot), parts)
 
     words = seen.where(F.col("n") >= least_words).agg(F.sum("n")).first()[0] or 0
     parts = 1 + words // PART_WORDS
     keyed = docs.select("text").mapInArrow(rarest, "part long, keys binary, nodes binary")
-    shared = keyed.groupBy("part").applyInArrow(lines_that_meet, "key long, node long")
-    kinds = seen.groupBy("node").agg(*[F.first(c).alias(c) for c in ("n", *MARKS)])
-    together = shared.join(kinds, "node").groupBy(F.pmod("key", F.lit(parts)).alias("part"))
-    members = materialize(together.applyInArrow(lambda part: with_partners(part, similarity), f"{kind}, key long"))
+    shared = keyed.groupBy("part").applyInArrow(lambda part: lines_that_meet(part, similarity), "key long, node long").withColumnRenamed("node", "short")
+    short = F.col("node").bitwiseAND(F.lit(NODE_MASK)).alias("short")
+    kinds = seen.select(short, "node", "n", *MARKS).repartition("short").groupBy("short", "node").agg(*[F.first(c).alias(c) for c in ("n", *MARKS)])
+    together = shared.join(kinds, "short").drop("short").groupBy(F.pmod("key", F.lit(parts)).alias("part"))
+    found = materialize(together.applyInArrow(lambda part: pairs_or_sets(part, similarity), f"{kind}, key long, other long"))
+    pairs = found.where("other is not null").select(F.col("node").alias("a"), F.col("other").alias("b")).distinct()
+    members = found.where("other is null").drop("other")
 
     def edits(a: str | Column, b: str | Column) -> Column:
         return F.floor(F.greatest(a, b) * (1 - similarity) + 1e-9).cast("int")
@@ -214,7 +286,7 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8, least_words: int =
         most = edits(f"{a}.n", f"{b}.n")
         return (apart <= 2 * most) & (F.abs(F.col(f"{a}.n") - F.col(f"{b}.n")) <= most)
 
-    asked = members.select(F.col("node").alias("key"))
+    asked = found.select(F.explode(F.array("node", "other")).alias("key")).where("key is not null").distinct()
     wanted = spark.sparkContext.broadcast(flag_cells(asked, CELLS))
 
     def spell(batches):
@@ -234,7 +306,7 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8, least_words: int =
             yield pa.RecordBatch.from_arrays([pa.array(exact.view(np.int64)), pa.array(lines, pa.string())], ["node", "line"])
 
     text = docs.select("text").mapInArrow(spell, "node long, line string").repartition(parts, "node")
-    text = materialize(text.join(asked.select(F.col("key").alias("node")).distinct(), "node", "left_semi").dropDuplicates(["node"]))
+    text = materialize(text.join(asked.select(F.col("key").alias("node")), "node", "left_semi").dropDuplicates(["node"]))
 
     def verify(pairs: DataFrame) -> DataFrame:
         """Edit distances by word."""
@@ -242,7 +314,11 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8, least_words: int =
         both = both.withColumn("most", edits(F.char_length("x"), F.char_length("y")))
         return both.where(F.expr("levenshtein(x, y, most) >= 0")).select("a", "b")
 
-    groups = linked_groups(members, may_link, verify, rank="mark0", few_pairs=64)
+    links = verify(pairs)
+    if not members.isEmpty():
+        large = linked_groups(members, may_link, verify, rank="mark0", few_pairs=64)
+        links = links.union(large.select("node", "component"))
+    groups = connected_components(links)
     named = seen.select("id", "line", "node").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     named = materialize(named.groupBy("id", "line").agg(F.min("component").alias("component")))
     stays = named.groupBy("component").agg(F.min(F.struct("id", "line")).alias("stays"))

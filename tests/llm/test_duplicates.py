@@ -11,7 +11,7 @@ import pytest
 
 from daymart.llm.exact import exact_copies
 from daymart.llm.jaccard import most_shared, ngram_jaccard_groups, part_sizes
-from daymart.llm.lines import MARKS, line_marks, lines_that_meet, packed_by_part, with_partners, without_repeated_lines
+from daymart.llm.lines import ANYWHERE, MARKS, line_marks, lines_that_meet, packed_by_part, pairs_or_sets, placed_nodes, with_partners, without_repeated_lines
 
 WORDS = [f"word{i}" for i in range(300)]
 
@@ -137,6 +137,24 @@ def test_lines_without_a_possible_partner_are_left_out(monkeypatch):
     assert with_partners(pa.table(columns), 0.8).num_rows == 4
 
 
+def test_lines_with_a_shared_key_far_from_its_place_are_left_out():
+    nodes = placed_nodes(np.array([7, 8, 9], np.uint64), np.array([20, 21, 20]), np.array([2, 3, 15]))
+    assert lines_that_meet(part_of([1, 1, 1], nodes)).column("node").to_pylist() == [7, 8]
+    nodes = placed_nodes(np.array([7, 9], np.uint64), np.array([20, 20]), np.array([2, ANYWHERE]))
+    assert lines_that_meet(part_of([1, 1], nodes)).column("node").to_pylist() == [7, 9]
+
+
+def test_lines_that_may_be_similar_are_listed_as_pairs(monkeypatch):
+    line = np.random.default_rng(2).integers(0, 2**64, size=100, dtype=np.uint64)
+    marks = line_marks(np.concatenate([line, line]), np.arange(0, 201, 100))
+    columns = {"key": [5, 5, 6, 6], "node": [3, -3] * 2, "n": [100] * 4} | {c: np.tile(m.view(np.int64), 2) for c, m in zip(MARKS, marks, strict=True)}
+    found = pairs_or_sets(pa.table(columns), 0.8)
+    assert list(zip(found.column("node").to_pylist(), found.column("other").to_pylist(), strict=True)) == [(-3, 3)]
+    monkeypatch.setattr("daymart.llm.lines.LISTED", 0)
+    found = pairs_or_sets(pa.table(columns), 0.8)
+    assert found.column("node").to_pylist() == [-3, 3] * 2 and found.column("other").null_count == 4
+
+
 def test_empty_tables(documents):
     none = documents(["x"]).limit(0)
     assert exact_copies(none).count() == ngram_jaccard_groups(none).count() == without_repeated_lines(none).count() == 0

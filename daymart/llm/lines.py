@@ -275,7 +275,7 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8, least_words: int =
     kinds = seen.select(short, "node", "n", *MARKS).repartition("short").groupBy("short", "node").agg(*[F.first(c).alias(c) for c in ("n", *MARKS)])
     together = shared.join(kinds, "short").drop("short").groupBy(F.pmod("key", F.lit(parts)).alias("part"))
     found = materialize(together.applyInArrow(lambda part: pairs_or_sets(part, similarity), f"{kind}, key long, other long"))
-    pairs = found.where("other is not null").select(F.col("node").alias("a"), F.col("other").alias("b")).distinct()
+    pairs = materialize(found.where("other is not null").select(F.col("node").alias("a"), F.col("other").alias("b")).distinct())
     members = found.where("other is null").drop("other")
 
     def edits(a: str | Column, b: str | Column) -> Column:
@@ -314,7 +314,12 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8, least_words: int =
         both = both.withColumn("most", edits(F.char_length("x"), F.char_length("y")))
         return both.where(F.expr("levenshtein(x, y, most) >= 0")).select("a", "b")
 
-    links = verify(pairs)
+    # One pair for each line joins most groups; of the others, only pairs still apart are compared.
+    joined = connected_components(verify(pairs.groupBy("b").agg(F.min("a").alias("a"))))
+    groups = {end: joined.toDF(end, f"{end}_group") for end in ("a", "b")}
+    apart = pairs.join(groups["a"], "a", "left").join(groups["b"], "b", "left")
+    apart = apart.where(F.coalesce("a_group", "a") != F.coalesce("b_group", "b")).select("a", "b")
+    links = verify(apart).union(joined)
     if not members.isEmpty():
         large = linked_groups(members, may_link, verify, rank="mark0", few_pairs=64)
         links = links.union(large.select("node", "component"))

@@ -60,6 +60,7 @@ def linked_groups(
     verify: Callable[[DataFrame], DataFrame],
     rank: str,
     few_pairs: int = FEW_PAIRS,
+    known: DataFrame | None = None,
 ) -> DataFrame:
     """Connected groups among rows that share a ``key``, without listing all pairs of a group.
 
@@ -71,7 +72,8 @@ def linked_groups(
     that had different pivots. At last only pairs that are still in different groups are held
     against each other, so that a large group of copies costs a few comparisons a member. No
     link between groups is lost. ``few_pairs`` for each row of a key are left to that last step; the
-    cheaper ``verify`` is, the more are worth it. Returns ``node`` and ``component`` as `connected_components`.
+    cheaper ``verify`` is, the more are worth it. Nodes linked by ``known``, pairs ``a`` and ``b``, aren't
+    compared again. Returns ``node`` and ``component`` as `connected_components`.
     """
     row = F.struct(rank, "node", *[c for c in members.columns if c not in ("key", "node", rank)])
     ends = members.groupBy("key").agg(F.min(row).alias("low"), F.max(row).alias("high"), F.count("*").alias("rows"))
@@ -89,6 +91,7 @@ def linked_groups(
     )
     tried = materialize(nearest.select(*_ordered("node", "other")).distinct())
     links = materialize(verify(tried))
+    links = links if known is None else links.union(known)
     busy, calm = shared, []
     while True:
         rest = _with_components(busy, links)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +21,8 @@ MARKS = ("mark0", "mark1", "mark2", "mark3")
 SEARCHED = 1024
 #: Pairs for each line of a set that are few enough to list.
 LISTED = 128
+#: In larger sets than `SEARCHED`, the nearest line is looked for among so many lines of about its length.
+NEIGHBOURS = 64
 #: Cells for the frequencies of words.
 FREQUENCIES = 1 << 20
 #: Words of lines for each part of the word pairs, which bounds the memory of the task that gets it.
@@ -126,11 +129,11 @@ def set_bounds(key: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return first, np.diff(np.append(first, len(key)))
 
 
-def near_in_size(first: np.ndarray, size: np.ndarray, n: np.ndarray, similarity: float, largest: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """The pairs of rows in sets of up to ``largest`` rows whose numbers of words allow them to be
-    similar, and the edits allowed. The rows of a set are ordered by ``n``."""
+def near_in_size(first: np.ndarray, size: np.ndarray, n: np.ndarray, similarity: float, searched: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """The pairs of rows in the sets ``searched`` whose numbers of words allow them to be similar,
+    and the edits allowed. The rows of a set are ordered by ``n``; close ones come first."""
     left = np.repeat(first + size, size) - np.arange(len(n))
-    at, step = np.flatnonzero(np.repeat(size <= largest, size)), 1
+    at, step = np.flatnonzero(np.repeat(searched, size)), 1
     while len(at := at[left[at] > step]):
         most = most_edits(n[at + step], similarity)
         close = n[at + step] - n[at] <= most  # if not, the rows after it are longer still
@@ -156,7 +159,7 @@ def lines_that_meet(part: pa.Table, similarity: float = 0.8) -> pa.Table:
     first, size = set_bounds(keys)
     n, spot = (nodes >> np.uint64(52)).astype(np.int64), (nodes >> np.uint64(NODE_BITS)).astype(np.int64) & ANYWHERE
     kept = np.repeat(size > SEARCHED, size)
-    for a, b, most in near_in_size(first, size, n, similarity, SEARCHED):
+    for a, b, most in near_in_size(first, size, n, similarity, size <= SEARCHED):
         before, words = np.abs(spot[a] - spot[b]), np.abs((n[a] - spot[a]) - (n[b] - spot[b]))
         near = (before + words <= most) | (spot[a] == ANYWHERE) | (spot[b] == ANYWHERE)
         kept[a[near]] = kept[b[near]] = True
@@ -169,22 +172,64 @@ def lines_that_meet(part: pa.Table, similarity: float = 0.8) -> pa.Table:
     return pa.table([x.view(np.int64) for x in found], ["key", "node"])
 
 
+def bits_apart(marks: list[np.ndarray], a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    return sum(np.bitwise_count(m[a] ^ m[b]).astype(np.int64) for m in marks)
+
+
+def mark_columns(part: pa.Table) -> list[np.ndarray]:
+    return [part.column(c).to_numpy().view(np.uint64) for c in MARKS]
+
+
 def similar_marks(part: pa.Table, similarity: float, largest: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The pairs of rows, in sets of up to ``largest``, that may be similar by their lengths and marks."""
-    marks = [part.column(c).to_numpy().view(np.uint64) for c in MARKS]
-    for a, b, most in near_in_size(*set_bounds(part.column("key").to_numpy()), part.column("n").to_numpy(), similarity, largest):
-        close = sum(np.bitwise_count(m[a] ^ m[b]).astype(np.int64) for m in marks) <= 2 * most
+    """The pairs of rows, in sets of up to ``largest``, that may be similar by their lengths and marks.
+    Rows of the same ``component``, if there is such a column, are known to be linked."""
+    marks = mark_columns(part)
+    group = part.column("component").to_numpy() if "component" in part.column_names else None
+    first, size = set_bounds(part.column("key").to_numpy())
+    for a, b, most in near_in_size(first, size, part.column("n").to_numpy(), similarity, size <= largest):
+        if group is not None:
+            apart = group[a] != group[b]
+            a, b, most = a[apart], b[apart], most[apart]
+        close = bits_apart(marks, a, b) <= 2 * most
         yield a[close], b[close]
 
 
-def with_partners(part: pa.Table, similarity: float) -> pa.Table:
-    """The lines that may be similar to another one of their set, by their lengths and marks; of
-    large sets, all lines. Repeated rows are left out."""
+def ordered_sets(part: pa.Table) -> pa.Table:
+    """The rows by set, number of words and line; repeated ones are left out."""
     key, node, n = (part.column(c).to_numpy() for c in ("key", "node", "n"))
     order = np.lexsort((node, n, key))
     new = np.ones(len(order), bool)
     new[1:] = (np.diff(key[order]) != 0) | (np.diff(node[order]) != 0)
-    part = part.take(order[new]).select(["node", "n", *MARKS, "key"]).combine_chunks()
+    return part.take(order[new]).combine_chunks()
+
+
+def nearest_lines(part: pa.Table, similarity: float) -> pa.Table:
+    """For each line of a set that may be similar to another one of it: the ``other`` line before it,
+    by number of words, with the fewest bits ``apart``. Lines of large sets all stay, and their nearest
+    line is looked for among `NEIGHBOURS` only."""
+    part = ordered_sets(part)
+    key, node, n = (part.column(c).to_numpy() for c in ("key", "node", "n"))
+    marks = mark_columns(part)
+    first, size = set_bounds(key)
+    large = size > SEARCHED
+    kept = np.repeat(large, size)
+    least, other = np.full(len(key), 1 << 10), np.zeros(len(key), np.int64)
+    for pairs in (near_in_size(first, size, n, similarity, ~large), islice(near_in_size(first, size, n, similarity, large), NEIGHBOURS)):
+        for a, b, most in pairs:
+            bits = bits_apart(marks, a, b)
+            close = bits <= 2 * most
+            a, b, bits = a[close], b[close], bits[close]
+            kept[a] = kept[b] = True
+            nearer = bits < least[b]
+            least[b[nearer]], other[b[nearer]] = bits[nearer], node[a[nearer]]
+    none = least[kept] == 1 << 10
+    return pa.table({"key": key[kept], "node": node[kept], "other": pa.array(other[kept], mask=none), "apart": pa.array(least[kept], mask=none)})
+
+
+def with_partners(part: pa.Table, similarity: float) -> pa.Table:
+    """The lines that may be similar to another one of their set, by their lengths and marks; of
+    large sets, all lines. Repeated rows are left out."""
+    part = ordered_sets(part)
     _, size = set_bounds(part.column("key").to_numpy())
     kept = np.repeat(size > SEARCHED, size)
     for a, b in similar_marks(part, similarity, SEARCHED):
@@ -195,7 +240,7 @@ def with_partners(part: pa.Table, similarity: float) -> pa.Table:
 def pairs_or_sets(part: pa.Table, similarity: float) -> pa.Table:
     """What may be similar: each pair of lines once, as ``node`` and ``other``, but the lines of sets
     with more than `LISTED` pairs for each line as they are, without ``other``."""
-    part = with_partners(part, similarity).combine_chunks()
+    part = with_partners(part, similarity).select(["node", "n", *MARKS, "key", *[c for c in part.column_names if c == "component"]]).combine_chunks()
     _, size = set_bounds(part.column("key").to_numpy())
     owner = np.repeat(np.arange(len(size)), size)
     count = np.zeros(len(size), np.int64)
@@ -211,7 +256,7 @@ def pairs_or_sets(part: pa.Table, similarity: float) -> pa.Table:
     order = np.lexsort((b, a))
     a, b = a[order], b[order]
     new = np.append(a[:1] == a[:1], (a[1:] != a[:-1]) | (b[1:] != b[:-1]))
-    large = part.filter(pa.array(many))
+    large = part.filter(pa.array(many)).select(["node", "n", *MARKS, "key"])
     large = large.append_column("other", pa.nulls(len(large), pa.int64()))
     listed = {c: pa.nulls(int(new.sum()), pa.int64()) for c in large.column_names} | {"node": a[new], "other": b[new]}
     return pa.concat_tables([large, pa.table(listed)])
@@ -243,12 +288,11 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8, least_words: int =
             line = np.arange(len(n)) - np.repeat(np.cumsum(lines) - lines, lines)
             ids = np.repeat(np.array(batch.column("id"), np.int64), lines)
             keep = n > 0
-            columns = ids[keep], line[keep], line_hashes(hashes, first).view(np.int64), n[keep], *(m.view(np.int64) for m in line_marks(hashes, first))
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], ["id", "line", "node", "n", *MARKS])
+            columns = ids[keep], line[keep], line_hashes(hashes, first).view(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], ["id", "line", "node"])
 
-    kind = ", ".join(f"{c} long" for c in ("node", "n", *MARKS))
-    seen = materialize(docs.mapInArrow(describe, f"id long, line long, {kind}"))
     frequency = count_cells(docs.select("text"), FREQUENCIES, lambda batch: (find_words(batch.column("text")).hashes() % FREQUENCIES).astype(np.int64))
+    parts = 1 + int(frequency.sum()) // PART_WORDS
     frequency = spark.sparkContext.broadcast(frequency)
 
     def rarest(batches):
@@ -267,16 +311,10 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8, least_words: int =
             line, keys, spot = rarest_pairs(hashes, begin[long], n[long], frequency.value, similarity)
             yield packed_by_part(keys, placed_nodes(exact[long][line], n[long][line], spot), parts)
 
-    words = seen.where(F.col("n") >= least_words).agg(F.sum("n")).first()[0] or 0
-    parts = 1 + words // PART_WORDS
     keyed = docs.select("text").mapInArrow(rarest, "part long, keys binary, nodes binary")
-    shared = keyed.groupBy("part").applyInArrow(lambda part: lines_that_meet(part, similarity), "key long, node long").withColumnRenamed("node", "short")
+    shared = keyed.groupBy("part").applyInArrow(lambda part: lines_that_meet(part, similarity), "key long, node long")
+    shared = materialize(shared.withColumnRenamed("node", "short"))
     short = F.col("node").bitwiseAND(F.lit(NODE_MASK)).alias("short")
-    kinds = seen.select(short, "node", "n", *MARKS).repartition("short").groupBy("short", "node").agg(*[F.first(c).alias(c) for c in ("n", *MARKS)])
-    together = shared.join(kinds, "short").drop("short").groupBy(F.pmod("key", F.lit(parts)).alias("part"))
-    found = materialize(together.applyInArrow(lambda part: pairs_or_sets(part, similarity), f"{kind}, key long, other long"))
-    pairs = materialize(found.where("other is not null").select(F.col("node").alias("a"), F.col("other").alias("b")).distinct())
-    members = found.where("other is null").drop("other")
 
     def edits(a: str | Column, b: str | Column) -> Column:
         return F.floor(F.greatest(a, b) * (1 - similarity) + 1e-9).cast("int")
@@ -286,45 +324,63 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8, least_words: int =
         most = edits(f"{a}.n", f"{b}.n")
         return (apart <= 2 * most) & (F.abs(F.col(f"{a}.n") - F.col(f"{b}.n")) <= most)
 
-    asked = found.select(F.explode(F.array("node", "other")).alias("key")).where("key is not null").distinct()
-    wanted = spark.sparkContext.broadcast(flag_cells(asked, CELLS))
+    def marked(shorts: DataFrame, spelled: bool) -> DataFrame:
+        """The different lines that may be among ``shorts``, with their marks and, if ``spelled``, each
+        word as one of a million letters."""
+        wanted = spark.sparkContext.broadcast(flag_cells(shorts.select(F.col("short").alias("key")), CELLS))
+
+        def mark(batches):
+            sent = np.zeros(0, np.uint64)
+            for batch in slices(batches, "text"):
+                words = find_words(batch.column("text"))
+                first = line_words(words)
+                hashes = words.hashes()
+                exact, own = np.unique(line_hashes(hashes, first), return_index=True)
+                new = wanted.value[(exact & np.uint64(NODE_MASK)).view(np.int64) % CELLS] & ~np.isin(exact, sent, assume_unique=True)
+                exact, own = exact[new], own[new]
+                sent = np.concatenate([sent, exact])
+                full = np.flatnonzero(np.diff(first))[own]
+                columns = [exact.view(np.int64), np.diff(first)[full], *(m[own].view(np.int64) for m in line_marks(hashes, first))]
+                columns = [pa.array(x) for x in columns]
+                if spelled:
+                    letters = (hashes % np.uint64(0x100000)).astype(np.uint32) + np.uint32(0x10000)
+                    lines = [letters[a:b].tobytes().decode("utf-32-le") for a, b in zip(first[full], first[full + 1], strict=True)]
+                    columns.append(pa.array(lines, pa.string()))
+                yield pa.RecordBatch.from_arrays(columns, names)
+
+        names = ["node", "n", *MARKS, *["line"][: int(spelled)]]
+        return docs.select("text").mapInArrow(mark, kind + ", line string" * spelled)
 
-    def spell(batches):
-        """Each word as one of a million letters."""
-        sent = np.zeros(0, np.uint64)
-        for batch in slices(batches, "text"):
-            words = find_words(batch.column("text"))
-            first = line_words(words)
-            hashes = words.hashes()
-            exact, own = np.unique(line_hashes(hashes, first), return_index=True)
-            new = wanted.value[exact.view(np.int64) % CELLS] & ~np.isin(exact, sent, assume_unique=True)
-            exact, own = exact[new], own[new]
-            sent = np.concatenate([sent, exact])
-            letters = (hashes % np.uint64(0x100000)).astype(np.uint32) + np.uint32(0x10000)
-            full = np.flatnonzero(np.diff(first))[own]
-            lines = [letters[a:b].tobytes().decode("utf-32-le") for a, b in zip(first[full], first[full + 1], strict=True)]
-            yield pa.RecordBatch.from_arrays([pa.array(exact.view(np.int64)), pa.array(lines, pa.string())], ["node", "line"])
-
-    text = docs.select("text").mapInArrow(spell, "node long, line string").repartition(parts, "node")
-    text = materialize(text.join(asked.select(F.col("key").alias("node")), "node", "left_semi").dropDuplicates(["node"]))
+    kind = ", ".join(f"{c} long" for c in ("node", "n", *MARKS))
+    part = F.pmod("key", F.lit(parts)).alias("part")
+    kinds = marked(shared, spelled=False).select(short, "*").repartition("short").dropDuplicates(["short", "node"])
+    sets = shared.join(kinds, "short").drop("short").groupBy(part)
+    sets = materialize(sets.applyInArrow(lambda part: nearest_lines(part, similarity), "key long, node long, other long, apart long"))
+    text = marked(sets.select(short), spelled=True).repartition(parts, "node").join(sets.select("node").distinct(), "node", "left_semi")
+    text = materialize(text.dropDuplicates(["node"]))
+    lines, marks = text.select("node", "line"), text.select("node", "n", *MARKS)
 
     def verify(pairs: DataFrame) -> DataFrame:
         """Edit distances by word."""
-        both = pairs.join(text.toDF("a", "x"), "a").join(text.toDF("b", "y"), "b")
+        both = pairs.join(lines.toDF("a", "x"), "a").join(lines.toDF("b", "y"), "b")
         both = both.withColumn("most", edits(F.char_length("x"), F.char_length("y")))
         return both.where(F.expr("levenshtein(x, y, most) >= 0")).select("a", "b")
 
-    # One pair for each line joins most groups; of the others, only pairs still apart are compared.
-    joined = connected_components(verify(pairs.groupBy("b").agg(F.min("a").alias("a"))))
-    groups = {end: joined.toDF(end, f"{end}_group") for end in ("a", "b")}
-    apart = pairs.join(groups["a"], "a", "left").join(groups["b"], "b", "left")
-    apart = apart.where(F.coalesce("a_group", "a") != F.coalesce("b_group", "b")).select("a", "b")
-    links = verify(apart).union(joined)
+    # The nearest line of each joins most groups; then only lines of a set that are still apart are compared.
+    nearest = sets.where("other is not null").groupBy("node").agg(F.min(F.struct("apart", "other")).alias("nearest"))
+    joined = connected_components(verify(nearest.select(F.col("node").alias("a"), F.col("nearest.other").alias("b"))))
+    rows = sets.select("key", "node").join(joined, "node", "left").withColumn("component", F.coalesce("component", "node")).repartition("key")
+    mixed = rows.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    rest = rows.join(mixed.select("key"), "key", "left_semi").join(marks, "node").groupBy(part)
+    found = materialize(rest.applyInArrow(lambda part: pairs_or_sets(part, similarity), f"{kind}, key long, other long"))
+    pairs = found.where("other is not null").select(F.col("node").alias("a"), F.col("other").alias("b")).distinct()
+    links = materialize(verify(pairs)).union(joined)
+    members = found.where("other is null").drop("other")
     if not members.isEmpty():
-        large = linked_groups(members, may_link, verify, rank="mark0", few_pairs=64)
-        links = links.union(large.select("node", "component"))
-    groups = connected_components(links)
-    named = seen.select("id", "line", "node").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+        groups = linked_groups(members, may_link, verify, rank="mark0", few_pairs=64, known=links)
+    else:
+        groups = connected_components(links)
+    named = docs.mapInArrow(describe, "id long, line long, node long").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     named = materialize(named.groupBy("id", "line").agg(F.min("component").alias("component")))
     stays = named.groupBy("component").agg(F.min(F.struct("id", "line")).alias("stays"))
     return named.join(stays, "component").where(F.struct("id", "line") != F.col("stays")).select("id", "line")

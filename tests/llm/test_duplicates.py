@@ -11,7 +11,7 @@ import pytest
 
 from daymart.llm.exact import exact_copies
 from daymart.llm.jaccard import most_shared, ngram_jaccard_groups, part_sizes
-from daymart.llm.lines import ANYWHERE, MARKS, line_marks, lines_that_meet, packed_by_part, pairs_or_sets, placed_nodes, with_partners, without_repeated_lines
+from daymart.llm.lines import ANYWHERE, MARKS, line_marks, lines_that_meet, nearest_lines, packed_by_part, pairs_or_sets, placed_nodes, with_partners, without_repeated_lines
 
 WORDS = [f"word{i}" for i in range(300)]
 
@@ -155,6 +155,16 @@ def test_lines_that_may_be_similar_are_listed_as_pairs(monkeypatch):
     assert found.column("node").to_pylist() == [-3, 3] * 2 and found.column("other").null_count == 4
 
 
+def test_large_groups_of_similar_lines_take_one_pair_a_line():
+    line = np.random.default_rng(2).integers(0, 2**64, size=100, dtype=np.uint64)
+    marks = line_marks(np.tile(line, 300), np.arange(0, 30001, 100))
+    columns = {"key": [5] * 300, "node": list(range(300)), "n": [100] * 300} | {c: m.view(np.int64) for c, m in zip(MARKS, marks, strict=True)}
+    found = nearest_lines(pa.table(columns), 0.8)
+    assert found.num_rows == 300 and found.column("other").null_count == 1
+    linked = pairs_or_sets(pa.table(columns | {"component": [0] * 299 + [299]}), 0.8)
+    assert set(zip(linked.column("node").to_pylist(), linked.column("other").to_pylist(), strict=True)) == {(i, 299) for i in range(299)}
+
+
 def test_empty_tables(documents):
     none = documents(["x"]).limit(0)
     assert exact_copies(none).count() == ngram_jaccard_groups(none).count() == without_repeated_lines(none).count() == 0

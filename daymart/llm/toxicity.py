@@ -165,7 +165,8 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 10_000, cha
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True) if rows else ((), (), ()), (pa.int32(), pa.binary(), pa.binary()), strict=True)], ["any", "marks", "x"])
 
     found = materialize(texts.mapInArrow(lines, "any int, marks binary, x binary"))
-    rows = [r for k in (0, 1) for r in found.where(F.col("any") == k).orderBy(F.xxhash64("x"), "marks").limit(chains).collect()]
+    # Collected directly, an ordered limit would send the first lines of every partition to the driver.
+    rows = [r for k in (0, 1) for r in materialize(found.where(F.col("any") == k).orderBy(F.xxhash64("x"), "marks").limit(chains)).collect()]
     marks = [np.frombuffer(r["marks"], np.int8) for r in rows]
     width = len(BEGINNINGS) + 3
     x = np.concatenate([np.frombuffer(r["x"], np.float32).reshape(-1, width) for r in rows]).astype(float)

@@ -185,6 +185,21 @@ def test_held_out_toxic_texts_score_higher(spark):
     assert train_toxicity(docs.select("id", "text"), docs.where("toxic = 0").select("id", "toxic")) is None
 
 
+def test_training_collects_only_the_lines_it_learns_from(spark):
+    # Made-up texts: 40 partitions with lines of 400 words, about 13 MB of features in all.
+    draw = np.random.default_rng(8)
+    rows = [(i, " ".join(draw.choice(["plain", "calm", "green"], 400)) + " nasty" * (i % 2), i % 2) for i in range(1600)]
+    docs = spark.createDataFrame(rows, "id long, text string, toxic int").repartition(40)
+    conf = spark.sparkContext._jsc.sc().conf()
+    before = conf.get("spark.driver.maxResultSize", "1g")
+    conf.set("spark.driver.maxResultSize", "3m")
+    try:
+        model = train_toxicity(docs.select("id", "text"), docs.select("id", "toxic"), chains=20)
+    finally:
+        conf.set("spark.driver.maxResultSize", before)
+    assert model is not None
+
+
 def test_strict_spans_equal_the_plain_pattern(documents):
     # Made-up addresses and numbers.
     texts = ["a@b@c.de q..@r-.s.", "1.2.3.4.5.6.7.8 300.1.1.1", "a" * 300 + "@bb.cc", "card 4111 1111 1111 1111 or +1 (415) 555-0134", None]

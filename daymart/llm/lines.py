@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daymart.llm.cells import count_cells, flag_cells
-from daymart.llm.components import connected_components, linked_groups
+from daymart.llm.components import connected_components
 from daymart.llm.words import Words, find_words, mix, slices
 from daymart.sinks.staging import materialize
 
@@ -262,6 +262,122 @@ def pairs_or_sets(part: pa.Table, similarity: float) -> pa.Table:
     return pa.concat_tables([large, pa.table(listed)])
 
 
+def edit_distances(a: list[np.ndarray], b: list[np.ndarray]) -> np.ndarray:
+    """For each pair of lines, given as numbers of words: how many words must be replaced, added or left out."""
+    n, m = (np.array([len(x) for x in lines], np.int64) for lines in (a, b))
+    x, y = np.full((len(a), n.max(initial=0)), -1, np.int64), np.full((len(b), m.max(initial=0)), -2, np.int64)
+    for i, (left, right) in enumerate(zip(a, b, strict=True)):
+        x[i, : len(left)], y[i, : len(right)] = left, right
+    place = np.arange(y.shape[1] + 1, dtype=np.int32)
+    row = np.tile(place, (len(a), 1))
+    out = m.copy()
+    for i in range(x.shape[1]):
+        after = np.empty_like(row)
+        after[:, 0] = i + 1
+        np.minimum(row[:, 1:] + 1, row[:, :-1] + (y != x[:, i : i + 1]), out=after[:, 1:])
+        row = np.minimum.accumulate(after - place, axis=1) + place  # words added one after another
+        done = np.flatnonzero(n == i + 1)
+        out[done] = row[done, m[done]]
+    return out
+
+
+class Groups:
+    """Lines, each with its words and its group, that are joined as links between them are found."""
+
+    def __init__(self, component: np.ndarray, lines: list[np.ndarray], similarity: float):
+        self.group = np.unique(component, return_inverse=True)[1]
+        self.lines, self.similarity = lines, similarity
+        self.n = np.array([len(x) for x in lines], np.int64)
+        self.first = np.append(0, np.cumsum(self.n))
+        owner, words = np.repeat(np.arange(len(lines)), self.n), np.concatenate([np.zeros(0, np.uint32), *lines]).astype(np.uint64)
+        words = np.sort((owner.astype(np.uint64) << np.uint64(32)) | words)
+        begin, size = set_bounds(words)
+        again = (np.arange(len(words)) - np.repeat(begin, size)).astype(np.uint64)
+        # A cell for each word and how often it stood in the line before; lines that share cells by chance only seem closer.
+        self.cells = (mix((words & np.uint64(0xFFFFFFFF)) + (again << np.uint64(32))) % np.uint64(CELLS)).astype(np.int64)
+        self.flags = np.zeros(CELLS, bool)
+        self.links: list[tuple[int, int]] = []
+
+    def enough_shared(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """Which pairs have enough words in common, in any order, to be similar. ``a`` is sorted."""
+        shared = np.zeros(len(a), np.int64)
+        first, size = set_bounds(a)
+        for at, count in zip(first, size, strict=True):
+            own = self.cells[self.first[a[at]] : self.first[a[at] + 1]]
+            self.flags[own] = True
+            for low in range(at, at + count, 4096):
+                other = b[low : min(low + 4096, at + count)]
+                ends = np.cumsum(self.n[other])
+                where = np.arange(ends[-1]) + np.repeat(self.first[other] - ends + self.n[other], self.n[other])
+                shared[low : low + len(other)] = np.add.reduceat(self.flags[self.cells[where]], ends - self.n[other], dtype=np.int64)
+            self.flags[own] = False
+        longer = np.maximum(self.n[a], self.n[b])
+        return longer - shared <= most_edits(longer, self.similarity)
+
+    def compare(self, a: np.ndarray, b: np.ndarray) -> None:
+        """Join the groups of similar lines among the pairs. Of the pairs between two groups a few are
+        tried first, as one link is enough."""
+        pairs = np.unique(np.stack([np.minimum(a, b), np.maximum(a, b)], 1)[self.group[a] != self.group[b]], axis=0)
+        a, b = pairs[self.enough_shared(*pairs.T)].T if len(pairs) else pairs.T
+        tries = 1
+        while len(a):
+            x, y = self.group[a], self.group[b]
+            order = np.lexsort((np.maximum(x, y), np.minimum(x, y)))
+            a, b = a[order], b[order]
+            _, size = set_bounds(np.minimum(x, y)[order] * len(self.n) + np.maximum(x, y)[order])
+            now = np.arange(len(a)) - np.repeat(np.cumsum(size) - size, size) < tries
+            self.verify(a[now], b[now])
+            a, b = a[~now], b[~now]
+            apart = self.group[a] != self.group[b]
+            a, b, tries = a[apart], b[apart], 2 * tries
+
+    def verify(self, a: np.ndarray, b: np.ndarray) -> None:
+        longer = np.maximum(self.n[a], self.n[b])
+        order = np.argsort(longer, kind="stable")
+        at = 0
+        while at < len(order):
+            width = longer[order[min(at + 255, len(order) - 1)]]
+            now = order[at : at + max(1, min(256, (1 << 18) // int(width)))]
+            at += len(now)
+            edits = edit_distances([self.lines[i] for i in a[now]], [self.lines[i] for i in b[now]])
+            for i in now[edits <= most_edits(longer[now], self.similarity)]:
+                x, y = self.group[a[i]], self.group[b[i]]
+                if x != y:
+                    self.group[self.group == y] = x
+                    self.links.append((a[i], b[i]))
+
+
+def missing_links(part: pa.Table, similarity: float) -> pa.Table:
+    """Links ``a`` and ``b`` that join the groups of similar lines, fewer than there are lines. A row is a
+    line with the ``keys`` of its sets, its ``component``, length, marks and words, see `repeated_lines`."""
+    node = part.column("node").to_numpy()
+    lines = [np.frombuffer(x.encode("utf-32-le"), np.uint32) for x in part.column("line").to_pylist()]
+    groups = Groups(part.column("component").to_numpy(), lines, similarity)
+    keys = part.column("keys").combine_chunks()
+    row = np.repeat(np.arange(len(node)), keys.value_lengths().to_numpy())
+    rows = part.select(["n", *MARKS, "component"]).take(row).append_column("key", keys.flatten()).append_column("node", pa.array(row))
+    found = pairs_or_sets(rows, similarity)
+    listed = found.filter(found.column("other").is_valid())
+    groups.compare(listed.column("node").to_numpy(), listed.column("other").to_numpy())
+    large = ordered_sets(found.filter(found.column("other").is_null()))
+    at, marks = large.column("node").to_numpy(), mark_columns(large)
+    first, size = set_bounds(large.column("key").to_numpy())
+    waiting, count = [], 0
+    for a, b, most in near_in_size(first, size, large.column("n").to_numpy(), similarity, size > 0):
+        apart = groups.group[at[a]] != groups.group[at[b]]
+        a, b, most = a[apart], b[apart], most[apart]
+        close = bits_apart(marks, a, b) <= 2 * most
+        waiting.append((at[a[close]], at[b[close]]))
+        count += int(close.sum())
+        if count > 1 << 16:
+            groups.compare(*map(np.concatenate, zip(*waiting, strict=True)))
+            waiting, count = [], 0
+    if waiting:
+        groups.compare(*map(np.concatenate, zip(*waiting, strict=True)))
+    links = node[np.array(groups.links, np.int64).reshape(-1, 2)]
+    return pa.table({"a": links[:, 0], "b": links[:, 1]})
+
+
 def repeated_lines(docs: DataFrame, similarity: float = 0.8, least_words: int = 5) -> DataFrame:
     """Find the lines that nearly repeat another one.
 
@@ -319,11 +435,6 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8, least_words: int =
     def edits(a: str | Column, b: str | Column) -> Column:
         return F.floor(F.greatest(a, b) * (1 - similarity) + 1e-9).cast("int")
 
-    def may_link(a: str, b: str) -> Column:
-        apart = sum(F.bit_count(F.col(f"{a}.{m}").bitwiseXOR(F.col(f"{b}.{m}"))) for m in MARKS)
-        most = edits(f"{a}.n", f"{b}.n")
-        return (apart <= 2 * most) & (F.abs(F.col(f"{a}.n") - F.col(f"{b}.n")) <= most)
-
     def marked(shorts: DataFrame, spelled: bool) -> DataFrame:
         """The different lines that may be among ``shorts``, with their marks and, if ``spelled``, each
         word as one of a million letters."""
@@ -358,7 +469,7 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8, least_words: int =
     sets = materialize(sets.applyInArrow(lambda part: nearest_lines(part, similarity), "key long, node long, other long, apart long"))
     text = marked(sets.select(short), spelled=True).repartition(parts, "node").join(sets.select("node").distinct(), "node", "left_semi")
     text = materialize(text.dropDuplicates(["node"]))
-    lines, marks = text.select("node", "line"), text.select("node", "n", *MARKS)
+    lines = text.select("node", "line")
 
     def verify(pairs: DataFrame) -> DataFrame:
         """Edit distances by word."""
@@ -371,15 +482,10 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8, least_words: int =
     joined = connected_components(verify(nearest.select(F.col("node").alias("a"), F.col("nearest.other").alias("b"))))
     rows = sets.select("key", "node").join(joined, "node", "left").withColumn("component", F.coalesce("component", "node")).repartition("key")
     mixed = rows.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    rest = rows.join(mixed.select("key"), "key", "left_semi").join(marks, "node").groupBy(part)
-    found = materialize(rest.applyInArrow(lambda part: pairs_or_sets(part, similarity), f"{kind}, key long, other long"))
-    pairs = found.where("other is not null").select(F.col("node").alias("a"), F.col("other").alias("b")).distinct()
-    links = materialize(verify(pairs)).union(joined)
-    members = found.where("other is null").drop("other")
-    if not members.isEmpty():
-        groups = linked_groups(members, may_link, verify, rank="mark0", few_pairs=64, known=links)
-    else:
-        groups = connected_components(links)
+    rest = rows.join(mixed.select("key"), "key", "left_semi").groupBy("node", "component", part).agg(F.collect_list("key").alias("keys"))
+    rest = rest.join(text, "node").groupBy("part")
+    links = rest.applyInArrow(lambda part: missing_links(part.drop_columns("part"), similarity), "a long, b long")
+    groups = connected_components(links.union(joined))
     named = docs.mapInArrow(describe, "id long, line long, node long").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     named = materialize(named.groupBy("id", "line").agg(F.min("component").alias("component")))
     stays = named.groupBy("component").agg(F.min(F.struct("id", "line")).alias("stays"))

@@ -11,7 +11,7 @@ import pytest
 
 from daymart.llm.exact import exact_copies
 from daymart.llm.jaccard import most_shared, ngram_jaccard_groups, part_sizes
-from daymart.llm.lines import ANYWHERE, MARKS, line_marks, lines_that_meet, nearest_lines, packed_by_part, pairs_or_sets, placed_nodes, with_partners, without_repeated_lines
+from daymart.llm.lines import ANYWHERE, MARKS, edit_distances, line_marks, lines_that_meet, missing_links, nearest_lines, packed_by_part, pairs_or_sets, placed_nodes, with_partners, without_repeated_lines
 
 WORDS = [f"word{i}" for i in range(300)]
 
@@ -165,6 +165,27 @@ def test_large_groups_of_similar_lines_take_one_pair_a_line():
     assert set(zip(linked.column("node").to_pylist(), linked.column("other").to_pylist(), strict=True)) == {(i, 299) for i in range(299)}
 
 
+@pytest.mark.parametrize("searched", [1024, 10])
+def test_groups_of_similar_lines_are_joined_by_one_link_each(monkeypatch, searched):
+    monkeypatch.setattr("daymart.llm.lines.SEARCHED", searched)
+    draw = np.random.default_rng(2)
+    lines = [np.arange(100) + 0x10000] * 300
+    lines[299] = np.append(lines[0][:80], draw.integers(0x20000, 0x30000, 20))  # a fifth of the words replaced
+    lines.append(np.append(lines[0][:79], draw.integers(0x20000, 0x30000, 21)))
+    marks = line_marks(np.concatenate(lines).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15), np.arange(0, 30101, 100))
+    columns = {"node": range(301), "component": [0] * 150 + [150] * 149 + [299, 300], "n": [100] * 301, "keys": [[5, 6]] * 301}
+    columns |= {c: m.view(np.int64) for c, m in zip(MARKS, marks, strict=True)}
+    found = missing_links(pa.table(columns | {"line": ["".join(map(chr, x)) for x in lines]}), 0.8).to_pylist()
+    assert len(found) == 2 and all(r["b"] != 300 and r["a"] != 300 for r in found)
+
+
+def test_edit_distances_equal_one_pair_at_a_time():
+    draw = random.Random(5)
+    a, b = ([[draw.randrange(4) for _ in range(draw.randrange(1, 12))] for _ in range(200)] for _ in range(2))
+    found = edit_distances([np.array(x) for x in a], [np.array(x) for x in b])
+    assert found.tolist() == [edit_distance(x, y) for x, y in zip(a, b, strict=True)]
+
+
 def test_empty_tables(documents):
     none = documents(["x"]).limit(0)
     assert exact_copies(none).count() == ngram_jaccard_groups(none).count() == without_repeated_lines(none).count() == 0

trip_column_profile: count the time columns apart from the others

Symptom: On large trip tables, counting the different values of all columns at once spills to disk.
Evidence: Nearly every trip has its own pickup and drop-off time, and each task held both sets in one hash map. On 61 million trips (local[8], 700 MB of heap a core) that spilled 861 MB to disk, with up to 721 MB of execution memory in a task.
Fix: Each time column is read and counted on its own; the remaining columns, whose values repeat, stay together.
Effect: at 1 GB of input CPU 1206 -> 755 s, shuffle 1.22 -> 1.31 GB, spill 0.53 -> 0.00 GB, read 0.95 -> 0.96 GB, longest task 66 -> 15 s, peak JVM execution memory of a task 738 -> 570 MB; at 6 GB of input CPU 5363 -> 2726 s, shuffle 6.45 -> 7.42 GB, spill 3.75 -> 0.00 GB, read 5.71 -> 5.78 GB, longest task 66 -> 15 s, peak JVM execution memory of a task 885 -> 638 MB; with hot keys, at 1 GB of input CPU 1022 -> 820 s, shuffle 1.23 -> 1.32 GB, spill 0.54 -> 0.00 GB, read 0.95 -> 0.96 GB, longest task 52 -> 16 s, peak JVM execution memory of a task 738 -> 570 MB.

@@ -47,21 +47,25 @@ def trip_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every column of every monthly trip file: table_name, source_file, column_name, rows, missing
     (NULL, empty or only spaces), distinct_values, lowest and highest (of the other texts, as written).
 
-    Each table is read once, with a row for each of its values. Equal values of a file are counted on
-    the map side and by value, so that a value that fills a column is no burden to any task."""
+    Nearly every trip has its own times, while other columns repeat their values. So each time column is
+    read and counted apart, and no task holds the different times of two columns at once. Equal values
+    of a file are counted on the map side and by value, so that a value that fills a column is no burden
+    to any task."""
     parts = []
     for name, table in read_tables(spark, data_dir, TRIP_TABLES).items():
         columns = [c for c in table.columns if c != "source_file"]
-        values = table.unpivot(["source_file"], columns, "column_name", "value")
-        known = F.when(F.trim("value") != "", F.col("value"))
-        counted = values.groupBy("source_file", "column_name", known.alias("value")).agg(F.count(F.lit(1)).alias("n"))
-        parts.append(
-            counted.groupBy(F.lit(name).alias("table_name"), "source_file", "column_name").agg(
-                F.sum("n").cast("bigint").alias("rows"),
-                F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).cast("bigint").alias("missing"),
-                F.count("value").alias("distinct_values"),
-                F.min("value").alias("lowest"),
-                F.max("value").alias("highest"),
+        times = [c for c in columns if c.endswith("_datetime")]
+        for together in filter(None, [*([c] for c in times), [c for c in columns if c not in times]]):
+            values = table.unpivot(["source_file"], together, "column_name", "value")
+            known = F.when(F.trim("value") != "", F.col("value"))
+            counted = values.groupBy("source_file", "column_name", known.alias("value")).agg(F.count(F.lit(1)).alias("n"))
+            parts.append(
+                counted.groupBy(F.lit(name).alias("table_name"), "source_file", "column_name").agg(
+                    F.sum("n").cast("bigint").alias("rows"),
+                    F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).cast("bigint").alias("missing"),
+                    F.count("value").alias("distinct_values"),
+                    F.min("value").alias("lowest"),
+                    F.max("value").alias("highest"),
+                )
             )
-        )
     return union_all(parts)

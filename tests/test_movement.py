@@ -6,6 +6,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 import random
+import re
 from decimal import Decimal
 from statistics import median
 
@@ -134,6 +135,24 @@ def test_profile_tells_missing_from_different(spark, logs):
     assert found["hail_trips", "fhvhv_tripdata_2020-03.csv", "dispatching_base_num"] == (2, 2, 0, None, None)
 
 
+def test_profile_counts_each_time_column_apart(spark, logs):
+    plan = archive.trip_column_profile(spark, logs)._jdf.queryExecution().executedPlan().toString()
+    scans = re.findall(r"ReadSchema: struct<(\S*)", plan)
+    assert sorted(s.count("_datetime:") for s in scans) == [0, 0, 0, 1, 1, 1, 1, 1, 1]
+
+
+def test_profile_of_odd_texts_and_an_empty_table(spark, scratch):
+    flags = [None, "", "  ", "1", "1", " 1", "1.0", "é", "Z"]
+    hail = spark.createDataFrame([(f, "a.csv") for f in flags] + [(None, "b.csv")] * 2, "sr_flag string, source_file string")
+    hail.write.parquet(f"{scratch}/hail_trips.parquet")
+    for name in ("yellow_trips", "green_trips"):
+        spark.createDataFrame([], "vendor_id string, source_file string").write.parquet(f"{scratch}/{name}.parquet")
+    assert rows(archive.trip_column_profile(spark, scratch)) == [
+        ("hail_trips", "a.csv", "sr_flag", 9, 3, 5, " 1", "é"),
+        ("hail_trips", "b.csv", "sr_flag", 2, 2, 0, None, None),
+    ]
+
+
 def test_medians_equal_sorted_lists(spark):
     rng = random.Random(4)
     groups = {g: [rng.choice([None, *range(5)]) if g % 2 else rng.random() for _ in range(rng.randint(1, 60))] for g in range(12)}

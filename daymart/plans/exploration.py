duplicate_trip_rows: group rows by a digest instead of all their columns

Symptom: On large trip tables, counting repeated rows spills to disk.
Evidence: Hardly any rows repeat, so each task kept nearly all its rows whole, with up to 21 text columns as the key of a hash map. On 61 million trips (local[8], 700 MB of heap a core) that spilled 1,919 MB to disk and shuffled 2,524 MB.
Fix: Rows are grouped by the SHA-256 of their texts and the lengths of these, so null, empty text and commas can't be mixed up.
Effect: at 1 GB of input CPU 808 -> 441 s, shuffle 3.17 -> 2.23 GB, spill 1.18 -> 0.00 GB, read 0.95 -> 0.95 GB, longest task 40 -> 18 s, peak JVM execution memory of a task 885 -> 436 MB; at 6 GB of input CPU 4597 -> 2061 s, shuffle 18.24 -> 13.39 GB, spill 13.58 -> 0.00 GB, read 5.71 -> 5.71 GB, longest task 55 -> 22 s, peak JVM execution memory of a task 1242 -> 638 MB; with hot keys, at 1 GB of input CPU 842 -> 513 s, shuffle 3.14 -> 2.23 GB, spill 1.15 -> 0.00 GB, read 0.95 -> 0.95 GB, longest task 45 -> 23 s, peak JVM execution memory of a task 885 -> 436 MB.

@@ -7,7 +7,9 @@ aggregations over a single scan; none collects rows to the Spark driver.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daymart.config import CASES, GREEN, HAIL, STUDY_WINDOW, TAXI_COVID, TRIP_TABLES, YELLOW
@@ -193,16 +195,23 @@ def out_of_window_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return every_service(counts)
 
 
+def row_digest(columns: Sequence[str]) -> Column:
+    """SHA-256 of a row of text columns: the same for rows that agree in every column, NULLs
+    equal to NULLs only. The lengths come first, so that no text can pass for two."""
+    lengths = [F.coalesce(F.octet_length(c), F.lit(-1)) for c in columns]
+    return F.unhex(F.sha2(F.concat_ws(",", *lengths, *columns), 256))
+
+
 def duplicate_trip_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact repeated rows per trip table: table_name, rows, distinct_rows, repeated_rows.
 
-    Rows are grouped on every column (NULLs equal). Partial aggregation folds copies on
-    the map side, so even one row repeated across a third of the table reaches the
-    shuffle as one row per task."""
+    Rows are grouped by ``row_digest`` instead of all their columns, so that tasks hold and
+    send a few bytes for each. Partial aggregation folds copies on the map side, so even one
+    row repeated across a third of the table reaches the shuffle as one row per task."""
     tables = read_tables(spark, data_dir, TRIP_TABLES)
     parts = []
     for name, df in tables.items():
-        copies = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("copies"))
+        copies = df.groupBy(row_digest(df.columns).alias("row")).agg(F.count(F.lit(1)).alias("copies"))
         parts.append(
             copies.agg(
                 F.coalesce(F.sum("copies"), F.lit(0)).cast("bigint").alias("rows"),

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import functions as F
 
 from daymart.config import HAIL, TAXI_COVID, YELLOW
@@ -96,3 +98,16 @@ def test_duplicate_rows_against_python(spark, odd):
     for name in ("yellow_trips", "green_trips", "hail_trips"):
         rows = [tuple(r) for r in spark.read.parquet(f"{odd}/{name}.parquet").collect()]
         assert got[name] == (len(rows), len(set(rows)))
+
+
+def test_duplicate_rows_tell_apart_texts_that_only_look_alike(spark, scratch):
+    pairs = [("a", "b,c"), ("a,b", "c"), (None, "a"), ("a", None), ("", "a"), (None, None), ("", ""), (",", None), ("A", "a"), ("a", "a "), ("-1", "a")]
+    hail = spark.createDataFrame([*pairs, *pairs, pairs[2]], "dispatching_base_num string, source_file string")
+    hail.write.parquet(f"{scratch}/hail_trips.parquet")
+    for name in ("yellow_trips", "green_trips"):
+        hail.limit(0).write.parquet(f"{scratch}/{name}.parquet")
+    found = exploration.duplicate_trip_rows(spark, scratch)
+    assert sorted(tuple(r) for r in found.collect()) == [("green_trips", 0, 0, 0), ("hail_trips", 23, 11, 12), ("yellow_trips", 0, 0, 0)]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    keys = re.findall(r"Aggregate \[(.+?)\], ", plan)
+    assert len(keys) == 3 and not any("dispatching_base_num" in k or "," in k for k in keys), "rows are held whole"
